@@ -86,9 +86,8 @@ def read_cohort_csv(spark: SparkSession, folder: str, kind: str = "timeline",
         schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
         part = (spark.read.schema(schema).option("header", True).option("enforceSchema", False)
                 .csv([p for _, p in items])
-                .withColumn("_file", F.col("_metadata.file_name")))
-        mapping = F.create_map(*[x for c, p in items for x in (F.lit(p.rsplit("/", 1)[-1]), F.lit(c))])
-        part = part.withColumn("cohort", mapping[F.col("_file")]).drop("_file")
+                .withColumn("cohort", F.regexp_extract(
+                    F.col("_metadata.file_path"), rf"/([A-Z]+(?:_(?:I|II|III|IV))?)_{kind}\.csv(?:/|$)", 1)))
         out = part if out is None else out.unionByName(part, allowMissingColumns=True)
     if out is None:
         return spark.createDataFrame([], "cohort string, matchId string")
@@ -105,3 +104,31 @@ def cached_table(spark: SparkSession, path: str, build) -> DataFrame:
     if not exists(spark, f"{path.rstrip('/')}/_SUCCESS"):
         build().write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def write_cohort_csv(rows: DataFrame, folder: str, kind: str = "timeline") -> list[str]:
+    """Export legacy per-cohort CSVs named ``{cohort}_{kind}.csv`` under ``folder``.
+
+    ``kind="timeline"`` takes minute rows and writes each cohort in the wide
+    layout, as wide as that cohort's longest match, so headers differ between
+    cohorts; ``kind="matches"`` writes player rows as they are.  One write per
+    cohort present (at most one per cohort name).  Returns the cohorts written.
+    """
+    from pyspark import StorageLevel
+
+    from riftlens.operators.reshape import wide_timeline
+
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        cohorts = sorted(r[0] for r in rows.select("cohort").distinct().collect())
+        for cohort in cohorts:
+            part = rows.where(F.col("cohort") == cohort)
+            if kind == "timeline":
+                part = wide_timeline(part)
+            else:
+                part = part.withColumnRenamed("match_id", "matchId")
+            (part.write.mode("overwrite").option("header", True)
+             .csv(f"{folder.rstrip('/')}/{cohort}_{kind}.csv"))
+        return cohorts
+    finally:
+        rows.unpersist()
