@@ -44,54 +44,62 @@ def wide_timeline(minutes: DataFrame, max_minute: int | None = None) -> DataFram
     """One row per (cohort, match) with a 42-column block per minute 0..max_minute.
 
     ``max_minute`` defaults to the largest ``max_minute`` present (one small
-    aggregate).  Values after a match's own last minute are NULL.
+    aggregate).  Each match's (bounded) minute rows are gathered into one
+    ``{measure}_{minute} -> value`` map, which a single JSON round trip turns
+    into the wide struct; minutes after a match's end are absent keys and
+    come out NULL.  This keeps the plan small however many columns it has.
     """
     if max_minute is None:
         max_minute = minutes.agg(F.max("max_minute")).collect()[0][0]
         max_minute = -1 if max_minute is None else int(max_minute)
     block = wide_block()
+    minute = F.col("minute").cast("string")
+    entries = F.array(*[F.struct(F.concat(F.lit(f"{m}_"), minute).alias("k"), F.col(m).alias("v")) for m in block])
     per_match = minutes.groupBy("cohort", "match_id").agg(
         F.first("game_duration").alias("gameDuration"), F.first("max_minute").alias("maxMinute"),
-        F.sort_array(F.collect_list(F.struct("minute", *block))).alias("_m"))
-    cols = [F.col("cohort"), F.col("match_id").alias("matchId"), F.col("gameDuration"), F.col("maxMinute")]
-    for t in range(max_minute + 1):
-        at = F.try_element_at(F.col("_m"), F.lit(t + 1))
-        valid = at["minute"] == t
-        cols += [F.when(valid, at[m]).alias(f"{m}_{t}") for m in block]
-    return per_match.select(*cols)
+        F.map_from_entries(F.flatten(F.collect_list(entries))).alias("_m"))
+    names = wide_columns(max_minute)[len(WIDE_FIXED):]
+    schema = "struct<" + ", ".join(f"`{n}`: bigint" for n in names) + ">"
+    wide = per_match.select("cohort", F.col("match_id").alias("matchId"), "gameDuration", "maxMinute",
+                            F.from_json(F.to_json("_m"), schema).alias("_w"))
+    return wide.select(*WIDE_FIXED, "_w.*")
 
 
-_MEASURE = re.compile(r"^(?P<name>.+)_(?P<minute>\d+)$")
+_MEASURE = re.compile(r"^(.+)_(\d+)$")
 
 
 def wide_to_long(wide: DataFrame) -> DataFrame:
     """Minute rows from a wide table, possibly with repeated matches and double columns.
 
     Names split at the last underscore; those without a numeric suffix are not
-    measures.  Each measure takes the first non-null value among a match's
+    measures.  Each row's measures are serialized once into a JSON object and
+    read back as a name -> value map, so the plan stays small however wide the
+    file is.  Each measure takes the first non-null value among a match's
     repeated rows in input order; minutes with no value are left out.
     """
-    by_minute: dict[int, dict[str, str]] = {}
+    measures = []
     for c in wide.columns:
         hit = _MEASURE.match(c)
-        if hit and hit.group("name") in MINUTE_MEASURES:
-            by_minute.setdefault(int(hit.group("minute")), {})[hit.group("name")] = c
+        if hit and hit.group(1) in MINUTE_MEASURES:
+            measures.append(c)
+    fixed = {"gameDuration": "game_duration", "maxMinute": "max_minute"}
     ordered = wide.withColumn("_order", F.monotonically_increasing_id())
-    blocks = [F.struct(F.lit(t).alias("minute"), *[
-        (F.col(f"`{cols[m]}`").cast("double").cast("bigint") if m in cols else F.lit(None).cast("bigint")).alias(m)
-        for m in MINUTE_MEASURES]) for t, cols in sorted(by_minute.items())]
-    fixed = [F.col(c) for c in ("gameDuration", "maxMinute") if c in wide.columns]
-    long = ordered.select("cohort", "matchId", "_order", *fixed, F.inline(F.array(*blocks)))
-    long = long.where(F.greatest(*[F.col(m).isNotNull() for m in MINUTE_MEASURES]))
-
-    def first_value(c: str):
-        return F.min_by(F.col(c), F.when(F.col(c).isNotNull(), F.col("_order")))
-
-    gd = first_value("gameDuration").cast("double").cast("bigint") if "gameDuration" in wide.columns \
-        else F.lit(None).cast("bigint")
-    mm = first_value("maxMinute").cast("double").cast("int") if "maxMinute" in wide.columns \
-        else F.lit(None).cast("int")
-    out = long.groupBy("cohort", "matchId", "minute").agg(
-        gd.alias("game_duration"), mm.alias("max_minute"), *[first_value(m).alias(m) for m in MINUTE_MEASURES])
+    values = F.from_json(F.to_json(F.struct(*[F.col(f"`{c}`") for c in measures])), "map<string, double>")
+    cells = ordered.select("cohort", "matchId", "_order",
+                           *[F.col(c).cast("double").alias(c) for c in fixed if c in wide.columns],
+                           F.explode(values).alias("_name", "_value"))
+    cells = cells.where(F.col("_value").isNotNull()).select(
+        "*", F.regexp_extract("_name", _MEASURE.pattern, 1).alias("_measure"),
+        F.regexp_extract("_name", _MEASURE.pattern, 2).cast("int").alias("minute"))
+
+    def first_value(value, measure: str | None = None):
+        order = F.col("_order") if measure is None else F.when(F.col("_measure") == measure, F.col("_order"))
+        return F.min_by(value, F.when(value.isNotNull(), order))
+
+    aggs = [first_value(F.col(c)).cast("bigint" if c == "gameDuration" else "int").alias(name)
+            if c in wide.columns else F.lit(None).cast("bigint" if c == "gameDuration" else "int").alias(name)
+            for c, name in fixed.items()]
+    aggs += [first_value(F.col("_value"), m).cast("bigint").alias(m) for m in MINUTE_MEASURES]
+    out = cells.groupBy("cohort", "matchId", "minute").agg(*aggs)
     return out.select("cohort", F.col("matchId").alias("match_id"), "game_duration", "max_minute",
                       F.col("minute").cast("int"), *MINUTE_MEASURES)
