@@ -63,8 +63,8 @@ def timebin_features(labelled: DataFrame, lo: int = 10, hi: int = 35, width: int
     first = F.min("cohort").over(Window.partitionBy("tier", "match_id"))
     matches = matches.withColumn("_first", first).where(F.col("cohort") == F.col("_first"))
     bins = F.filter(F.sequence(F.lit(lo), F.lit(hi), F.lit(width)), lambda b: b > F.col("max_minute"))
-    padded = matches.select("match_id", F.explode(bins).cast("int").alias("time_bin"), "tier", "win")
-    padded = padded.select("match_id", "time_bin", "tier", *[F.lit(0.0).alias(c) for c in FEATURES],
+    padded = matches.select("match_id", F.explode(bins).alias("time_bin"), "tier", "win")
+    padded = padded.select("match_id", F.col("time_bin").cast("int"), "tier", *[F.lit(0.0).alias(c) for c in FEATURES],
                            F.col("win").cast("int"))
     return feats.unionByName(padded)
 
