@@ -23,10 +23,14 @@ def write_partitioned(df: DataFrame, path: str, by: str = "cohort", fmt: str = "
 
 
 def write_report(df: DataFrame, path: str, by: str | None = None) -> None:
-    """Write a report as header-bearing UTF-8 CSV, optionally one folder per ``by`` value."""
+    """Write a report as header-bearing UTF-8 CSV, optionally one folder per ``by`` value.
+
+    A report is always rewritten whole, so the folder is replaced (static
+    overwrite); an empty report still leaves a committed, empty folder.
+    """
     writer = df.write.mode("overwrite").option("header", True).option("encoding", "UTF-8")
     if by:
-        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(by)
+        writer = writer.option("partitionOverwriteMode", "static").partitionBy(by)
     writer.csv(path)
 
 
