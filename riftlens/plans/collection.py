@@ -79,3 +79,48 @@ def crawl_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_distinct_players(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate distinct players and listed matches per cohort."""
     return crawl.approx_distinct_players(read_table(spark, tables_dir, "match_history"))
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) stating
+# what recent_ranked_matches returns with its default n = 10.
+RECENT_RANKED_MATCHES_SQL = """
+WITH rows AS (
+    SELECT DISTINCT cohort, puuid, position, match_id, queue_id, game_type FROM match_history
+), ranked AS (
+    SELECT cohort, puuid, position, match_id,
+           row_number() OVER (PARTITION BY cohort, puuid ORDER BY position, match_id) AS rank
+    FROM rows
+    WHERE queue_id = 420 AND game_type = 'ranked'
+)
+SELECT cohort, puuid, position, match_id, CAST(rank AS INTEGER) AS rank FROM ranked WHERE rank <= 10
+"""
+
+# Reference SQL (DuckDB) stating what distinct_cohort_matches returns.
+DISTINCT_COHORT_MATCHES_SQL = f"""
+SELECT cohort, match_id, count(DISTINCT puuid) AS found_by
+FROM ({RECENT_RANKED_MATCHES_SQL})
+GROUP BY cohort, match_id
+"""
+
+# Reference SQL (DuckDB) stating what ladder_entries returns.
+LADDER_ENTRIES_SQL = """
+WITH latest AS (
+    SELECT tier, division, page, body
+    FROM ladder_pages
+    WHERE status = 200 AND body IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY tier, division, page ORDER BY fetched_at DESC, body ASC) = 1
+), lists AS (
+    SELECT CASE WHEN division IS NULL OR division = '' THEN upper(tier) ELSE upper(tier) || '_' || upper(division) END
+               AS cohort,
+           page,
+           CASE WHEN json_type(body) = 'ARRAY' THEN json_extract(body, '$[*]')
+                ELSE json_extract(body, '$.entries[*]') END AS entries
+    FROM latest
+), entries AS (
+    SELECT cohort, page, unnest(entries) AS e, unnest(range(len(entries))) AS entry_pos FROM lists
+)
+SELECT cohort, page, CAST(entry_pos AS INTEGER) AS entry_pos, json_extract_string(e, '$.puuid') AS puuid,
+       CAST(json_extract(e, '$.leaguePoints') AS INTEGER) AS league_points
+FROM entries
+WHERE json_extract_string(e, '$.puuid') IS NOT NULL
+"""

@@ -47,3 +47,38 @@ def validate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cohort_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Matches stored under more than one cohort."""
     return crawl.cohort_overlap(read_table(spark, tables_dir, "match_docs"))
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) stating
+# what match_outcomes returns.
+MATCH_OUTCOMES_SQL = """
+WITH usable AS (
+    SELECT cohort, match_id, fetched_at, body
+    FROM match_docs
+    WHERE body IS NOT NULL AND json_valid(body) AND json_type(body) = 'OBJECT'
+), cur AS (
+    SELECT cohort, match_id, body
+    FROM usable
+    QUALIFY row_number() OVER (PARTITION BY cohort, match_id ORDER BY fetched_at DESC, body ASC) = 1
+), parts AS (
+    SELECT cohort, match_id,
+           CAST(json_extract(p, '$.teamId') AS INTEGER) AS team,
+           coalesce(CAST(json_extract(p, '$.win') AS BOOLEAN), false) AS won
+    FROM (SELECT cohort, match_id, unnest(json_extract(body, '$.info.participants[*]')) AS p FROM cur)
+), winners AS (
+    SELECT cohort, match_id,
+           CASE WHEN bool_or(team = 100 AND won) THEN 100
+                WHEN bool_or(team = 200 AND won) THEN 200 END AS winner
+    FROM parts GROUP BY cohort, match_id
+)
+SELECT c.cohort, c.match_id, w.winner, CASE WHEN w.winner = 100 THEN 1 ELSE 0 END AS win
+FROM cur c LEFT JOIN winners w USING (cohort, match_id)
+"""
+
+# Reference SQL (DuckDB) stating what cohort_overlap returns.
+COHORT_OVERLAP_SQL = """
+SELECT match_id, CAST(count(*) AS INTEGER) AS n_cohorts, list_sort(list(cohort)) AS cohorts
+FROM (SELECT DISTINCT match_id, cohort FROM match_docs WHERE body IS NOT NULL)
+GROUP BY match_id
+HAVING count(*) >= 2
+"""
