@@ -17,7 +17,8 @@ def player_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def player_stat_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Player rows with kills, deaths, assists, gold, damage and role."""
     rows = players.player_rows(inputs.state(spark, tables_dir), with_stats=True)
-    return rows.drop("game_duration")
+    return rows.select("cohort", "match_id", "participant_id", "player_puuid", *players.PLAYER_COLUMNS[5:],
+                       *players.STAT_COLUMNS)
 
 
 def timeline_events(spark: SparkSession, tables_dir: str) -> DataFrame:
