@@ -162,7 +162,7 @@ def frame_team_totals(state: DataFrame) -> DataFrame:
 
 
 def labelled_minutes(state: DataFrame) -> DataFrame:
-    """Minute rows with raw per-frame kills and cumulative objectives, plus ``win``.
+    """Minute rows with raw per-frame kills and cumulative objectives, plus ``win`` and ``winner``.
 
     Running kill totals and differences are added by ``minute_timeline``.
     """
@@ -179,7 +179,7 @@ def labelled_minutes(state: DataFrame) -> DataFrame:
                 fields.append(F.size(F.filter(f"_{o}{t}", lambda b: b <= m)).cast("bigint").alias(f"{o}{t}"))
         return F.struct(*fields)
 
-    return s.select(*KEY, "game_duration", "max_minute", "frame_interval", "win",
+    return s.select(*KEY, "game_duration", "max_minute", "frame_interval", "win", "winner",
                     F.inline(F.transform(_minutes(F.col("max_minute")), minute_struct)))
 
 
@@ -225,3 +225,43 @@ def cumulative_objectives(state: DataFrame) -> DataFrame:
 def timelines(timeline_docs: DataFrame) -> DataFrame:
     """Current, parsed timelines (alias of ``documents.parsed_timelines``)."""
     return documents.parsed_timelines(timeline_docs)
+
+
+# Objective groups whose first taker is reported: each counter on its own,
+# plus "tower" for the first tower of any kind.
+FIRST_OBJECTIVES = {o: [o] for o in OBJECTIVES} | {
+    "tower": ["outerTower", "innerTower", "baseTower", "nexusTower"]}
+
+
+def _classified_events(frames: Column) -> Column:
+    """Classified objective events of a timeline as (ts, frame, seq, team, objective) structs.
+
+    ``ts`` is the event timestamp (missing read as 0); frame and position in the
+    frame break ties, so the earliest struct is the first event in document order.
+    """
+    def per_frame(f, i):
+        tagged = F.transform(_events(f["events"]), lambda e, j: F.struct(
+            F.coalesce(e["timestamp"], F.lit(0).cast("bigint")).alias("ts"), i.alias("frame"), j.alias("seq"),
+            objective_team(e).alias("team"), classify_objective(e).alias("objective")))
+        return F.filter(tagged, lambda x: x["objective"].isNotNull())
+    return F.flatten(F.transform(frames, per_frame))
+
+
+def first_objectives(state: DataFrame) -> DataFrame:
+    """Per extractable match and objective group taken at least once: who took it first.
+
+    Columns: key, ``objective``, ``team`` (100 or 200), ``timestamp`` of the
+    first event, ``winner`` and ``first_team_won`` (1 when the first taker won
+    the match, else 0, also when nobody won).  Every event of the timeline
+    counts, including those after the last whole minute.
+    """
+    ok = matches.timeline_extractable(state).select(
+        *KEY, "winner", _classified_events(F.col("frames")).alias("ev"))
+    firsts = F.array(*[
+        F.struct(F.lit(name).alias("objective"),
+                 F.array_min(F.filter("ev", lambda x: x["objective"].isin(*kinds))).alias("first"))
+        for name, kinds in FIRST_OBJECTIVES.items()])
+    rows = ok.select(*KEY, "winner", F.inline(firsts)).where(F.col("first").isNotNull())
+    return rows.select(
+        *KEY, "objective", F.col("first.team").alias("team"), F.col("first.ts").alias("timestamp"),
+        "winner", F.when(F.col("winner") == F.col("first.team"), 1).otherwise(0).alias("first_team_won"))

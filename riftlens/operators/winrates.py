@@ -177,3 +177,50 @@ def gold_lead_by_outcome(oriented: DataFrame, max_minute: int = 40) -> DataFrame
     return (oriented.where(F.col("minute") <= max_minute)
             .groupBy("tier", "minute", "win")
             .agg(F.avg("goldDiff").alias("mean_gold_diff"), F.count(F.lit(1)).alias("rows")))
+
+
+def objective_lead_by_outcome(oriented: DataFrame, max_minute: int = 40) -> DataFrame:
+    """Mean lead of each of the eleven oriented features per tier, minute and result.
+
+    The same statistic as ``gold_lead_by_outcome`` for every feature at once:
+    one unpivot and one partial-then-final aggregation over minutes
+    0..max_minute.  NULL leads are left out of the mean and the row count.
+    """
+    long = metric_rows(oriented, FEATURES, max_minute=max_minute)
+    return (long.groupBy("tier", "minute", "win", "metric")
+            .agg(F.avg("value").alias("mean_diff"), F.count(F.lit(1)).alias("rows")))
+
+
+def first_objective_winrate(firsts: DataFrame) -> DataFrame:
+    """Per tier and objective: how often the team that took it first won the match.
+
+    ``firsts`` is ``timeline.first_objectives``.  ``matches`` counts stored
+    (cohort, match) rows in which the objective was taken, ``wins`` those won
+    by the first taker; ``team100_first`` counts those where team 100 was first.
+    """
+    return (firsts.withColumn("tier", major_tier("cohort"))
+            .groupBy("tier", "objective")
+            .agg(F.count(F.lit(1)).alias("matches"),
+                 F.sum("first_team_won").cast("bigint").alias("wins"),
+                 F.avg("first_team_won").alias("win_rate"),
+                 F.sum(F.when(F.col("team") == 100, 1).otherwise(0)).cast("bigint").alias("team100_first")))
+
+
+def comeback_rate(labelled: DataFrame, minutes: tuple[int, ...] = (15, 20), deficit_bin: int = 1000) -> DataFrame:
+    """Share of matches won by the team behind in gold, per tier, minute and deficit size.
+
+    ``labelled`` is the labelled minute table with ``winner``.  At each given
+    minute a match counts when it has a winner and one team trails in gold;
+    ``deficit_bin`` is the trailing team's gold deficit floored to multiples of
+    ``deficit_bin``.  ``comebacks`` counts matches the trailing team won.
+    """
+    lead = F.col("gold100") - F.col("gold200")
+    rows = (labelled.where(F.col("minute").isin(*minutes) & F.col("winner").isNotNull())
+            .select(major_tier("cohort").alias("tier"), "minute", lead.alias("lead"), "winner")
+            .where(F.col("lead").isNotNull() & (F.col("lead") != 0)))
+    trailing = F.when(F.col("lead") < 0, F.lit(100)).otherwise(F.lit(200))
+    binned = rows.select("tier", "minute", floor_bin(F.abs(F.col("lead")), deficit_bin).alias("deficit_bin"),
+                         F.when(F.col("winner") == trailing, 1).otherwise(0).alias("comeback"))
+    return (binned.groupBy("tier", "minute", "deficit_bin")
+            .agg(F.count(F.lit(1)).alias("matches"), F.sum("comeback").cast("bigint").alias("comebacks"),
+                 F.avg("comeback").alias("comeback_rate")))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 from riftlens.functions.columns import FEATURES, select_cohorts
-from riftlens.operators import heatmaps, winrates
+from riftlens.operators import heatmaps, timeline, winrates
 from riftlens.plans import inputs
 from riftlens.sources import files
 from riftlens.sources.tables import work_dir
@@ -92,6 +92,21 @@ def gold_lead_by_outcome(spark: SparkSession, tables_dir: str) -> DataFrame:
     return winrates.gold_lead_by_outcome(_oriented(spark, tables_dir))
 
 
+def objective_lead_by_outcome(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean lead of every oriented feature by tier, minute and result."""
+    return winrates.objective_lead_by_outcome(_oriented(spark, tables_dir))
+
+
+def first_objective_winrate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Win rate of the team that takes each objective first, per tier."""
+    return winrates.first_objective_winrate(timeline.first_objectives(inputs.state(spark, tables_dir)))
+
+
+def comeback_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of matches won by the team trailing in gold at minutes 15 and 20."""
+    return winrates.comeback_rate(timeline.labelled_minutes(inputs.state(spark, tables_dir)))
+
+
 def run_winrate_reports(spark: SparkSession, minutes_path: str, out_dir: str, selector: str = "") -> DataFrame:
     """Write every win-rate report from stored minute tables; return winrate_by_metric.
 

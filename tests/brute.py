@@ -186,3 +186,47 @@ def player_rows(folder: str):
                         "gold": p.get("goldEarned"), "damage": p.get("totalDamageDealtToChampions"),
                         "role": pos if pos else None})
     return out
+
+
+def _winner(parts):
+    for team in (100, 200):
+        if any(p.get("teamId") == team and p.get("win") is True for p in parts):
+            return team
+    return None
+
+
+def winners(folder: str):
+    """(cohort, match_id) -> winning team (or None) of each match with minute rows."""
+    matches = current(load(folder, "match_docs"))
+    timelines = current(load(folder, "timeline_docs"))
+    return {key: _winner(matches[key]["info"]["participants"])
+            for key in set(matches) & set(timelines) if not reasons(matches[key], timelines[key])}
+
+
+TOWERS = ("outerTower", "innerTower", "baseTower", "nexusTower")
+
+
+def first_objectives(folder: str):
+    """Rows of (cohort, match_id, objective, team, timestamp, winner) for the first taker."""
+    matches = current(load(folder, "match_docs"))
+    timelines = current(load(folder, "timeline_docs"))
+    out = []
+    for key in sorted(set(matches) & set(timelines)):
+        m, tl = matches[key], timelines[key]
+        if reasons(m, tl):
+            continue
+        winner = _winner(m["info"]["participants"])
+        first = {}
+        for frame_no, f in enumerate(tl["info"]["frames"]):
+            for e in f.get("events") or []:
+                c = classify(e)
+                if not c:
+                    continue
+                ts = e.get("timestamp") or 0
+                for group in {c[0], "tower" if c[0] in TOWERS else None} - {None}:
+                    if group not in first or ts < first[group][1]:
+                        first[group] = (c[1], ts)
+        for group, (team, ts) in first.items():
+            out.append({"cohort": key[0], "match_id": key[1], "objective": group, "team": team,
+                        "timestamp": ts, "winner": winner})
+    return out
