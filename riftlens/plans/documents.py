@@ -82,3 +82,35 @@ FROM (SELECT DISTINCT match_id, cohort FROM match_docs WHERE body IS NOT NULL)
 GROUP BY match_id
 HAVING count(*) >= 2
 """
+
+# Reference SQL (DuckDB) stating what validate_documents returns: one row per
+# stored row and issue, with the best usable copy per key found by
+# latest fetched_at, then smallest body.
+VALIDATE_DOCUMENTS_SQL = """
+WITH stored AS (
+    SELECT 'match' AS kind, cohort, match_id, fetched_at, body FROM match_docs
+    UNION ALL
+    SELECT 'timeline' AS kind, cohort, match_id, fetched_at, body FROM timeline_docs
+), flagged AS (
+    SELECT *, coalesce(body IS NOT NULL AND json_valid(body) AND json_type(body) = 'OBJECT', false) AS usable
+    FROM stored
+), latest AS (
+    SELECT kind, cohort, match_id, max(fetched_at) AS best_at
+    FROM flagged WHERE usable GROUP BY kind, cohort, match_id
+), best AS (
+    SELECT f.kind, f.cohort, f.match_id, l.best_at, min(f.body) AS best_body
+    FROM flagged f JOIN latest l USING (kind, cohort, match_id)
+    WHERE f.usable AND f.fetched_at = l.best_at
+    GROUP BY f.kind, f.cohort, f.match_id, l.best_at
+)
+SELECT kind, cohort, match_id, fetched_at, 'null_body' AS issue FROM flagged WHERE body IS NULL
+UNION ALL
+SELECT kind, cohort, match_id, fetched_at, 'bad_json' FROM flagged WHERE body IS NOT NULL AND NOT usable
+UNION ALL
+SELECT kind, cohort, match_id, fetched_at, 'id_mismatch' FROM flagged
+WHERE usable AND NOT coalesce(json_extract_string(body, '$.metadata.matchId') = match_id, false)
+UNION ALL
+SELECT f.kind, f.cohort, f.match_id, f.fetched_at, 'superseded'
+FROM flagged f JOIN best b USING (kind, cohort, match_id)
+WHERE b.best_at > f.fetched_at OR (b.best_at = f.fetched_at AND f.body IS NOT NULL AND b.best_body < f.body)
+"""

@@ -102,25 +102,26 @@ def validate_documents(match_docs: DataFrame, timeline_docs: DataFrame) -> DataF
     ``superseded`` marks a row when another usable row of the same kind,
     cohort and match_id is later, or equally late with a smaller body.
     Repeated identical rows are each reported.
+
+    The best usable copy per key is a grouped minimum, so many copies of one
+    match are first reduced map-side; joining it back is a left join that
+    adaptive execution can split when one key holds a large share of rows.
     """
     def issues(docs: DataFrame, kind: str) -> DataFrame:
-        rows = docs.select("cohort", "match_id", "fetched_at", "body")
         meta = F.from_json("body", "struct<metadata: struct<matchId: string>, _corrupt_record: string>",
                            schemas.JSON_OPTIONS)
-        usable = parses(F.col("body"))
-        # Best usable copy per key; a row is superseded when the best copy
-        # ranks strictly above it.
-        best = Window.partitionBy("cohort", "match_id")
         rank_key = F.struct((-F.unix_micros("fetched_at")).alias("t"), F.col("body").alias("b"))
-        best_key = F.min(F.when(usable, rank_key)).over(best)
-        flagged = rows.select(
+        rows = docs.select("cohort", "match_id", "fetched_at", "body",
+                           parses(F.col("body")).alias("usable"), rank_key.alias("rank_key"))
+        best = (rows.where("usable").groupBy(*KEY).agg(F.min("rank_key").alias("best_key")))
+        flagged = rows.join(best, KEY, "left").select(
             "cohort", "match_id", "fetched_at",
             F.array(
                 F.when(F.col("body").isNull(), F.lit("null_body")),
-                F.when(F.col("body").isNotNull() & ~usable, F.lit("bad_json")),
-                F.when(usable & ~F.coalesce(meta["metadata"]["matchId"] == F.col("match_id"), F.lit(False)),
-                       F.lit("id_mismatch")),
-                F.when(F.coalesce(best_key < rank_key, F.lit(False)), F.lit("superseded")),
+                F.when(F.col("body").isNotNull() & ~F.col("usable"), F.lit("bad_json")),
+                F.when(F.col("usable") & ~F.coalesce(meta["metadata"]["matchId"] == F.col("match_id"),
+                                                     F.lit(False)), F.lit("id_mismatch")),
+                F.when(F.coalesce(F.col("best_key") < F.col("rank_key"), F.lit(False)), F.lit("superseded")),
             ).alias("issues"))
         return flagged.select(F.lit(kind).alias("kind"), "cohort", "match_id", "fetched_at",
                               F.explode(F.filter("issues", lambda i: i.isNotNull())).alias("issue"))

@@ -132,3 +132,25 @@ def test_crawl_reports(spark, sf_small):
     for cohort, g in hp.groupby("cohort"):
         assert abs(approx[cohort][0] - g.puuid.nunique()) <= 0.05 * g.puuid.nunique()
         assert abs(approx[cohort][1] - g.match_id.nunique()) <= 0.05 * g.match_id.nunique()
+
+
+def test_validate_documents_flags_each_stored_row(spark):
+    from docs import docs_df, match_doc
+
+    # Made-up rows for the test: a repeated current copy, an older copy, a
+    # copy fetched at the same time with a larger body, a body that is not a
+    # JSON object, a body naming another match and a failed fetch.
+    from riftlens.sources import documents
+
+    good = match_doc("M1", 600)
+    bigger = match_doc("M1", 6000)
+    rows = [("GOLD_I", "M1", good, 10), ("GOLD_I", "M1", good, 10), ("GOLD_I", "M1", good, 0),
+            ("GOLD_I", "M1", bigger, 10), ("GOLD_I", "M1", "[1, 2]", 20), ("GOLD_I", "M1", "{broken", 30),
+            ("GOLD_I", "M2", match_doc("OTHER", 600), 0), ("GOLD_I", "M3", None, 0)]
+    df = docs_df(spark, rows)
+    got = sorted((r.kind, r.match_id, r.fetched_at.minute, r.issue)
+                 for r in documents.validate_documents(df, df.limit(0)).collect())
+    want = sorted([("match", "M1", 0, "superseded"), ("match", "M1", 10, "superseded"),
+                   ("match", "M1", 20, "bad_json"), ("match", "M1", 30, "bad_json"),
+                   ("match", "M2", 0, "id_mismatch"), ("match", "M3", 0, "null_body")])
+    assert got == want

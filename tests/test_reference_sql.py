@@ -1,3 +1,4 @@
+import datetime
 import math
 
 import duckdb
@@ -9,6 +10,7 @@ TABLES = ["match_docs", "timeline_docs", "match_history", "ladder_pages"]
 CASES = [
     ("match_outcomes", documents.match_outcomes, documents.MATCH_OUTCOMES_SQL),
     ("cohort_overlap", documents.cohort_overlap, documents.COHORT_OVERLAP_SQL),
+    ("validate_documents", documents.validate_documents, documents.VALIDATE_DOCUMENTS_SQL),
     ("recent_ranked_matches", collection.recent_ranked_matches, collection.RECENT_RANKED_MATCHES_SQL),
     ("distinct_cohort_matches", collection.distinct_cohort_matches, collection.DISTINCT_COHORT_MATCHES_SQL),
     ("ladder_entries", collection.ladder_entries, collection.LADDER_ENTRIES_SQL),
@@ -16,6 +18,8 @@ CASES = [
 
 
 def _norm(v):
+    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
+        return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     if isinstance(v, float):
         return None if math.isnan(v) else round(v, 9)
     if isinstance(v, (list, tuple)):
