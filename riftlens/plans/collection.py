@@ -16,8 +16,15 @@ def ladder_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sample_players(spark: SparkSession, tables_dir: str, n: int = 300, seed: int = 42) -> DataFrame:
-    """Up to n players per cohort from the earliest ladder pages."""
-    return sampling.sample_players(ladder_entries(spark, tables_dir), n=n, seed=seed)
+    """Up to n players per cohort from the earliest ladder pages.
+
+    The sample is also stored as one text list per cohort (one id per line)
+    in a fresh folder of the shared work area; the seeded order makes the
+    returned rows the same sample.
+    """
+    sample = sampling.sample_players(ladder_entries(spark, tables_dir), n=n, seed=seed)
+    files.write_player_lists(sample, work_dir(spark, "player-lists"))
+    return sample
 
 
 def sample_with_quotas(spark: SparkSession, tables_dir: str, n: int = 300, seed: int = 42) -> DataFrame:
@@ -28,7 +35,7 @@ def sample_with_quotas(spark: SparkSession, tables_dir: str, n: int = 300, seed:
 def player_list_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the sampled players as per-cohort text lists and read them back."""
     folder = work_dir(spark, "player-lists")
-    files.write_player_lists(sample_players(spark, tables_dir), folder)
+    files.write_player_lists(sampling.sample_players(ladder_entries(spark, tables_dir)), folder)
     return files.read_player_lists(spark, folder)
 
 

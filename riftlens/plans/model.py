@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riftlens.operators import deciles, model
 from riftlens.plans import inputs
 from riftlens.sources import files
-from riftlens.sources.tables import work_dir
+from riftlens.sources.tables import keyed_dir, work_dir
 
 
 def _features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -20,8 +20,13 @@ def _features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def timebin_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Mean oriented features per match, 5-minute bin and tier over minutes 10..35."""
-    return _features(spark, tables_dir)
+    """Mean oriented features per match, 5-minute bin and tier over minutes 10..35.
+
+    The table is stored under the shared work folder, keyed by its source and
+    build parameters, and read from there when it is already present.
+    """
+    path = keyed_dir(spark, "features", tables_dir, lo=10, hi=35, width=5, pad=False)
+    return files.cached_table(spark, path, lambda: _features(spark, tables_dir))
 
 
 def stratified_split(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riftlens.operators import players, reshape, timeline
 from riftlens.plans import inputs
 from riftlens.sources import documents
+from riftlens.sources.tables import work_dir
 
 
 def player_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -52,8 +53,17 @@ def cumulative_objectives(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def minute_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Full team state per match and minute."""
-    return timeline.minute_timeline(inputs.state(spark, tables_dir))
+    """Full team state per match and minute, as stored by the extraction job.
+
+    Runs the extraction job into a fresh folder of the shared work area (player,
+    minute and reject tables partitioned by cohort) and returns the stored
+    minute rows.
+    """
+    from riftlens.plans.extraction import run_extract_match_tables
+
+    store = work_dir(spark, "match-tables")
+    run_extract_match_tables(spark, tables_dir, store)
+    return spark.read.parquet(f"{store}/minutes").select(*timeline.MINUTE_COLUMNS)
 
 
 def total_kills(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -15,12 +16,11 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder for a job's written tables, under the shared work folder.
+def shared_dir(spark: SparkSession) -> str:
+    """The shared work folder: ``riftlens.output.dir`` if set, else ``spark.checkpoint.dir``.
 
-    The shared folder is ``riftlens.output.dir`` if set, else the cluster's
-    ``spark.checkpoint.dir``.  Only a local-mode session with neither set gets a
-    folder of its own, which is then also registered as its checkpoint folder.
+    Only a local-mode session with neither set gets a folder of its own, which
+    is then also registered as its checkpoint folder.
     """
     base = spark.conf.get(OUTPUT_DIR_CONF, None) or spark.conf.get("spark.checkpoint.dir", None)
     if not base:
@@ -31,7 +31,23 @@ def work_dir(spark: SparkSession, name: str) -> str:
             raise RuntimeError("set spark.checkpoint.dir (or riftlens.output.dir) to a shared folder")
         base = tempfile.mkdtemp(prefix="riftlens-")
         spark.sparkContext.setCheckpointDir(base)
-    return f"{base.rstrip('/')}/riftlens/{name}-{uuid.uuid4().hex[:12]}"
+    return f"{base.rstrip('/')}/riftlens"
+
+
+def work_dir(spark: SparkSession, name: str) -> str:
+    """A fresh folder for a job's written tables, under the shared work folder."""
+    return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def keyed_dir(spark: SparkSession, name: str, source: str, **params) -> str:
+    """A stable folder under the shared work folder for a table built from ``source`` with ``params``.
+
+    The same source and parameters always name the same folder, so a stored
+    table can be reused; any change names a new one.
+    """
+    digest = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
+    key = "_".join(f"{k}={str(v).lower()}" for k, v in sorted(params.items()))
+    return f"{shared_dir(spark)}/{name}/source={digest}/{key}"
 
 
 def local_path(path: str) -> str:
@@ -57,4 +73,4 @@ def list_files(spark: SparkSession, folder: str) -> list[str]:
     return sorted(st.getPath().getName() for st in fs.listStatus(hpath))
 
 
-__all__ = ["read_table", "work_dir", "local_path", "exists", "list_files"]
+__all__ = ["read_table", "shared_dir", "work_dir", "keyed_dir", "local_path", "exists", "list_files"]

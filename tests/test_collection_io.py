@@ -154,3 +154,34 @@ def test_validate_documents_flags_each_stored_row(spark):
                    ("match", "M1", 20, "bad_json"), ("match", "M1", 30, "bad_json"),
                    ("match", "M2", 0, "id_mismatch"), ("match", "M3", 0, "null_body")])
     assert got == want
+
+
+def test_sample_players_stores_one_list_per_cohort(spark, sf_small):
+    import os
+
+    from riftlens.plans import collection
+    from riftlens.sources import files
+    from riftlens.sources.tables import local_path, shared_dir
+
+    before = set(os.listdir(local_path(shared_dir(spark)))) if os.path.isdir(local_path(shared_dir(spark))) else set()
+    sample = collection.sample_players(spark, sf_small)
+    made = [d for d in os.listdir(local_path(shared_dir(spark))) if d.startswith("player-lists-") and d not in before]
+    assert len(made) == 1
+    stored = files.read_player_lists(spark, f"{shared_dir(spark)}/{made[0]}")
+    assert sorted(map(tuple, stored.select("cohort", "puuid").collect())) == \
+        sorted(map(tuple, sample.select("cohort", "puuid").collect()))
+
+
+def test_timebin_features_are_stored_and_reused(spark, sf_small):
+    from riftlens.plans import model
+    from riftlens.sources.tables import keyed_dir
+
+    first = model.timebin_features(spark, sf_small)
+    path = keyed_dir(spark, "features", sf_small, lo=10, hi=35, width=5, pad=False)
+    assert first.inputFiles() and all(path in f for f in first.inputFiles())
+    rows = sorted(map(tuple, first.collect()))
+    again = model.timebin_features(spark, sf_small)
+    assert again.inputFiles() == first.inputFiles()
+    assert sorted(map(tuple, again.collect())) == rows
+    assert keyed_dir(spark, "features", sf_small + "/", lo=10, hi=35, width=5, pad=False) == path
+    assert keyed_dir(spark, "features", sf_small, lo=10, hi=30, width=5, pad=False) != path

@@ -86,3 +86,14 @@ def test_minute_table_needs_one_exchange_per_document_table(spark, sf_small):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.unset("spark.sql.adaptive.enabled")
     assert physical.count("Exchange hashpartitioning") == 2, physical
+
+
+def test_minute_timeline_query_returns_the_stored_minute_rows(spark, sf_small):
+    from riftlens.operators import timeline as timeline_ops
+    from riftlens.plans import inputs, timeline
+
+    stored = timeline.minute_timeline(spark, sf_small)
+    assert stored.columns == timeline_ops.MINUTE_COLUMNS
+    assert any("/minutes/cohort=" in f for f in stored.inputFiles())
+    lazy = timeline_ops.minute_timeline(inputs.state(spark, sf_small))
+    assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, lazy.collect()))
