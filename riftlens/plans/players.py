@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riftlens.functions.columns import select_cohorts
 from riftlens.operators import player_reports, players
 from riftlens.plans import inputs
+from riftlens.plans.timeline import PLAYER_STAT_ROWS_SQL
 from riftlens.sources import files
 from riftlens.sources.tables import work_dir
 
@@ -59,3 +60,36 @@ def player_reports_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = work_dir(spark, "match-tables")
     run_extract_match_tables(spark, tables_dir, store)
     return run_player_reports(spark, f"{store}/players", work_dir(spark, "player-reports"))
+
+
+# Reference SQL (DuckDB dialect) for the player reports, over the player
+# statistic rows stated in PLAYER_STAT_ROWS_SQL.
+def _over_player_rows(select: str) -> str:
+    return f"WITH rows AS ({PLAYER_STAT_ROWS_SQL})\n{select}"
+
+
+CHAMPION_STATS_SQL = _over_player_rows("""
+SELECT champion, count(*) AS games, sum(win) AS wins, avg(kills) AS avg_kills, avg(deaths) AS avg_deaths,
+       avg(assists) AS avg_assists, avg(gold) AS avg_gold, avg(damage) AS avg_damage,
+       100.0 * sum(win) / count(*) AS winrate
+FROM rows WHERE champion IS NOT NULL GROUP BY champion
+""")
+
+LANE_STATS_SQL = _over_player_rows("""
+SELECT lane, count(*) AS games, sum(win) AS wins, 100.0 * sum(win) / count(*) AS winrate,
+       avg((kills + assists) / CASE WHEN deaths = 0 THEN 1 ELSE deaths END) AS avg_kda,
+       avg(kills) AS avg_kills, avg(deaths) AS avg_deaths, avg(assists) AS avg_assists
+FROM rows WHERE lane IS NOT NULL GROUP BY lane
+""")
+
+ROLE_STATS_SQL = _over_player_rows("""
+SELECT role, count(*) AS games, sum(win) AS wins, 100.0 * sum(win) / count(*) AS winrate,
+       avg(kills) AS avg_kills, avg(deaths) AS avg_deaths, avg(assists) AS avg_assists
+FROM rows WHERE role IS NOT NULL GROUP BY role
+""")
+
+CHAMPION_MATCHUPS_SQL = _over_player_rows("""
+SELECT lane, champion, enemy_lane_champion, count(*) AS games, sum(win) AS wins,
+       sum(win) / count(*) AS win_rate
+FROM rows WHERE enemy_lane_champion IS NOT NULL GROUP BY lane, champion, enemy_lane_champion
+""")

@@ -81,3 +81,92 @@ def wide_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
 def wide_to_long(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Wide interchange rows turned back into minute rows (a round trip of the minute table)."""
     return reshape.wide_to_long(wide_timeline(spark, tables_dir))
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) for the
+# player rows with statistics and game duration: current copies of both
+# documents, matches breaking a player rule left out, lanes by list position
+# within the team and the other team's participant in the same lane.
+_PLAYER_ROWS_BASE_SQL = """
+WITH match_cur AS (
+    SELECT cohort, match_id, body FROM match_docs
+    WHERE body IS NOT NULL AND json_valid(body) AND json_type(body) = 'OBJECT'
+    QUALIFY row_number() OVER (PARTITION BY cohort, match_id ORDER BY fetched_at DESC, body ASC) = 1
+), timeline_cur AS (
+    SELECT cohort, match_id, body FROM timeline_docs
+    WHERE body IS NOT NULL AND json_valid(body) AND json_type(body) = 'OBJECT'
+    QUALIFY row_number() OVER (PARTITION BY cohort, match_id ORDER BY fetched_at DESC, body ASC) = 1
+), indexed AS (
+    SELECT cohort, match_id, body,
+           unnest(range(CAST(coalesce(json_array_length(body, '$.info.participants'), 0) AS BIGINT))) AS pos
+    FROM match_cur
+), parts AS (
+    SELECT cohort, match_id, pos,
+           CAST(json_extract(body, '$.info.gameDuration') AS BIGINT) AS game_duration,
+           json_extract(body, '$.info.participants[' || pos || ']') AS p
+    FROM indexed
+), people AS (
+    SELECT cohort, match_id, pos, game_duration,
+           CAST(json_extract(p, '$.participantId') AS INTEGER) AS participant_id,
+           json_extract_string(p, '$.puuid') AS player_puuid,
+           CAST(json_extract(p, '$.teamId') AS INTEGER) AS team_id,
+           CAST(json_extract(p, '$.win') AS BOOLEAN) AS won,
+           json_extract_string(p, '$.championName') AS champion,
+           CAST(json_extract(p, '$.kills') AS BIGINT) AS kills,
+           CAST(json_extract(p, '$.deaths') AS BIGINT) AS deaths,
+           CAST(json_extract(p, '$.assists') AS BIGINT) AS assists,
+           CAST(json_extract(p, '$.goldEarned') AS BIGINT) AS gold,
+           CAST(json_extract(p, '$.totalDamageDealtToChampions') AS BIGINT) AS damage,
+           json_extract_string(p, '$.teamPosition') AS team_position
+    FROM parts
+), frames AS (
+    SELECT cohort, match_id, body,
+           unnest(range(CAST(coalesce(json_array_length(body, '$.info.frames'), 0) AS BIGINT))) AS frame
+    FROM timeline_cur
+), frame_keys AS (
+    SELECT cohort, match_id,
+           unnest(coalesce(json_keys(body, '$.info.frames[' || frame || '].participantFrames'), [])) AS k
+    FROM frames
+), broken AS (
+    SELECT cohort, match_id FROM people GROUP BY cohort, match_id, team_id HAVING count(*) > 5
+    UNION
+    SELECT cohort, match_id FROM people WHERE team_id IS NULL OR team_id NOT IN (100, 200)
+    UNION
+    SELECT f.cohort, f.match_id FROM frame_keys f
+    WHERE NOT EXISTS (SELECT 1 FROM people q WHERE q.cohort = f.cohort AND q.match_id = f.match_id
+                      AND CAST(q.participant_id AS VARCHAR) = f.k)
+    UNION
+    SELECT cohort, match_id FROM timeline_cur WHERE coalesce(json_array_length(body, '$.info.frames'), 0) = 0
+), kept AS (
+    SELECT p.* FROM people p
+    JOIN timeline_cur t USING (cohort, match_id)
+    WHERE NOT EXISTS (SELECT 1 FROM broken b WHERE b.cohort = p.cohort AND b.match_id = p.match_id)
+), laned AS (
+    SELECT *, (['TOP', 'JUNGLE', 'MID', 'ADC', 'SUPPORT'])[
+               row_number() OVER (PARTITION BY cohort, match_id, team_id ORDER BY pos)] AS lane
+    FROM kept
+)
+SELECT a.cohort, a.match_id, a.participant_id, a.player_puuid, a.team_id,
+       CASE WHEN a.won THEN 1 ELSE 0 END AS win, a.lane, a.champion,
+       b.champion AS enemy_lane_champion,
+       a.kills, a.deaths, a.assists, a.gold, a.damage,
+       CASE WHEN a.team_position <> '' THEN a.team_position END AS role,
+       a.game_duration
+FROM laned a
+LEFT JOIN laned b ON a.cohort = b.cohort AND a.match_id = b.match_id AND a.lane = b.lane
+                 AND a.team_id <> b.team_id
+"""
+
+# Reference SQL (DuckDB) stating what player_rows returns.
+PLAYER_ROWS_SQL = f"""
+SELECT cohort, match_id, game_duration, player_puuid, participant_id, team_id, win, lane, champion,
+       enemy_lane_champion
+FROM ({_PLAYER_ROWS_BASE_SQL})
+"""
+
+# Reference SQL (DuckDB) stating what player_stat_rows returns.
+PLAYER_STAT_ROWS_SQL = f"""
+SELECT cohort, match_id, participant_id, player_puuid, team_id, win, lane, champion, enemy_lane_champion,
+       kills, deaths, assists, gold, damage, role
+FROM ({_PLAYER_ROWS_BASE_SQL})
+"""

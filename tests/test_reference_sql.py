@@ -4,7 +4,7 @@ import math
 import duckdb
 import pytest
 
-from riftlens.plans import collection, documents
+from riftlens.plans import collection, documents, players, timeline
 
 TABLES = ["match_docs", "timeline_docs", "match_history", "ladder_pages"]
 CASES = [
@@ -14,6 +14,12 @@ CASES = [
     ("recent_ranked_matches", collection.recent_ranked_matches, collection.RECENT_RANKED_MATCHES_SQL),
     ("distinct_cohort_matches", collection.distinct_cohort_matches, collection.DISTINCT_COHORT_MATCHES_SQL),
     ("ladder_entries", collection.ladder_entries, collection.LADDER_ENTRIES_SQL),
+    ("player_rows", timeline.player_rows, timeline.PLAYER_ROWS_SQL),
+    ("player_stat_rows", timeline.player_stat_rows, timeline.PLAYER_STAT_ROWS_SQL),
+    ("champion_stats", players.champion_stats, players.CHAMPION_STATS_SQL),
+    ("lane_stats", players.lane_stats, players.LANE_STATS_SQL),
+    ("role_stats", players.role_stats, players.ROLE_STATS_SQL),
+    ("champion_matchups", players.champion_matchups, players.CHAMPION_MATCHUPS_SQL),
 ]
 
 
