@@ -23,6 +23,9 @@ def crawl_coverage(history: DataFrame, match_docs: DataFrame, timeline_docs: Dat
         tagged(history, "players", "puuid"),
         tagged(history.where(ranked), "listed_ranked", "match_id"),
         tagged(match_docs.where(F.col("body").isNotNull()), "match_docs", "match_id"),
+        # Every stored cohort gets a row, even if all its fetches failed; a
+        # NULL id is not counted.
+        match_docs.select("cohort", F.lit("match_docs").alias("measure"), F.lit(None).cast("string").alias("id")),
         tagged(timeline_docs, "timelines", "match_id"),
         tagged(paired.where("paired"), "paired", "match_id"),
         tagged(rejected, "rejected", "match_id"),

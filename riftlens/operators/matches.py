@@ -45,14 +45,21 @@ def match_outcomes(match_docs: DataFrame) -> DataFrame:
 
 
 def paired_matches(match_docs: DataFrame, timeline_docs: DataFrame) -> DataFrame:
-    """Every (cohort, match_id) in either table and whether it can be paired."""
+    """Every (cohort, match_id) in either table and whether it can be paired.
+
+    Keys come from all stored rows, so a match whose every copy is unusable
+    still gets a row.  Only the two key columns are read for them, and the
+    key set shares the hash partitioning of the current copies it is joined
+    with.
+    """
+    keys = match_docs.select(*KEY).unionByName(timeline_docs.select(*KEY)).distinct()
     m = documents.parsed_matches(match_docs).select(*KEY, F.lit(True).alias("has_match"))
     t = documents.parsed_timelines(timeline_docs).select(*KEY, F.lit(True).alias("has_timeline"),
                                                           "interval_ok")
     has_m = F.coalesce(F.col("has_match"), F.lit(False))
     has_t = F.coalesce(F.col("has_timeline"), F.lit(False))
     ok = F.coalesce(F.col("interval_ok"), F.lit(False))
-    return m.join(t, KEY, "full_outer").select(
+    return keys.join(m, KEY, "left").join(t, KEY, "left").select(
         *KEY, has_m.alias("has_match"), has_t.alias("has_timeline"), ok.alias("interval_ok"),
         (has_m & has_t & ok).alias("paired"))
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from riftlens.operators import crawl, matches, sampling
-from riftlens.plans import inputs
+from riftlens.plans import documents, inputs
 from riftlens.sources import files, ladder
 from riftlens.sources.tables import read_table, work_dir
 
@@ -131,3 +131,31 @@ SELECT cohort, page, CAST(entry_pos AS INTEGER) AS entry_pos, json_extract_strin
 FROM entries
 WHERE json_extract_string(e, '$.puuid') IS NOT NULL
 """
+
+# Reference SQL (DuckDB) stating what crawl_coverage returns: distinct counts
+# per cohort over every input, 0 where an input has nothing for the cohort.
+CRAWL_COVERAGE_SQL = f"""
+WITH ids AS (
+    SELECT cohort, 'players' AS measure, puuid AS id FROM match_history
+    UNION ALL
+    SELECT cohort, 'listed_ranked', match_id FROM match_history WHERE queue_id = 420 AND game_type = 'ranked'
+    UNION ALL
+    SELECT cohort, 'match_docs', match_id FROM match_docs WHERE body IS NOT NULL
+    UNION ALL
+    SELECT cohort, 'match_docs', NULL FROM match_docs
+    UNION ALL
+    SELECT cohort, 'timelines', match_id FROM timeline_docs
+    UNION ALL
+    SELECT cohort, 'paired', match_id FROM ({documents.PAIRED_MATCHES_SQL}) WHERE paired
+    UNION ALL
+    SELECT cohort, 'rejected', match_id FROM ({documents.REJECTED_MATCHES_SQL})
+)
+SELECT cohort,
+       count(DISTINCT id) FILTER (WHERE measure = 'players') AS players,
+       count(DISTINCT id) FILTER (WHERE measure = 'listed_ranked') AS listed_ranked,
+       count(DISTINCT id) FILTER (WHERE measure = 'match_docs') AS match_docs,
+       count(DISTINCT id) FILTER (WHERE measure = 'timelines') AS timelines,
+       count(DISTINCT id) FILTER (WHERE measure = 'paired') AS paired,
+       count(DISTINCT id) FILTER (WHERE measure = 'rejected') AS rejected
+FROM ids GROUP BY cohort
+"""

@@ -114,3 +114,74 @@ SELECT f.kind, f.cohort, f.match_id, f.fetched_at, 'superseded'
 FROM flagged f JOIN best b USING (kind, cohort, match_id)
 WHERE b.best_at > f.fetched_at OR (b.best_at = f.fetched_at AND f.body IS NOT NULL AND b.best_body < f.body)
 """
+
+# Current copies of both document tables, shared by the reference SQL below.
+_CURRENT_COPIES_SQL = """
+match_cur AS (
+    SELECT cohort, match_id, body FROM match_docs
+    WHERE body IS NOT NULL AND json_valid(body) AND json_type(body) = 'OBJECT'
+    QUALIFY row_number() OVER (PARTITION BY cohort, match_id ORDER BY fetched_at DESC, body ASC) = 1
+), timeline_cur AS (
+    SELECT cohort, match_id, body FROM timeline_docs
+    WHERE body IS NOT NULL AND json_valid(body) AND json_type(body) = 'OBJECT'
+    QUALIFY row_number() OVER (PARTITION BY cohort, match_id ORDER BY fetched_at DESC, body ASC) = 1
+)"""
+
+# Reference SQL (DuckDB) stating what paired_matches returns.  An absent
+# frameInterval means 60000; an explicit null, zero or negative one is bad.
+PAIRED_MATCHES_SQL = f"""
+WITH {_CURRENT_COPIES_SQL}, stored_keys AS (
+    SELECT cohort, match_id FROM match_docs UNION SELECT cohort, match_id FROM timeline_docs
+), flags AS (
+    SELECT k.cohort, k.match_id, m.match_id IS NOT NULL AS has_match, t.match_id IS NOT NULL AS has_timeline,
+           t.match_id IS NOT NULL AND (NOT json_exists(t.body, '$.info.frameInterval')
+               OR coalesce(TRY_CAST(json_extract(t.body, '$.info.frameInterval') AS BIGINT) > 0, false))
+               AS interval_ok
+    FROM stored_keys k
+    LEFT JOIN match_cur m ON m.cohort = k.cohort AND m.match_id = k.match_id
+    LEFT JOIN timeline_cur t ON t.cohort = k.cohort AND t.match_id = k.match_id
+)
+SELECT cohort, match_id, has_match, has_timeline, interval_ok, has_match AND has_timeline AND interval_ok AS paired
+FROM flags
+"""
+
+# Reference SQL (DuckDB) stating what rejected_matches returns: one row per
+# rule a match with both current copies breaks.
+REJECTED_MATCHES_SQL = f"""
+WITH {_CURRENT_COPIES_SQL}, both_docs AS (
+    SELECT m.cohort, m.match_id, m.body AS match_body, t.body AS timeline_body
+    FROM match_cur m JOIN timeline_cur t USING (cohort, match_id)
+), indexed AS (
+    SELECT cohort, match_id, match_body,
+           unnest(range(CAST(coalesce(json_array_length(match_body, '$.info.participants'), 0) AS BIGINT))) AS pos
+    FROM both_docs
+), people AS (
+    SELECT cohort, match_id,
+           CAST(json_extract(match_body, '$.info.participants[' || pos || '].participantId') AS INTEGER)
+               AS participant_id,
+           CAST(json_extract(match_body, '$.info.participants[' || pos || '].teamId') AS INTEGER) AS team_id
+    FROM indexed
+), frames AS (
+    SELECT cohort, match_id, timeline_body,
+           unnest(range(CAST(coalesce(json_array_length(timeline_body, '$.info.frames'), 0) AS BIGINT))) AS frame
+    FROM both_docs
+), frame_keys AS (
+    SELECT cohort, match_id,
+           unnest(coalesce(json_keys(timeline_body, '$.info.frames[' || frame || '].participantFrames'), [])) AS k
+    FROM frames
+)
+SELECT cohort, match_id, 'team_size' AS reason FROM people GROUP BY cohort, match_id, team_id HAVING count(*) > 5
+UNION
+SELECT cohort, match_id, 'unknown_team' FROM people WHERE team_id IS NULL OR team_id NOT IN (100, 200)
+UNION
+SELECT f.cohort, f.match_id, 'unknown_frame_participant' FROM frame_keys f
+WHERE NOT EXISTS (SELECT 1 FROM people q WHERE q.cohort = f.cohort AND q.match_id = f.match_id
+                  AND CAST(q.participant_id AS VARCHAR) = f.k)
+UNION
+SELECT cohort, match_id, 'no_frames' FROM both_docs
+WHERE coalesce(json_array_length(timeline_body, '$.info.frames'), 0) = 0
+UNION
+SELECT cohort, match_id, 'bad_interval' FROM both_docs
+WHERE json_exists(timeline_body, '$.info.frameInterval')
+  AND NOT coalesce(TRY_CAST(json_extract(timeline_body, '$.info.frameInterval') AS BIGINT) > 0, false)
+"""

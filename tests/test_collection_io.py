@@ -185,3 +185,18 @@ def test_timebin_features_are_stored_and_reused(spark, sf_small):
     assert sorted(map(tuple, again.collect())) == rows
     assert keyed_dir(spark, "features", sf_small + "/", lo=10, hi=35, width=5, pad=False) == path
     assert keyed_dir(spark, "features", sf_small, lo=10, hi=30, width=5, pad=False) != path
+
+
+def test_crawl_coverage_lists_cohorts_whose_fetches_all_failed(spark):
+    from docs import docs_df, frame, match_doc, timeline_doc
+    from riftlens.operators import crawl, matches
+
+    # Made-up rows for the test: SILVER_I holds only a failed match fetch.
+    m = docs_df(spark, [("GOLD_I", "M1", match_doc("M1", 600)), ("SILVER_I", "M2", None)])
+    t = docs_df(spark, [("GOLD_I", "M1", timeline_doc("M1", [frame(0)]))])
+    history = spark.createDataFrame(
+        [("GOLD_I", "p1", 0, "M1", 420, "ranked")],
+        "cohort string, puuid string, position int, match_id string, queue_id int, game_type string")
+    got = {r.cohort: tuple(r)[1:] for r in crawl.crawl_coverage(
+        history, m, t, matches.paired_matches(m, t), matches.rejected_matches(matches.match_state(m, t))).collect()}
+    assert got == {"GOLD_I": (1, 1, 1, 1, 1, 0), "SILVER_I": (0, 0, 0, 0, 0, 0)}

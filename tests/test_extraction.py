@@ -154,3 +154,15 @@ def test_total_kills_is_idempotent(spark, sf_small):
     cols = ["cohort", "match_id", "minute", "totalKill100", "totalKill200", "totalKillDiff"]
     assert sorted(once.select(*cols).collect()) == sorted(twice.select(*cols).collect())
     assert sorted(mt.select(*cols).collect()) == sorted(once.select(*cols).collect())
+
+
+def test_paired_matches_keep_keys_without_usable_copies(spark):
+    # Made-up rows for the test: M1 has both documents, M2 only a failed
+    # match fetch, M3 only a timeline with an explicit null interval.
+    m = [("GOLD_I", "M1", match_doc("M1", 600)), ("GOLD_I", "M2", None)]
+    t = [("GOLD_I", "M1", timeline_doc("M1", [frame(0)])),
+         ("GOLD_I", "M3", timeline_doc("M3", [frame(0)], interval=None))]
+    got = {r.match_id: (r.has_match, r.has_timeline, r.interval_ok, r.paired)
+           for r in matches.paired_matches(docs_df(spark, m), docs_df(spark, t)).collect()}
+    assert got == {"M1": (True, True, True, True), "M2": (False, False, False, False),
+                   "M3": (False, True, False, False)}

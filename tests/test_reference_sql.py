@@ -11,9 +11,12 @@ CASES = [
     ("match_outcomes", documents.match_outcomes, documents.MATCH_OUTCOMES_SQL),
     ("cohort_overlap", documents.cohort_overlap, documents.COHORT_OVERLAP_SQL),
     ("validate_documents", documents.validate_documents, documents.VALIDATE_DOCUMENTS_SQL),
+    ("paired_matches", documents.paired_matches, documents.PAIRED_MATCHES_SQL),
+    ("rejected_matches", documents.rejected_matches, documents.REJECTED_MATCHES_SQL),
     ("recent_ranked_matches", collection.recent_ranked_matches, collection.RECENT_RANKED_MATCHES_SQL),
     ("distinct_cohort_matches", collection.distinct_cohort_matches, collection.DISTINCT_COHORT_MATCHES_SQL),
     ("ladder_entries", collection.ladder_entries, collection.LADDER_ENTRIES_SQL),
+    ("crawl_coverage", collection.crawl_coverage, collection.CRAWL_COVERAGE_SQL),
     ("player_rows", timeline.player_rows, timeline.PLAYER_ROWS_SQL),
     ("player_stat_rows", timeline.player_stat_rows, timeline.PLAYER_STAT_ROWS_SQL),
     ("champion_stats", players.champion_stats, players.CHAMPION_STATS_SQL),
