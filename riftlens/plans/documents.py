@@ -185,3 +185,54 @@ SELECT cohort, match_id, 'bad_interval' FROM both_docs
 WHERE json_exists(timeline_body, '$.info.frameInterval')
   AND NOT coalesce(TRY_CAST(json_extract(timeline_body, '$.info.frameInterval') AS BIGINT) > 0, false)
 """
+
+# Reference SQL (DuckDB) stating what parse_match_docs returns.
+PARSE_MATCH_DOCS_SQL = f"""
+WITH {_CURRENT_COPIES_SQL}, indexed AS (
+    SELECT cohort, match_id,
+           unnest(range(CAST(coalesce(json_array_length(body, '$.info.participants'), 0) AS BIGINT))) AS pos, body
+    FROM match_cur
+), teams AS (
+    SELECT cohort, match_id,
+           count(*) FILTER (WHERE CAST(json_extract(body, '$.info.participants[' || pos || '].teamId') AS INTEGER) = 100)
+               AS team100_players,
+           count(*) FILTER (WHERE CAST(json_extract(body, '$.info.participants[' || pos || '].teamId') AS INTEGER) = 200)
+               AS team200_players
+    FROM indexed GROUP BY cohort, match_id
+)
+SELECT m.cohort, m.match_id,
+       epoch_ms(CAST(json_extract(m.body, '$.info.gameCreation') AS BIGINT)) AS game_creation,
+       CAST(json_extract(m.body, '$.info.gameDuration') AS BIGINT) AS game_duration,
+       json_extract_string(m.body, '$.info.gameVersion') AS game_version,
+       CAST(json_extract(m.body, '$.info.queueId') AS INTEGER) AS queue_id,
+       CAST(coalesce(json_array_length(m.body, '$.info.participants'), 0) AS INTEGER) AS n_participants,
+       CAST(coalesce(t.team100_players, 0) AS INTEGER) AS team100_players,
+       CAST(coalesce(t.team200_players, 0) AS INTEGER) AS team200_players
+FROM match_cur m LEFT JOIN teams t USING (cohort, match_id)
+"""
+
+# Reference SQL (DuckDB) stating what parse_timeline_docs returns.
+PARSE_TIMELINE_DOCS_SQL = f"""
+WITH {_CURRENT_COPIES_SQL}, framed AS (
+    SELECT cohort, match_id, body,
+           CAST(coalesce(json_array_length(body, '$.info.frames'), 0) AS BIGINT) AS n_frames
+    FROM timeline_cur
+), indexed AS (
+    SELECT cohort, match_id, body, unnest(range(n_frames)) AS frame FROM framed
+), events AS (
+    SELECT cohort, match_id,
+           sum(coalesce(json_array_length(body, '$.info.frames[' || frame || '].events'), 0)) AS n_events
+    FROM indexed GROUP BY cohort, match_id
+), parsed AS (
+    SELECT f.cohort, f.match_id, f.n_frames, coalesce(e.n_events, 0) AS n_events,
+           CASE WHEN NOT json_exists(f.body, '$.info.frameInterval') THEN 60000
+                ELSE TRY_CAST(json_extract(f.body, '$.info.frameInterval') AS BIGINT) END AS frame_interval,
+           CASE WHEN f.n_frames > 0
+                THEN CAST(json_extract(f.body, '$.info.frames[' || (f.n_frames - 1) || '].timestamp') AS BIGINT)
+           END AS last_frame_ms
+    FROM framed f LEFT JOIN events e USING (cohort, match_id)
+)
+SELECT cohort, match_id, frame_interval, CAST(n_frames AS INTEGER) AS n_frames, CAST(n_events AS BIGINT) AS n_events,
+       last_frame_ms, coalesce(frame_interval > 0, false) AND n_frames > 0 AS valid
+FROM parsed
+"""

@@ -12,6 +12,8 @@ CASES = [
     ("cohort_overlap", documents.cohort_overlap, documents.COHORT_OVERLAP_SQL),
     ("validate_documents", documents.validate_documents, documents.VALIDATE_DOCUMENTS_SQL),
     ("paired_matches", documents.paired_matches, documents.PAIRED_MATCHES_SQL),
+    ("parse_match_docs", documents.parse_match_docs, documents.PARSE_MATCH_DOCS_SQL),
+    ("parse_timeline_docs", documents.parse_timeline_docs, documents.PARSE_TIMELINE_DOCS_SQL),
     ("rejected_matches", documents.rejected_matches, documents.REJECTED_MATCHES_SQL),
     ("recent_ranked_matches", collection.recent_ranked_matches, collection.RECENT_RANKED_MATCHES_SQL),
     ("distinct_cohort_matches", collection.distinct_cohort_matches, collection.DISTINCT_COHORT_MATCHES_SQL),
