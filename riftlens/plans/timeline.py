@@ -170,3 +170,179 @@ SELECT cohort, match_id, participant_id, player_puuid, team_id, win, lane, champ
        kills, deaths, assists, gold, damage, role
 FROM ({_PLAYER_ROWS_BASE_SQL})
 """
+
+# Reference SQL (DuckDB) stating what minute_timeline returns.  Each body is
+# split into frame and event lists once; gold and kills come from the frame a
+# minute maps to, objectives from every classified event up to the minute's end.
+MINUTE_TIMELINE_SQL = """
+WITH match_cur AS (
+    SELECT cohort, match_id, body FROM match_docs
+    WHERE body IS NOT NULL AND json_valid(body) AND json_type(body) = 'OBJECT'
+    QUALIFY row_number() OVER (PARTITION BY cohort, match_id ORDER BY fetched_at DESC, body ASC) = 1
+), timeline_cur AS (
+    SELECT cohort, match_id, body FROM timeline_docs
+    WHERE body IS NOT NULL AND json_valid(body) AND json_type(body) = 'OBJECT'
+    QUALIFY row_number() OVER (PARTITION BY cohort, match_id ORDER BY fetched_at DESC, body ASC) = 1
+), both_docs AS (
+    SELECT m.cohort, m.match_id,
+           CAST(json_extract(m.body, '$.info.gameDuration') AS BIGINT) AS game_duration,
+           coalesce(json_extract(m.body, '$.info.participants[*]'), []) AS parts,
+           coalesce(json_extract(t.body, '$.info.frames[*]'), []) AS frames,
+           CASE WHEN NOT json_exists(t.body, '$.info.frameInterval') THEN 60000
+                ELSE TRY_CAST(json_extract(t.body, '$.info.frameInterval') AS BIGINT) END AS frame_interval
+    FROM match_cur m JOIN timeline_cur t USING (cohort, match_id)
+), people AS (
+    SELECT cohort, match_id, CAST(json_extract(p, '$.participantId') AS INTEGER) AS participant_id,
+           CAST(json_extract(p, '$.teamId') AS INTEGER) AS team_id
+    FROM (SELECT cohort, match_id, unnest(parts) AS p FROM both_docs)
+), framed AS (
+    SELECT cohort, match_id, unnest(frames) AS f, unnest(range(CAST(len(frames) AS BIGINT))) AS frame
+    FROM both_docs
+), frame_entries AS (
+    SELECT cohort, match_id, frame, k,
+           CAST(json_extract(f, '$.participantFrames."' || k || '".totalGold') AS BIGINT) AS gold
+    FROM (SELECT cohort, match_id, frame, f,
+                 unnest(coalesce(json_keys(f, '$.participantFrames'), [])) AS k FROM framed)
+), broken AS (
+    SELECT cohort, match_id FROM people GROUP BY cohort, match_id, team_id HAVING count(*) > 5
+    UNION
+    SELECT cohort, match_id FROM people WHERE team_id IS NULL OR team_id NOT IN (100, 200)
+    UNION
+    SELECT e.cohort, e.match_id FROM frame_entries e
+    WHERE NOT EXISTS (SELECT 1 FROM people q WHERE q.cohort = e.cohort AND q.match_id = e.match_id
+                      AND CAST(q.participant_id AS VARCHAR) = e.k)
+    UNION
+    SELECT cohort, match_id FROM both_docs WHERE len(frames) = 0 OR NOT coalesce(frame_interval > 0, false)
+), kept AS (
+    SELECT *, CAST(floor(game_duration / 60) AS INTEGER) AS max_minute, len(frames) AS n_frames
+    FROM both_docs b
+    WHERE NOT EXISTS (SELECT 1 FROM broken x WHERE x.cohort = b.cohort AND x.match_id = b.match_id)
+), events AS (
+    SELECT cohort, match_id, frame, e,
+           json_extract_string(e, '$.type') AS type,
+           coalesce(CAST(json_extract(e, '$.timestamp') AS BIGINT), 0) AS ts
+    FROM (SELECT x.cohort, x.match_id, x.frame, unnest(coalesce(json_extract(x.f, '$.events[*]'), [])) AS e
+          FROM framed x JOIN kept k USING (cohort, match_id))
+), fields AS (
+    SELECT cohort, match_id, frame, type, ts,
+           CAST(json_extract(e, '$.killerId') AS INTEGER) AS killer_id,
+           CAST(json_extract(e, '$.killerTeamId') AS INTEGER) AS killer_team,
+           CAST(json_extract(e, '$.teamId') AS INTEGER) AS team_id,
+           json_extract_string(e, '$.monsterType') AS monster_type,
+           json_extract_string(e, '$.monsterSubType') AS monster_sub_type,
+           json_extract_string(e, '$.killType') AS kill_type,
+           json_extract_string(e, '$.predefinedTargetId') AS target_id,
+           json_extract_string(e, '$.buildingType') AS building_type,
+           json_extract_string(e, '$.towerType') AS tower_type
+    FROM events
+), classified AS (
+    SELECT cohort, match_id, ts,
+           CASE WHEN type = 'ELITE_MONSTER_KILL' THEN
+                    CASE WHEN monster_sub_type = 'ELDER_DRAGON' THEN 'elder'
+                         WHEN monster_type = 'DRAGON' THEN 'dragon'
+                         WHEN monster_type = 'RIFTHERALD' THEN 'herald'
+                         WHEN monster_type = 'BARON_NASHOR' THEN 'baron'
+                         WHEN monster_type = 'ATAKHAN' THEN 'atakhan'
+                         WHEN monster_type = 'HORDE' THEN 'grub' END
+                WHEN type = 'KILL_PREDEFINED_TARGET' THEN
+                    CASE WHEN coalesce(nullif(kill_type, ''), target_id) IN ('VOID_GRUB', 'VOID_LARVA') THEN 'grub' END
+                WHEN type = 'BUILDING_KILL' THEN
+                    CASE WHEN building_type = 'TOWER_BUILDING' AND tower_type = 'OUTER_TURRET' THEN 'outerTower'
+                         WHEN building_type = 'TOWER_BUILDING' AND tower_type = 'INNER_TURRET' THEN 'innerTower'
+                         WHEN building_type = 'TOWER_BUILDING' AND tower_type = 'BASE_TURRET' THEN 'baseTower'
+                         WHEN building_type = 'TOWER_BUILDING' AND tower_type = 'NEXUS_TURRET' THEN 'nexusTower'
+                         WHEN building_type = 'INHIBITOR_BUILDING' THEN 'inhibitor' END
+           END AS objective,
+           CASE WHEN type = 'ELITE_MONSTER_KILL' THEN CASE WHEN killer_team = 100 THEN 100 ELSE 200 END
+                WHEN type = 'KILL_PREDEFINED_TARGET' THEN
+                    CASE WHEN (CASE WHEN killer_team IS NULL OR killer_team = 0 THEN team_id ELSE killer_team END) = 100
+                         THEN 100 ELSE 200 END
+                ELSE CASE WHEN team_id = 100 THEN 100 ELSE 200 END
+           END AS team
+    FROM fields
+), frame_totals AS (
+    SELECT k.cohort, k.match_id, x.frame,
+           coalesce((SELECT sum(coalesce(g.gold, 0)) FROM frame_entries g JOIN people p
+                     ON p.cohort = g.cohort AND p.match_id = g.match_id AND CAST(p.participant_id AS VARCHAR) = g.k
+                     WHERE g.cohort = k.cohort AND g.match_id = k.match_id AND g.frame = x.frame
+                       AND p.team_id = 100), 0) AS gold100,
+           coalesce((SELECT sum(coalesce(g.gold, 0)) FROM frame_entries g
+                     WHERE g.cohort = k.cohort AND g.match_id = k.match_id AND g.frame = x.frame
+                       AND NOT EXISTS (SELECT 1 FROM people p WHERE p.cohort = g.cohort AND p.match_id = g.match_id
+                                       AND CAST(p.participant_id AS VARCHAR) = g.k AND p.team_id = 100)), 0)
+               AS gold200,
+           (SELECT count(*) FROM fields e JOIN people p
+                ON p.cohort = e.cohort AND p.match_id = e.match_id AND p.participant_id = e.killer_id
+            WHERE e.cohort = k.cohort AND e.match_id = k.match_id AND e.frame = x.frame
+              AND e.type = 'CHAMPION_KILL' AND p.team_id = 100) AS kill100,
+           (SELECT count(*) FROM fields e JOIN people p
+                ON p.cohort = e.cohort AND p.match_id = e.match_id AND p.participant_id = e.killer_id
+            WHERE e.cohort = k.cohort AND e.match_id = k.match_id AND e.frame = x.frame
+              AND e.type = 'CHAMPION_KILL' AND p.team_id = 200) AS kill200
+    FROM kept k JOIN framed x USING (cohort, match_id)
+), minutes AS (
+    SELECT cohort, match_id, game_duration, max_minute, frame_interval, n_frames,
+           unnest(range(CAST(greatest(max_minute + 1, 0) AS BIGINT))) AS minute
+    FROM kept
+), rows AS (
+    SELECT m.cohort, m.match_id, m.game_duration, m.max_minute, CAST(m.minute AS INTEGER) AS minute,
+           CAST(ft.gold100 AS BIGINT) AS gold100, CAST(ft.gold200 AS BIGINT) AS gold200,
+           CAST(ft.kill100 AS BIGINT) AS kill100, CAST(ft.kill200 AS BIGINT) AS kill200,
+           o.*
+    FROM minutes m
+    JOIN frame_totals ft ON ft.cohort = m.cohort AND ft.match_id = m.match_id
+        AND ft.frame = least(CAST(floor(m.minute * 60000 / m.frame_interval) AS BIGINT), m.n_frames - 1)
+    CROSS JOIN LATERAL (
+        SELECT
+            count(*) FILTER (WHERE objective = 'dragon' AND team = 100) AS dragon100,
+            count(*) FILTER (WHERE objective = 'dragon' AND team = 200) AS dragon200,
+            count(*) FILTER (WHERE objective = 'elder' AND team = 100) AS elder100,
+            count(*) FILTER (WHERE objective = 'elder' AND team = 200) AS elder200,
+            count(*) FILTER (WHERE objective = 'herald' AND team = 100) AS herald100,
+            count(*) FILTER (WHERE objective = 'herald' AND team = 200) AS herald200,
+            count(*) FILTER (WHERE objective = 'baron' AND team = 100) AS baron100,
+            count(*) FILTER (WHERE objective = 'baron' AND team = 200) AS baron200,
+            count(*) FILTER (WHERE objective = 'atakhan' AND team = 100) AS atakhan100,
+            count(*) FILTER (WHERE objective = 'atakhan' AND team = 200) AS atakhan200,
+            count(*) FILTER (WHERE objective = 'grub' AND team = 100) AS grub100,
+            count(*) FILTER (WHERE objective = 'grub' AND team = 200) AS grub200,
+            count(*) FILTER (WHERE objective = 'outerTower' AND team = 100) AS outerTower100,
+            count(*) FILTER (WHERE objective = 'outerTower' AND team = 200) AS outerTower200,
+            count(*) FILTER (WHERE objective = 'innerTower' AND team = 100) AS innerTower100,
+            count(*) FILTER (WHERE objective = 'innerTower' AND team = 200) AS innerTower200,
+            count(*) FILTER (WHERE objective = 'baseTower' AND team = 100) AS baseTower100,
+            count(*) FILTER (WHERE objective = 'baseTower' AND team = 200) AS baseTower200,
+            count(*) FILTER (WHERE objective = 'nexusTower' AND team = 100) AS nexusTower100,
+            count(*) FILTER (WHERE objective = 'nexusTower' AND team = 200) AS nexusTower200,
+            count(*) FILTER (WHERE objective = 'inhibitor' AND team = 100) AS inhibitor100,
+            count(*) FILTER (WHERE objective = 'inhibitor' AND team = 200) AS inhibitor200
+        FROM classified c
+        WHERE c.cohort = m.cohort AND c.match_id = m.match_id AND c.objective IS NOT NULL
+          AND c.ts <= m.minute * 60000
+    ) o
+), totals AS (
+    SELECT *,
+           sum(kill100) OVER (PARTITION BY cohort, match_id ORDER BY minute
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS totalKill100,
+           sum(kill200) OVER (PARTITION BY cohort, match_id ORDER BY minute
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS totalKill200
+    FROM rows
+)
+SELECT cohort, match_id, game_duration, max_minute, minute,
+       gold100, gold200, gold100 - gold200 AS goldDiff,
+       kill100, kill200, kill100 - kill200 AS killDiff,
+       CAST(totalKill100 AS BIGINT) AS totalKill100, CAST(totalKill200 AS BIGINT) AS totalKill200,
+       CAST(totalKill100 - totalKill200 AS BIGINT) AS totalKillDiff,
+       dragon100, dragon200, dragon100 - dragon200 AS dragonDiff,
+       elder100, elder200, elder100 - elder200 AS elderDiff,
+       herald100, herald200, herald100 - herald200 AS heraldDiff,
+       baron100, baron200, baron100 - baron200 AS baronDiff,
+       atakhan100, atakhan200, atakhan100 - atakhan200 AS atakhanDiff,
+       grub100, grub200, grub100 - grub200 AS grubDiff,
+       outerTower100, outerTower200, outerTower100 - outerTower200 AS outerTowerDiff,
+       innerTower100, innerTower200, innerTower100 - innerTower200 AS innerTowerDiff,
+       baseTower100, baseTower200, baseTower100 - baseTower200 AS baseTowerDiff,
+       nexusTower100, nexusTower200, nexusTower100 - nexusTower200 AS nexusTowerDiff,
+       inhibitor100, inhibitor200, inhibitor100 - inhibitor200 AS inhibitorDiff
+FROM totals
+"""

@@ -20,6 +20,7 @@ CASES = [
     ("ladder_entries", collection.ladder_entries, collection.LADDER_ENTRIES_SQL),
     ("crawl_coverage", collection.crawl_coverage, collection.CRAWL_COVERAGE_SQL),
     ("player_rows", timeline.player_rows, timeline.PLAYER_ROWS_SQL),
+    ("minute_timeline", timeline.minute_timeline, timeline.MINUTE_TIMELINE_SQL),
     ("player_stat_rows", timeline.player_stat_rows, timeline.PLAYER_STAT_ROWS_SQL),
     ("champion_stats", players.champion_stats, players.CHAMPION_STATS_SQL),
     ("lane_stats", players.lane_stats, players.LANE_STATS_SQL),
