@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riftlens.functions.columns import FEATURES, select_cohorts
 from riftlens.operators import heatmaps, timeline, winrates
-from riftlens.plans import inputs
+from riftlens.plans import documents, inputs
+from riftlens.plans import timeline as timeline_plans
 from riftlens.sources import files
 from riftlens.sources.tables import work_dir
 
@@ -156,3 +157,79 @@ def report_csv_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     return back.select("metric", "bin", "win_rate", "num_samples", "std_win")
 
 
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) for the
+# win-rate reports, built on the minute table and match outcome statements.
+CHECKPOINT_ROWS_SQL = f"""
+WITH minutes AS ({timeline_plans.MINUTE_TIMELINE_SQL}), outcomes AS ({documents.MATCH_OUTCOMES_SQL})
+SELECT split_part(m.cohort, '_', 1) AS tier, m.cohort, m.match_id, m.minute, m.max_minute,
+       m.goldDiff, m.totalKillDiff, m.dragonDiff, m.elderDiff, m.heraldDiff, m.baronDiff, m.atakhanDiff,
+       m.grubDiff, -m.outerTowerDiff AS outerTowerDiff, -m.innerTowerDiff AS innerTowerDiff,
+       -m.baseTowerDiff AS baseTowerDiff, coalesce(o.win, 0) AS win
+FROM minutes m LEFT JOIN outcomes o USING (cohort, match_id)
+WHERE m.minute >= 15 AND (m.minute - 15) % 5 = 0 AND m.minute <= m.max_minute
+"""
+
+LAST_CHECKPOINT_SQL = f"""
+SELECT * FROM ({CHECKPOINT_ROWS_SQL})
+QUALIFY row_number() OVER (PARTITION BY match_id ORDER BY minute DESC, cohort ASC) = 1
+"""
+
+WINRATE_BY_MINUTE_SQL = f"""
+SELECT minute, avg(win) AS win_rate, count(*) AS num_samples FROM ({CHECKPOINT_ROWS_SQL}) GROUP BY minute
+"""
+
+WINRATE_BY_TIER_MINUTE_SQL = f"""
+SELECT tier, minute, avg(win) AS win_rate, count(*) AS num_samples
+FROM ({CHECKPOINT_ROWS_SQL}) GROUP BY tier, minute
+"""
+
+FINAL_STATE_MEANS_SQL = f"""
+SELECT win, avg(goldDiff) AS goldDiff, avg(totalKillDiff) AS totalKillDiff, avg(dragonDiff) AS dragonDiff,
+       avg(elderDiff) AS elderDiff, avg(heraldDiff) AS heraldDiff, avg(baronDiff) AS baronDiff,
+       avg(atakhanDiff) AS atakhanDiff, avg(grubDiff) AS grubDiff, avg(outerTowerDiff) AS outerTowerDiff,
+       avg(innerTowerDiff) AS innerTowerDiff, avg(baseTowerDiff) AS baseTowerDiff
+FROM ({LAST_CHECKPOINT_SQL}) GROUP BY win
+"""
+
+GOLD_LEAD_BY_OUTCOME_SQL = f"""
+WITH minutes AS ({timeline_plans.MINUTE_TIMELINE_SQL}), outcomes AS ({documents.MATCH_OUTCOMES_SQL})
+SELECT split_part(m.cohort, '_', 1) AS tier, m.minute, coalesce(o.win, 0) AS win,
+       avg(m.goldDiff) AS mean_gold_diff, count(*) AS rows
+FROM minutes m LEFT JOIN outcomes o USING (cohort, match_id)
+WHERE m.minute <= 40
+GROUP BY ALL
+"""
+
+_CHECKPOINT_LEADS_SQL = f"""
+UNPIVOT ({CHECKPOINT_ROWS_SQL})
+ON goldDiff, totalKillDiff, dragonDiff, elderDiff, heraldDiff, baronDiff, atakhanDiff, grubDiff,
+   outerTowerDiff, innerTowerDiff, baseTowerDiff
+INTO NAME metric VALUE value
+"""
+
+# Bin width and inclusive bounds on the bin's lower edge per feature.
+WINRATE_BY_METRIC_SQL = f"""
+WITH leads AS ({_CHECKPOINT_LEADS_SQL}), bins(metric, size, lo, hi) AS (VALUES
+    ('goldDiff', 500, -8000, 8000), ('totalKillDiff', 1, -20, 20), ('dragonDiff', 1, -4, 4),
+    ('elderDiff', 1, -2, 2), ('heraldDiff', 1, -2, 2), ('baronDiff', 1, -3, 3), ('atakhanDiff', 1, -1, 1),
+    ('grubDiff', 1, -3, 3), ('outerTowerDiff', 1, -3, 3), ('innerTowerDiff', 1, -3, 3),
+    ('baseTowerDiff', 1, -3, 3)
+), binned AS (
+    SELECT l.metric, CAST(floor(l.value / b.size) * b.size AS BIGINT) AS bin, b.lo, b.hi, l.win
+    FROM leads l JOIN bins b USING (metric)
+)
+SELECT metric, bin, avg(win) AS win_rate, count(*) AS num_samples, stddev_samp(win) AS std_win
+FROM binned WHERE bin BETWEEN lo AND hi
+GROUP BY metric, bin HAVING count(*) >= 50
+"""
+
+WINRATE_BY_TIER_METRIC_SQL = f"""
+WITH leads AS ({_CHECKPOINT_LEADS_SQL})
+SELECT tier, metric,
+       CAST(floor(value / CASE WHEN metric = 'goldDiff' THEN 500 ELSE 1 END)
+            * CASE WHEN metric = 'goldDiff' THEN 500 ELSE 1 END AS BIGINT) AS diff_bin,
+       avg(win) AS win_rate, count(*) AS num_samples
+FROM leads GROUP BY ALL HAVING count(*) >= 10
+"""

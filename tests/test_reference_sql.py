@@ -4,7 +4,7 @@ import math
 import duckdb
 import pytest
 
-from riftlens.plans import collection, documents, players, timeline
+from riftlens.plans import collection, documents, players, reports, timeline
 
 TABLES = ["match_docs", "timeline_docs", "match_history", "ladder_pages"]
 CASES = [
@@ -21,6 +21,14 @@ CASES = [
     ("crawl_coverage", collection.crawl_coverage, collection.CRAWL_COVERAGE_SQL),
     ("player_rows", timeline.player_rows, timeline.PLAYER_ROWS_SQL),
     ("minute_timeline", timeline.minute_timeline, timeline.MINUTE_TIMELINE_SQL),
+    ("checkpoint_rows", reports.checkpoint_rows, reports.CHECKPOINT_ROWS_SQL),
+    ("last_checkpoint", reports.last_checkpoint, reports.LAST_CHECKPOINT_SQL),
+    ("winrate_by_minute", reports.winrate_by_minute, reports.WINRATE_BY_MINUTE_SQL),
+    ("winrate_by_tier_minute", reports.winrate_by_tier_minute, reports.WINRATE_BY_TIER_MINUTE_SQL),
+    ("final_state_means", reports.final_state_means, reports.FINAL_STATE_MEANS_SQL),
+    ("gold_lead_by_outcome", reports.gold_lead_by_outcome, reports.GOLD_LEAD_BY_OUTCOME_SQL),
+    ("winrate_by_metric", reports.winrate_by_metric, reports.WINRATE_BY_METRIC_SQL),
+    ("winrate_by_tier_metric", reports.winrate_by_tier_metric, reports.WINRATE_BY_TIER_METRIC_SQL),
     ("player_stat_rows", timeline.player_stat_rows, timeline.PLAYER_STAT_ROWS_SQL),
     ("champion_stats", players.champion_stats, players.CHAMPION_STATS_SQL),
     ("lane_stats", players.lane_stats, players.LANE_STATS_SQL),
@@ -29,6 +37,9 @@ CASES = [
 ]
 
 
+MAY_BE_EMPTY = {"winrate_by_metric", "winrate_by_tier_metric"}
+
+
 def _norm(v):
     if isinstance(v, datetime.datetime) and v.tzinfo is not None:
         return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
@@ -51,5 +62,7 @@ def test_query_matches_reference_sql(spark, data_root, folder, name, query, sql)
     got = sorted(tuple(_norm(r[c]) for c in cols) for r in got_df.collect())
     rel = con.sql(sql)
     want = sorted(tuple(_norm(v) for v in row) for row in rel.select(*cols).fetchall())
-    assert len(got) == len(want) > 0
+    assert len(got) == len(want)
     assert got == want
+    # Thresholded reports can be empty on the smallest tables; the rest never are.
+    assert got or name in MAY_BE_EMPTY
