@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riftlens.operators import deciles, model
 from riftlens.plans import inputs
+from riftlens.plans.reports import ORIENTED_MINUTES_SQL
 from riftlens.sources import files
 from riftlens.sources.tables import keyed_dir, work_dir
 
@@ -133,3 +134,48 @@ def run_train_win_model(spark: SparkSession, tables_dir: str, out_dir: str, test
 def train_win_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the model job into a fresh folder of the shared work area."""
     return run_train_win_model(spark, tables_dir, work_dir(spark, "win-model"))
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) for the
+# feature table and the statistics taken from it.
+TIMEBIN_FEATURES_SQL = f"""
+WITH rows AS (
+    SELECT *, CAST(floor(minute / 5) * 5 AS INTEGER) AS time_bin
+    FROM ({ORIENTED_MINUTES_SQL}) WHERE minute BETWEEN 10 AND 35 AND minute <= max_minute
+), first_cohort AS (
+    SELECT tier, match_id, min(cohort) AS cohort FROM rows GROUP BY tier, match_id
+)
+SELECT match_id, time_bin, tier,
+       coalesce(avg(goldDiff), 0) AS goldDiff, coalesce(avg(totalKillDiff), 0) AS totalKillDiff,
+       coalesce(avg(dragonDiff), 0) AS dragonDiff, coalesce(avg(elderDiff), 0) AS elderDiff,
+       coalesce(avg(heraldDiff), 0) AS heraldDiff, coalesce(avg(baronDiff), 0) AS baronDiff,
+       coalesce(avg(atakhanDiff), 0) AS atakhanDiff, coalesce(avg(grubDiff), 0) AS grubDiff,
+       coalesce(avg(outerTowerDiff), 0) AS outerTowerDiff, coalesce(avg(innerTowerDiff), 0) AS innerTowerDiff,
+       coalesce(avg(baseTowerDiff), 0) AS baseTowerDiff, CAST(min(win) AS INTEGER) AS win
+FROM rows JOIN first_cohort USING (tier, match_id, cohort)
+GROUP BY match_id, time_bin, tier
+"""
+
+# The published fixed weights of the objective score, on raw oriented features.
+OBJECTIVE_SCORE_SQL = f"""
+SELECT match_id, time_bin, tier, win,
+       1.966382 * goldDiff - 0.123464 * totalKillDiff + 0.453609 * dragonDiff + 0.007325 * elderDiff
+       + 0.007904 * heraldDiff - 0.023188 * baronDiff + 0.269063 * atakhanDiff + 0.076683 * grubDiff
+       + 0.021663 * outerTowerDiff + 0.211389 * innerTowerDiff - 0.049228 * baseTowerDiff AS objective_score
+FROM ({TIMEBIN_FEATURES_SQL})
+"""
+
+CLASS_WEIGHTS_SQL = f"""
+WITH f AS ({TIMEBIN_FEATURES_SQL})
+SELECT win, count(*) AS rows, (SELECT count(*) FROM f) / (2.0 * count(*)) AS weight FROM f GROUP BY win
+"""
+
+FEATURE_SCALING_SQL = f"""
+SELECT feature, avg(value) AS mean,
+       CASE WHEN coalesce(stddev_pop(value), 0) = 0 THEN 1.0 ELSE stddev_pop(value) END AS scale
+FROM (UNPIVOT ({TIMEBIN_FEATURES_SQL})
+      ON goldDiff, totalKillDiff, dragonDiff, elderDiff, heraldDiff, baronDiff, atakhanDiff, grubDiff,
+         outerTowerDiff, innerTowerDiff, baseTowerDiff
+      INTO NAME feature VALUE value)
+GROUP BY feature
+"""

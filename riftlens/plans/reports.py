@@ -160,15 +160,21 @@ def report_csv_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB dialect, tables as views under their names) for the
-# win-rate reports, built on the minute table and match outcome statements.
-CHECKPOINT_ROWS_SQL = f"""
+# win-rate reports, built on the minute table and match outcome statements:
+# every minute row labelled with the match outcome, tower leads oriented so
+# that positive favours team 100.
+ORIENTED_MINUTES_SQL = f"""
 WITH minutes AS ({timeline_plans.MINUTE_TIMELINE_SQL}), outcomes AS ({documents.MATCH_OUTCOMES_SQL})
 SELECT split_part(m.cohort, '_', 1) AS tier, m.cohort, m.match_id, m.minute, m.max_minute,
        m.goldDiff, m.totalKillDiff, m.dragonDiff, m.elderDiff, m.heraldDiff, m.baronDiff, m.atakhanDiff,
        m.grubDiff, -m.outerTowerDiff AS outerTowerDiff, -m.innerTowerDiff AS innerTowerDiff,
        -m.baseTowerDiff AS baseTowerDiff, coalesce(o.win, 0) AS win
 FROM minutes m LEFT JOIN outcomes o USING (cohort, match_id)
-WHERE m.minute >= 15 AND (m.minute - 15) % 5 = 0 AND m.minute <= m.max_minute
+"""
+
+CHECKPOINT_ROWS_SQL = f"""
+SELECT * FROM ({ORIENTED_MINUTES_SQL})
+WHERE minute >= 15 AND (minute - 15) % 5 = 0 AND minute <= max_minute
 """
 
 LAST_CHECKPOINT_SQL = f"""
@@ -194,12 +200,8 @@ FROM ({LAST_CHECKPOINT_SQL}) GROUP BY win
 """
 
 GOLD_LEAD_BY_OUTCOME_SQL = f"""
-WITH minutes AS ({timeline_plans.MINUTE_TIMELINE_SQL}), outcomes AS ({documents.MATCH_OUTCOMES_SQL})
-SELECT split_part(m.cohort, '_', 1) AS tier, m.minute, coalesce(o.win, 0) AS win,
-       avg(m.goldDiff) AS mean_gold_diff, count(*) AS rows
-FROM minutes m LEFT JOIN outcomes o USING (cohort, match_id)
-WHERE m.minute <= 40
-GROUP BY ALL
+SELECT tier, minute, win, avg(goldDiff) AS mean_gold_diff, count(*) AS rows
+FROM ({ORIENTED_MINUTES_SQL}) WHERE minute <= 40 GROUP BY tier, minute, win
 """
 
 _CHECKPOINT_LEADS_SQL = f"""
@@ -233,3 +235,23 @@ SELECT tier, metric,
        avg(win) AS win_rate, count(*) AS num_samples
 FROM leads GROUP BY ALL HAVING count(*) >= 10
 """
+
+METRIC_ROWS_SQL = f"""
+SELECT tier, cohort, match_id, minute, metric, value, win
+FROM (UNPIVOT (SELECT * FROM ({ORIENTED_MINUTES_SQL}) WHERE minute <= 40)
+      ON goldDiff, totalKillDiff, dragonDiff, elderDiff, heraldDiff, baronDiff, atakhanDiff, grubDiff,
+         outerTowerDiff, innerTowerDiff, baseTowerDiff
+      INTO NAME metric VALUE value)
+"""
+
+# Masking threshold: 2 rows for elder leads, 20 for the other objectives.
+OBJECTIVE_CURVES_SQL = f"""
+SELECT tier, metric, value AS diff, minute,
+       CASE WHEN count(*) >= CASE WHEN metric = 'elderDiff' THEN 2 ELSE 20 END THEN avg(win) END AS win_rate,
+       count(*) AS samples
+FROM ({METRIC_ROWS_SQL})
+WHERE metric IN ('dragonDiff', 'elderDiff', 'heraldDiff', 'baronDiff', 'atakhanDiff', 'grubDiff',
+                 'outerTowerDiff', 'innerTowerDiff', 'baseTowerDiff')
+  AND (metric NOT IN ('baronDiff', 'grubDiff') OR value BETWEEN -3 AND 3)
+GROUP BY tier, metric, value, minute
+"""

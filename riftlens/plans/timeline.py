@@ -346,3 +346,9 @@ SELECT cohort, match_id, game_duration, max_minute, minute,
        inhibitor100, inhibitor200, inhibitor100 - inhibitor200 AS inhibitorDiff
 FROM totals
 """
+
+# Reference SQL (DuckDB) stating what total_kills returns.
+TOTAL_KILLS_SQL = f"""
+SELECT cohort, match_id, minute, kill100, kill200, totalKill100, totalKill200, totalKillDiff
+FROM ({MINUTE_TIMELINE_SQL})
+"""

@@ -4,7 +4,7 @@ import math
 import duckdb
 import pytest
 
-from riftlens.plans import collection, documents, players, reports, timeline
+from riftlens.plans import collection, documents, model, players, reports, timeline
 
 TABLES = ["match_docs", "timeline_docs", "match_history", "ladder_pages"]
 CASES = [
@@ -29,6 +29,13 @@ CASES = [
     ("gold_lead_by_outcome", reports.gold_lead_by_outcome, reports.GOLD_LEAD_BY_OUTCOME_SQL),
     ("winrate_by_metric", reports.winrate_by_metric, reports.WINRATE_BY_METRIC_SQL),
     ("winrate_by_tier_metric", reports.winrate_by_tier_metric, reports.WINRATE_BY_TIER_METRIC_SQL),
+    ("metric_rows", reports.metric_rows, reports.METRIC_ROWS_SQL),
+    ("objective_curves", reports.objective_curves, reports.OBJECTIVE_CURVES_SQL),
+    ("total_kills", timeline.total_kills, timeline.TOTAL_KILLS_SQL),
+    ("timebin_features", model.timebin_features, model.TIMEBIN_FEATURES_SQL),
+    ("objective_score", model.objective_score, model.OBJECTIVE_SCORE_SQL),
+    ("class_weights", model.class_weights, model.CLASS_WEIGHTS_SQL),
+    ("feature_scaling", model.feature_scaling, model.FEATURE_SCALING_SQL),
     ("player_stat_rows", timeline.player_stat_rows, timeline.PLAYER_STAT_ROWS_SQL),
     ("champion_stats", players.champion_stats, players.CHAMPION_STATS_SQL),
     ("lane_stats", players.lane_stats, players.LANE_STATS_SQL),
