@@ -23,16 +23,18 @@ def parses(body: Column) -> Column:
     return body.isNotNull() & check[schemas.CORRUPT].isNull()
 
 
-def current_copies(docs: DataFrame, key: list[str] | None = None) -> DataFrame:
+def current_copies(docs: DataFrame, key: list[str] | None = None, checked: bool = False) -> DataFrame:
     """One current copy per key among usable rows.
 
     Planned as a top-1 window: Spark inserts a partial group limit before the
     shuffle, so repeated copies are dropped map-side and only one row per key
-    and map task crosses the network.
+    and map task crosses the network.  ``checked`` skips the JSON check for
+    rows already known to parse.
     """
     key = key or KEY
     order = Window.partitionBy(*key).orderBy(F.col("fetched_at").desc(), F.col("body").asc())
-    return (docs.where(parses(F.col("body")))
+    usable = F.col("body").isNotNull() if checked else parses(F.col("body"))
+    return (docs.where(usable)
             .withColumn("_copy", F.row_number().over(order))
             .where(F.col("_copy") == 1)
             .drop("_copy"))

@@ -1,24 +1,28 @@
 """Structured Streaming ingestion of stored documents.
 
 Match and timeline document rows arrive as file streams, in any order and
-with late refetches.  Each micro-batch is merged into a document store that
-keeps the current copy per (kind, cohort, match_id): the batch and the stored
-rows of the (kind, cohort) partitions it touches are reduced to current
-copies, staged, and written back with dynamic partition overwrite.  The merge
-is idempotent, so a batch replayed after a failure leaves the same store, and
-the stream resumes from its checkpoint.  Unusable rows go to a quarantine
-table.
-
-``stream_minute_winrates`` also keeps a table of per-match checkpoint
-contributions (cohort, match_id, minute, win) current, recomputing only the
-matches a batch touched, and reports win rate per minute from it.
+with late refetches.  Each micro-batch appends its usable rows, tagged with
+the batch id, to a document log partitioned by (kind, cohort); the store's
+current copy per (kind, cohort, match_id) is the usual current-copy rule over
+the log, so a batch never rewrites what earlier batches wrote, and a batch
+replayed after a failure only repeats rows, which the rule collapses.  The
+stream resumes from its checkpoint.  Unusable rows go to a quarantine table.
+``DocumentStore.compact`` rewrites chosen partitions down to their current
+copies when the log has grown.
+
+``stream_minute_winrates`` also keeps per-match checkpoint contributions
+(cohort, match_id, minute, win): every batch appends fresh contributions of
+the matches it touched plus one marker row per touched match, and a match's
+contributions are those of the latest batch that touched it.  Win rate per
+minute is reported from them.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riftlens.operators import matches, winrates
@@ -63,38 +67,56 @@ def _partition_filter(pairs: list[tuple], names: list[str]):
 
 
 class DocumentStore:
-    """Current copies of documents, partitioned by kind and cohort, under ``path``."""
+    """Current copies of documents, kept as an append-only log under ``path``."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.current = f"{self.path}/current"
+        self.log = f"{self.path}/log"
         self.quarantine = f"{self.path}/quarantine"
 
-    def read(self) -> DataFrame:
-        if not exists(self.spark, self.current):
+    def rows(self) -> DataFrame:
+        """Every usable row appended so far (repeats included), with ``batch_id``."""
+        if not exists(self.spark, self.log):
             return self.spark.createDataFrame([], "kind string, cohort string, match_id string, "
-                                                  "fetched_at timestamp, body string")
-        return self.spark.read.parquet(self.current).select(*DOC_COLUMNS)
+                                                  "fetched_at timestamp, body string, batch_id bigint")
+        return self.spark.read.parquet(self.log).select(*DOC_COLUMNS, "batch_id")
+
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """Current copy per (kind, cohort, match_id), optionally only for ``keys`` (cohort, match_id)."""
+        rows = self.rows()
+        if keys is not None:
+            rows = rows.join(keys, ["cohort", "match_id"], "left_semi")
+        return documents.current_copies(rows.select(*DOC_COLUMNS), key=DOC_KEY, checked=True)
 
     def upsert(self, batch: DataFrame, batch_id: int) -> list[tuple]:
-        """Merge one batch; returns the (kind, cohort) partitions it touched."""
-        batch = batch.select(*DOC_COLUMNS)
-        ok = documents.parses(F.col("body"))
-        batch.where(~ok | F.col("body").isNull()).withColumn("batch_id", F.lit(batch_id)) \
-            .write.mode("append").parquet(self.quarantine)
-        usable = batch.where(ok)
-        # At most two kinds times the number of cohorts.
-        touched = [(r["kind"], r["cohort"]) for r in usable.select("kind", "cohort").distinct().collect()]
-        if not touched:
-            return []
-        merged = usable
-        if exists(self.spark, self.current):
-            stored = self.read().where(_partition_filter(touched, ["kind", "cohort"]))
-            merged = stored.unionByName(usable)
-        current = documents.current_copies(merged, key=DOC_KEY)
-        _staged_overwrite(self.spark, current, self.current, ["kind", "cohort"], f"{self.path}/_stage/{batch_id}")
-        return touched
+        """Append one batch; returns the (kind, cohort) partitions it touched."""
+        batch = batch.select(*DOC_COLUMNS).withColumn("_ok", documents.parses(F.col("body")))
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            (batch.where(~F.col("_ok")).drop("_ok").withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+             .write.mode("append").parquet(self.quarantine))
+            usable = batch.where("_ok").drop("_ok")
+            # At most two kinds times the number of cohorts.
+            touched = [(r["kind"], r["cohort"]) for r in usable.select("kind", "cohort").distinct().collect()]
+            if touched:
+                (usable.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+                 .write.mode("append").partitionBy("kind", "cohort").parquet(self.log))
+            return touched
+        finally:
+            batch.unpersist()
+
+    def compact(self, partitions: list[tuple] | None = None) -> None:
+        """Rewrite log partitions (all, or the given (kind, cohort) pairs) down to their current copies."""
+        if not exists(self.spark, self.log):
+            return
+        rows = self.rows()
+        if partitions:
+            rows = rows.where(_partition_filter(partitions, ["kind", "cohort"]))
+        best = Window.partitionBy(*DOC_KEY).orderBy(F.col("fetched_at").desc(), F.col("body").asc(),
+                                                    F.col("batch_id").desc())
+        current = rows.withColumn("_r", F.row_number().over(best)).where("_r = 1").drop("_r")
+        _staged_overwrite(self.spark, current, self.log, ["kind", "cohort"], work_dir(self.spark, "compact-stage"))
 
 
 def _run(stream: DataFrame, checkpoint: str, handler) -> None:
@@ -116,36 +138,44 @@ def ingest_documents_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _contributions(spark: SparkSession, store: DocumentStore, keys: DataFrame) -> DataFrame:
-    docs = store.read().join(keys, ["cohort", "match_id"], "left_semi")
+    docs = store.read(keys)
     by_kind = {k: docs.where(F.col("kind") == k).drop("kind") for k in DOC_TABLES}
     state = matches.match_state(by_kind["match"], by_kind["timeline"])
     checkpoints = winrates.checkpoint_rows(minute_timeline(state, keep_label=True))
     return checkpoints.select("cohort", "match_id", "minute", "win")
 
 
+def latest_contributions(log: DataFrame) -> DataFrame:
+    """Checkpoint contributions of the latest batch that touched each match.
+
+    The latest batch per match is a grouped maximum (combined map-side); marker
+    rows (NULL minute) only record that a batch touched a match.
+    """
+    latest = log.groupBy("cohort", "match_id").agg(F.max("batch_id").alias("batch_id"))
+    return (log.join(latest, ["cohort", "match_id", "batch_id"], "left_semi")
+            .where(F.col("minute").isNotNull()).select("cohort", "match_id", "minute", "win"))
+
+
 def run_minute_winrates(spark: SparkSession, stream: DataFrame, store_dir: str) -> DataFrame:
     """Keep checkpoint contributions current while documents stream in; return win rate per minute."""
     store = DocumentStore(spark, store_dir)
     target = f"{store.path}/checkpoint_contributions"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        touched = store.upsert(batch, batch_id)
-        if not touched:
+        if not store.upsert(batch, batch_id):
             return
         keys = batch.where(documents.parses(F.col("body"))).select("cohort", "match_id").distinct()
         fresh = _contributions(spark, store, keys)
-        cohorts = sorted({c for _, c in touched})
-        merged = fresh
-        if exists(spark, target):
-            old = (spark.read.parquet(target).where(F.col("cohort").isin(*cohorts))
-                   .join(keys, ["cohort", "match_id"], "left_anti"))
-            merged = old.unionByName(fresh)
-        _staged_overwrite(spark, merged, target, ["cohort"], f"{store.path}/_stage/contrib-{batch_id}")
+        markers = keys.select("cohort", "match_id", F.lit(None).cast("int").alias("minute"),
+                              F.lit(None).cast("int").alias("win"))
+        rows = fresh.select("cohort", "match_id", F.col("minute").cast("int"), F.col("win").cast("int"))
+        (rows.unionByName(markers).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+         .write.mode("append").partitionBy("cohort").parquet(target))
 
     _run(stream, f"{store.path}/_checkpoint/minute_winrates", handle)
     if not exists(spark, target):
         return spark.createDataFrame([], "minute int, win_rate double, num_samples bigint")
-    return winrates.winrate_by_minute(spark.read.parquet(target))
+    return winrates.winrate_by_minute(latest_contributions(spark.read.parquet(target)))
 
 
 def stream_minute_winrates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -97,3 +97,45 @@ def test_minute_timeline_query_returns_the_stored_minute_rows(spark, sf_small):
     assert any("/minutes/cohort=" in f for f in stored.inputFiles())
     lazy = timeline_ops.minute_timeline(inputs.state(spark, sf_small))
     assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, lazy.collect()))
+
+
+def test_document_store_batches_replays_and_compaction(spark):
+    from docs import docs_df, match_doc
+
+    from riftlens.sources import documents
+
+    store = documents_stream.DocumentStore(spark, tempfile.mkdtemp(prefix="store-"))
+
+    def batch(rows):
+        return docs_df(spark, rows).select(F.lit("match").alias("kind"), "cohort", "match_id", "fetched_at", "body")
+
+    # Made-up rows for the test: an old copy, a body that is not JSON, a
+    # later refetch, a second match and a replay of the second batch.
+    first = [("GOLD_I", "M1", match_doc("M1", 600), 0), ("GOLD_I", "M9", "{broken", 0)]
+    second = [("GOLD_I", "M1", match_doc("M1", 700), 10), ("SILVER_I", "M2", match_doc("M2", 900), 5)]
+    assert store.upsert(batch(first), 0) == [("match", "GOLD_I")]
+    assert sorted(store.upsert(batch(second), 1)) == [("match", "GOLD_I"), ("match", "SILVER_I")]
+    store.upsert(batch(second), 1)
+    want = sorted(map(tuple, documents.current_copies(batch(first + second), key=documents_stream.DOC_KEY)
+                      .select(*documents_stream.DOC_COLUMNS).collect()))
+    assert sorted(map(tuple, store.read().collect())) == want
+    assert store.rows().count() == 5
+    store.compact([("match", "GOLD_I")])
+    assert store.rows().count() == 3
+    assert sorted(map(tuple, store.read().collect())) == want
+    store.compact()
+    assert store.rows().count() == 2
+    assert sorted(map(tuple, store.read().collect())) == want
+    quarantined = spark.read.parquet(store.quarantine).collect()
+    assert [r.match_id for r in quarantined] == ["M9"]
+
+
+def test_latest_contributions_take_the_latest_batch_per_match(spark):
+    log = spark.createDataFrame(
+        [("GOLD_I", "M1", 15, 1, 0), ("GOLD_I", "M1", 20, 1, 0), ("GOLD_I", "M1", None, None, 0),
+         ("GOLD_I", "M1", 15, 0, 3), ("GOLD_I", "M1", None, None, 3),
+         ("GOLD_I", "M2", 15, 1, 1), ("GOLD_I", "M2", None, None, 1), ("GOLD_I", "M2", None, None, 2)],
+        "cohort string, match_id string, minute int, win int, batch_id bigint")
+    got = sorted(map(tuple, documents_stream.latest_contributions(log).collect()))
+    # M1 was refetched in batch 3 with one checkpoint left; M2's batch 2 left it none.
+    assert got == [("GOLD_I", "M1", 15, 0)]
