@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from riftlens.operators import players, reshape, timeline
+from riftlens.plans import documents as documents_plans
 from riftlens.plans import inputs
 from riftlens.sources import documents
 from riftlens.sources.tables import work_dir
@@ -352,3 +353,132 @@ TOTAL_KILLS_SQL = f"""
 SELECT cohort, match_id, minute, kill100, kill200, totalKill100, totalKill200, totalKillDiff
 FROM ({MINUTE_TIMELINE_SQL})
 """
+
+# Reference SQL (DuckDB) stating what timeline_events returns: every event of
+# every current timeline, whatever its frame interval.
+TIMELINE_EVENTS_SQL = """
+WITH timeline_cur AS (
+    SELECT cohort, match_id, body FROM timeline_docs
+    WHERE body IS NOT NULL AND json_valid(body) AND json_type(body) = 'OBJECT'
+    QUALIFY row_number() OVER (PARTITION BY cohort, match_id ORDER BY fetched_at DESC, body ASC) = 1
+), frame_lists AS (
+    SELECT cohort, match_id, coalesce(json_extract(body, '$.info.frames[*]'), []) AS frames FROM timeline_cur
+), framed AS (
+    SELECT cohort, match_id, unnest(frames) AS f, unnest(range(CAST(len(frames) AS BIGINT))) AS frame
+    FROM frame_lists
+), event_lists AS (
+    SELECT cohort, match_id, frame, coalesce(json_extract(f, '$.events[*]'), []) AS ev FROM framed
+), events AS (
+    SELECT cohort, match_id, frame, unnest(ev) AS e, unnest(range(CAST(len(ev) AS BIGINT))) AS seq
+    FROM event_lists
+)
+SELECT cohort, match_id, CAST(frame AS INTEGER) AS frame, CAST(seq AS INTEGER) AS seq,
+       json_extract_string(e, '$.type') AS type,
+       coalesce(CAST(json_extract(e, '$.timestamp') AS BIGINT), 0) AS timestamp,
+       CAST(json_extract(e, '$.killerId') AS INTEGER) AS killer_id,
+       CAST(json_extract(e, '$.killerTeamId') AS INTEGER) AS killer_team_id,
+       CAST(json_extract(e, '$.teamId') AS INTEGER) AS team_id,
+       json_extract_string(e, '$.monsterType') AS monster_type,
+       json_extract_string(e, '$.monsterSubType') AS monster_sub_type,
+       json_extract_string(e, '$.killType') AS kill_type,
+       json_extract_string(e, '$.predefinedTargetId') AS predefined_target_id,
+       json_extract_string(e, '$.buildingType') AS building_type,
+       json_extract_string(e, '$.towerType') AS tower_type
+FROM events
+"""
+
+# Reference SQL (DuckDB) stating what objective_events returns.
+OBJECTIVE_EVENTS_SQL = f"""
+WITH classified AS (
+    SELECT cohort, match_id, frame, seq, timestamp,
+           CASE WHEN type = 'ELITE_MONSTER_KILL' THEN
+                    CASE WHEN monster_sub_type = 'ELDER_DRAGON' THEN 'elder'
+                         WHEN monster_type = 'DRAGON' THEN 'dragon'
+                         WHEN monster_type = 'RIFTHERALD' THEN 'herald'
+                         WHEN monster_type = 'BARON_NASHOR' THEN 'baron'
+                         WHEN monster_type = 'ATAKHAN' THEN 'atakhan'
+                         WHEN monster_type = 'HORDE' THEN 'grub' END
+                WHEN type = 'KILL_PREDEFINED_TARGET' THEN
+                    CASE WHEN coalesce(nullif(kill_type, ''), predefined_target_id) IN ('VOID_GRUB', 'VOID_LARVA')
+                         THEN 'grub' END
+                WHEN type = 'BUILDING_KILL' THEN
+                    CASE WHEN building_type = 'TOWER_BUILDING' AND tower_type = 'OUTER_TURRET' THEN 'outerTower'
+                         WHEN building_type = 'TOWER_BUILDING' AND tower_type = 'INNER_TURRET' THEN 'innerTower'
+                         WHEN building_type = 'TOWER_BUILDING' AND tower_type = 'BASE_TURRET' THEN 'baseTower'
+                         WHEN building_type = 'TOWER_BUILDING' AND tower_type = 'NEXUS_TURRET' THEN 'nexusTower'
+                         WHEN building_type = 'INHIBITOR_BUILDING' THEN 'inhibitor' END
+           END AS objective,
+           CASE WHEN type = 'ELITE_MONSTER_KILL' THEN CASE WHEN killer_team_id = 100 THEN 100 ELSE 200 END
+                WHEN type = 'KILL_PREDEFINED_TARGET' THEN
+                    CASE WHEN (CASE WHEN killer_team_id IS NULL OR killer_team_id = 0 THEN team_id
+                                    ELSE killer_team_id END) = 100 THEN 100 ELSE 200 END
+                ELSE CASE WHEN team_id = 100 THEN 100 ELSE 200 END
+           END AS team
+    FROM ({TIMELINE_EVENTS_SQL})
+)
+SELECT cohort, match_id, frame, seq, timestamp, objective, team FROM classified WHERE objective IS NOT NULL
+"""
+
+# Matches whose minute rows can be extracted: paired, breaking no rule.
+_EXTRACTABLE_SQL = f"""
+SELECT cohort, match_id FROM ({documents_plans.PAIRED_MATCHES_SQL}) WHERE paired
+EXCEPT
+SELECT cohort, match_id FROM ({documents_plans.REJECTED_MATCHES_SQL})
+"""
+
+# Reference SQL (DuckDB) stating what attributed_kills returns; a killer id
+# shared by two entries takes the first in list order.
+ATTRIBUTED_KILLS_SQL = f"""
+WITH match_cur AS (
+    SELECT cohort, match_id, body FROM match_docs
+    WHERE body IS NOT NULL AND json_valid(body) AND json_type(body) = 'OBJECT'
+    QUALIFY row_number() OVER (PARTITION BY cohort, match_id ORDER BY fetched_at DESC, body ASC) = 1
+), part_lists AS (
+    SELECT cohort, match_id, coalesce(json_extract(body, '$.info.participants[*]'), []) AS parts FROM match_cur
+), people AS (
+    SELECT cohort, match_id, unnest(range(CAST(len(parts) AS BIGINT))) AS pos, unnest(parts) AS p FROM part_lists
+), ids AS (
+    SELECT cohort, match_id, pos, CAST(json_extract(p, '$.participantId') AS INTEGER) AS participant_id,
+           CAST(json_extract(p, '$.teamId') AS INTEGER) AS team_id
+    FROM people
+), kills AS (
+    SELECT e.* FROM ({TIMELINE_EVENTS_SQL}) e
+    JOIN ({_EXTRACTABLE_SQL}) k USING (cohort, match_id)
+    WHERE e.type = 'CHAMPION_KILL'
+)
+SELECT k.cohort, k.match_id, k.frame, k.seq, k.timestamp, k.killer_id, arg_min(i.team_id, i.pos) AS team
+FROM kills k JOIN ids i ON i.cohort = k.cohort AND i.match_id = k.match_id AND i.participant_id = k.killer_id
+GROUP BY k.cohort, k.match_id, k.frame, k.seq, k.timestamp, k.killer_id
+HAVING arg_min(i.team_id, i.pos) IS NOT NULL
+"""
+
+# Reference SQL (DuckDB) stating what minute_frame_map returns.
+MINUTE_FRAME_MAP_SQL = f"""
+WITH match_cur AS (
+    SELECT cohort, match_id, body FROM match_docs
+    WHERE body IS NOT NULL AND json_valid(body) AND json_type(body) = 'OBJECT'
+    QUALIFY row_number() OVER (PARTITION BY cohort, match_id ORDER BY fetched_at DESC, body ASC) = 1
+), timeline_cur AS (
+    SELECT cohort, match_id, body FROM timeline_docs
+    WHERE body IS NOT NULL AND json_valid(body) AND json_type(body) = 'OBJECT'
+    QUALIFY row_number() OVER (PARTITION BY cohort, match_id ORDER BY fetched_at DESC, body ASC) = 1
+), kept AS (
+    SELECT k.cohort, k.match_id,
+           CAST(floor(CAST(json_extract(m.body, '$.info.gameDuration') AS BIGINT) / 60) AS INTEGER) AS max_minute,
+           CASE WHEN NOT json_exists(t.body, '$.info.frameInterval') THEN 60000
+                ELSE TRY_CAST(json_extract(t.body, '$.info.frameInterval') AS BIGINT) END AS frame_interval,
+           json_array_length(t.body, '$.info.frames') AS n_frames
+    FROM ({_EXTRACTABLE_SQL}) k
+    JOIN match_cur m USING (cohort, match_id) JOIN timeline_cur t USING (cohort, match_id)
+), minutes AS (
+    SELECT *, unnest(range(CAST(greatest(max_minute + 1, 0) AS BIGINT))) AS minute FROM kept
+)
+SELECT cohort, match_id, max_minute, CAST(minute AS INTEGER) AS minute, frame_interval,
+       CAST(least(floor(minute * 60000 / frame_interval), n_frames - 1) AS INTEGER) AS frame
+FROM minutes
+"""
+
+# Reference SQL (DuckDB) stating what cumulative_objectives returns.
+CUMULATIVE_OBJECTIVES_SQL = f"WITH m AS MATERIALIZED ({MINUTE_TIMELINE_SQL})\n" + "\nUNION ALL\n".join(
+    f"SELECT cohort, match_id, minute, '{o}' AS objective, {o}100 AS team100, {o}200 AS team200 FROM m"
+    for o in timeline.OBJECTIVES)

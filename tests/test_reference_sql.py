@@ -32,6 +32,11 @@ CASES = [
     ("metric_rows", reports.metric_rows, reports.METRIC_ROWS_SQL),
     ("objective_curves", reports.objective_curves, reports.OBJECTIVE_CURVES_SQL),
     ("total_kills", timeline.total_kills, timeline.TOTAL_KILLS_SQL),
+    ("timeline_events", timeline.timeline_events, timeline.TIMELINE_EVENTS_SQL),
+    ("objective_events", timeline.objective_events, timeline.OBJECTIVE_EVENTS_SQL),
+    ("attributed_kills", timeline.attributed_kills, timeline.ATTRIBUTED_KILLS_SQL),
+    ("minute_frame_map", timeline.minute_frame_map, timeline.MINUTE_FRAME_MAP_SQL),
+    ("cumulative_objectives", timeline.cumulative_objectives, timeline.CUMULATIVE_OBJECTIVES_SQL),
     ("timebin_features", model.timebin_features, model.TIMEBIN_FEATURES_SQL),
     ("objective_score", model.objective_score, model.OBJECTIVE_SCORE_SQL),
     ("class_weights", model.class_weights, model.CLASS_WEIGHTS_SQL),
