@@ -1,10 +1,11 @@
 """Tier x lead-bin x minute win-rate grids, masked where thin and filled from neighbours.
 
-Cells are aggregated from the minute table (partial, then final aggregation).
-The dense grid is generated from the tiers present with ``sequence`` over the
-fixed bin and minute axes — at most tiers x bins x 41 rows, independent of the
-data size — and thin cells are filled from their four neighbours with
-``lag`` / ``lead`` windows over that small grid.
+Cells are aggregated from the minute table (partial, then final aggregation)
+and read once: each tier's cells are gathered into a small map, and the dense
+grid is generated from it with ``sequence`` over the fixed bin and minute
+axes — at most tiers x bins x 41 rows, independent of the data size.  Thin
+cells are filled from their four neighbours with ``lag`` / ``lead`` windows
+over that small grid.
 """
 
 from __future__ import annotations
@@ -21,15 +22,23 @@ MIN_SAMPLES = 20
 
 
 def _grid(cells: DataFrame, n_bins: int, bin_offset: int, max_minute: int, min_samples: int) -> DataFrame:
-    tiers = cells.select("tier").distinct()
-    grid = tiers.select(
-        "tier",
+    # Each tier's cells are gathered into one map keyed by bin and minute: at
+    # most (n_bins + 1) x (max_minute + 1) entries, whatever the data size.
+    # Reading the cells once keeps the document parse to a single pass.
+    key = lambda b, m: b.cast("bigint") * 64 + m
+    entry = F.when(F.col("bin").isNotNull(),
+                   F.struct(key(F.col("bin"), F.col("minute")).alias("k"),
+                            F.struct("samples", "_rate").alias("v")))
+    per_tier = cells.groupBy("tier").agg(F.map_from_entries(F.collect_list(entry)).alias("_cells"))
+    grid = per_tier.select(
+        "tier", "_cells",
         F.explode(F.sequence(F.lit(bin_offset), F.lit(bin_offset + n_bins - 1))).alias("bin"),
-    ).select("tier", "bin", F.explode(F.sequence(F.lit(0), F.lit(max_minute))).alias("minute"))
-    dense = grid.join(cells, ["tier", "bin", "minute"], "left").select(
+    ).select("tier", "_cells", "bin", F.explode(F.sequence(F.lit(0), F.lit(max_minute))).alias("minute"))
+    cell = F.element_at(F.col("_cells"), key(F.col("bin"), F.col("minute")))
+    dense = grid.select(
         "tier", "bin", "minute",
-        F.coalesce(F.col("samples"), F.lit(0).cast("bigint")).alias("samples"),
-        F.when(F.col("samples") >= min_samples, F.col("_rate")).alias("raw_rate"))
+        F.coalesce(cell["samples"], F.lit(0).cast("bigint")).alias("samples"),
+        F.when(cell["samples"] >= min_samples, cell["_rate"]).alias("raw_rate"))
     by_bin = Window.partitionBy("tier", "minute").orderBy("bin")
     by_minute = Window.partitionBy("tier", "bin").orderBy("minute")
     near = [F.lag("raw_rate").over(by_bin), F.lead("raw_rate").over(by_bin),
@@ -41,9 +50,14 @@ def _grid(cells: DataFrame, n_bins: int, bin_offset: int, max_minute: int, min_s
 
 
 def _cells(rows: DataFrame, bin_col, max_minute: int) -> DataFrame:
+    """Samples and mean win per (tier, bin, minute).
+
+    Rows outside every bin are kept under a NULL bin, so every tier with rows
+    in the minute range reaches the grid even if all its leads fall outside;
+    the grid join never matches a NULL bin.
+    """
     binned = rows.where(F.col("minute").between(0, max_minute)).withColumn("bin", bin_col)
-    return (binned.where(F.col("bin").isNotNull())
-            .groupBy("tier", "bin", "minute")
+    return (binned.groupBy("tier", "bin", "minute")
             .agg(F.count(F.lit(1)).alias("samples"), F.avg("win").alias("_rate")))
 
 

@@ -16,7 +16,7 @@ from riftlens.sources import files
 from riftlens.sources.tables import keyed_dir, work_dir
 
 
-def _features(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _build_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return model.timebin_features(inputs.labelled_minutes(spark, tables_dir))
 
 
@@ -24,29 +24,32 @@ def timebin_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean oriented features per match, 5-minute bin and tier over minutes 10..35.
 
     The table is stored under the shared work folder, keyed by its source and
-    build parameters, and read from there when it is already present.
+    build parameters, and read from there when it is already present.  Every
+    model query reads it from there, so the documents are parsed at most once
+    however often a query reads its features.
     """
     path = keyed_dir(spark, "features", tables_dir, lo=10, hi=35, width=5, pad=False)
-    return files.cached_table(spark, path, lambda: _features(spark, tables_dir))
+    return files.cached_table(spark, path, lambda: _build_features(spark, tables_dir))
+
 
 
 def stratified_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact 70/30 split by match, stratified by outcome."""
-    return model.stratified_split(_features(spark, tables_dir))
+    return model.stratified_split(timebin_features(spark, tables_dir))
 
 
 def feature_scaling(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean and population deviation of each feature over all feature rows."""
-    return model.feature_scaling(_features(spark, tables_dir))
+    return model.feature_scaling(timebin_features(spark, tables_dir))
 
 
 def class_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Balanced class weights over all feature rows."""
-    return model.class_weights(_features(spark, tables_dir))
+    return model.class_weights(timebin_features(spark, tables_dir))
 
 
 def _fitted(spark: SparkSession, tables_dir: str):
-    feats = _features(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    feats = timebin_features(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
     scaling = spark.createDataFrame(model.feature_scaling(feats).collect(), "feature string, mean double, scale double")
     weights = spark.createDataFrame(model.class_weights(feats).collect(), "win int, rows bigint, weight double")
     params = model.fit_win_model(feats, scaling, weights)
@@ -80,7 +83,7 @@ def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def objective_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fixed-weight objective score of each feature row."""
-    return model.objective_score(_features(spark, tables_dir))
+    return model.objective_score(timebin_features(spark, tables_dir))
 
 
 def score_deciles(spark: SparkSession, tables_dir: str, min_rows: int = 1000) -> DataFrame:
@@ -111,7 +114,7 @@ def run_train_win_model(spark: SparkSession, tables_dir: str, out_dir: str, test
     """
     out = out_dir.rstrip("/")
     feats = files.cached_table(spark, f"{out}/features/lo=10_hi=35_width=5_pad=false",
-                               lambda: _features(spark, tables_dir))
+                               lambda: _build_features(spark, tables_dir))
     split = model.stratified_split(feats, test=test, seed=seed)
     files.write_partitioned(split, f"{out}/split", by="split")
     split = spark.read.parquet(f"{out}/split")

@@ -142,3 +142,16 @@ def test_gold_heatmap_bins(spark):
     cells = {(r.bin, r.bin_low, r.bin_high): r.samples for r in heatmaps.gold_heatmap(df, min_samples=1).collect()
              if r.samples}
     assert cells == {(0, -5000, -4800): 1, (24, -200, 0): 1, (49, 4800, 5000): 1}
+
+
+def test_heatmap_grid_keeps_tiers_whose_leads_are_all_out_of_range(spark):
+    # Made-up rows for the test: SILVER only ever leads by more than 5000 gold.
+    rows = spark.createDataFrame(
+        [("GOLD", 0, 100, 0, 1), ("SILVER", 0, 9000, 0, 1)],
+        "tier string, minute int, goldDiff bigint, totalKillDiff bigint, win int")
+    gold = heatmaps.gold_heatmap(rows, min_samples=1, max_minute=1)
+    per_tier = {r.tier: r.n for r in gold.groupBy("tier").agg(F.count(F.lit(1)).alias("n")).collect()}
+    assert per_tier == {"GOLD": 100, "SILVER": 100}
+    assert gold.where("tier = 'SILVER' AND samples > 0").count() == 0
+    kills = heatmaps.kill_heatmap(rows.withColumn("totalKillDiff", F.lit(40).cast("bigint")), max_minute=0)
+    assert sorted(r.tier for r in kills.select("tier").distinct().collect()) == ["GOLD", "SILVER"]
