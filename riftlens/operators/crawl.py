@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,30 +11,27 @@ COVERAGE = ["players", "listed_ranked", "match_docs", "timelines", "paired", "re
 
 
 def crawl_coverage(history: DataFrame, match_docs: DataFrame, timeline_docs: DataFrame,
-                   paired: DataFrame, rejected: DataFrame) -> DataFrame:
+                   pairing: DataFrame) -> DataFrame:
     """Per cohort: players, listed ranked matches, stored documents, usable pairs and rejects.
 
-    Each input contributes (cohort, measure, id) rows; one union and one
-    distinct count per (cohort, measure) replace five joins on cohort.
+    ``pairing`` is ``matches.pairing_state``.  Each input is read once and
+    turned into (cohort, measure, id) rows; one union and one distinct count
+    per (cohort, measure) replace five joins on cohort.  A NULL id is not
+    counted, so every cohort of any input gets a row, with zeros where it has
+    nothing.
     """
-    def tagged(df: DataFrame, measure: str, col: str) -> DataFrame:
-        return df.select("cohort", F.lit(measure).alias("measure"), F.col(col).alias("id"))
+    def measures(df: DataFrame, *pairs) -> DataFrame:
+        return df.select("cohort", F.inline(F.array(*[
+            F.struct(F.lit(m).alias("measure"), c.cast("string").alias("id")) for m, c in pairs])))
 
     ranked = (F.col("queue_id") == 420) & (F.col("game_type") == "ranked")
-    parts = [
-        tagged(history, "players", "puuid"),
-        tagged(history.where(ranked), "listed_ranked", "match_id"),
-        tagged(match_docs.where(F.col("body").isNotNull()), "match_docs", "match_id"),
-        # Every stored cohort gets a row, even if all its fetches failed; a
-        # NULL id is not counted.
-        match_docs.select("cohort", F.lit("match_docs").alias("measure"), F.lit(None).cast("string").alias("id")),
-        tagged(timeline_docs, "timelines", "match_id"),
-        tagged(paired.where("paired"), "paired", "match_id"),
-        tagged(rejected, "rejected", "match_id"),
-    ]
-    ids = parts[0]
-    for p in parts[1:]:
-        ids = ids.unionByName(p)
+    ids = reduce(DataFrame.unionByName, [
+        measures(history, ("players", F.col("puuid")), ("listed_ranked", F.when(ranked, F.col("match_id")))),
+        measures(match_docs, ("match_docs", F.when(F.col("body").isNotNull(), F.col("match_id")))),
+        measures(timeline_docs, ("timelines", F.col("match_id"))),
+        measures(pairing, ("paired", F.when(F.col("paired"), F.col("match_id"))),
+                 ("rejected", F.when(F.size("reasons") > 0, F.col("match_id")))),
+    ])
     counts = ids.groupBy("cohort").pivot("measure", COVERAGE).agg(F.countDistinct("id"))
     return counts.select("cohort", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in COVERAGE])
 

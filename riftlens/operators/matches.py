@@ -64,6 +64,27 @@ def paired_matches(match_docs: DataFrame, timeline_docs: DataFrame) -> DataFrame
         (has_m & has_t & ok).alias("paired"))
 
 
+def pairing_state(match_docs: DataFrame, timeline_docs: DataFrame) -> DataFrame:
+    """Every stored (cohort, match_id) with its pairing flags and rejection reasons in one row.
+
+    Columns: key, ``has_match``, ``has_timeline``, ``interval_ok``, ``paired``
+    and ``reasons`` (the rules a match with both current copies breaks; NULL
+    when a copy is missing).  Reports that need both the pairing and the
+    rejections read the documents once through it.
+    """
+    keys = match_docs.select(*KEY).unionByName(timeline_docs.select(*KEY)).distinct()
+    m = match_rows(match_docs).select(*KEY, "participants", F.lit(True).alias("has_match"))
+    t = documents.parsed_timelines(timeline_docs).select(*KEY, "frames", "interval_ok",
+                                                          F.lit(True).alias("has_timeline"))
+    has_m = F.coalesce(F.col("has_match"), F.lit(False))
+    has_t = F.coalesce(F.col("has_timeline"), F.lit(False))
+    ok = F.coalesce(F.col("interval_ok"), F.lit(False))
+    reasons = F.when(has_m & has_t, _rejection_reasons(F.col("participants"), F.col("frames"), ok))
+    return keys.join(m, KEY, "left").join(t, KEY, "left").select(
+        *KEY, has_m.alias("has_match"), has_t.alias("has_timeline"), ok.alias("interval_ok"),
+        (has_m & has_t & ok).alias("paired"), reasons.alias("reasons"))
+
+
 def _rejection_reasons(parts: Column, frames: Column, interval_ok: Column) -> Column:
     team_ids = F.array_distinct(F.transform(parts, lambda p: p["teamId"]))
     team_size = F.exists(team_ids, lambda t: F.size(F.filter(parts, lambda p: p["teamId"].eqNullSafe(t))) > 5)

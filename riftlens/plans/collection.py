@@ -80,7 +80,7 @@ def crawl_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per cohort: players, listed matches, stored documents, usable pairs and rejects."""
     md, td = inputs.match_docs(spark, tables_dir), inputs.timeline_docs(spark, tables_dir)
     return crawl.crawl_coverage(read_table(spark, tables_dir, "match_history"), md, td,
-                                matches.paired_matches(md, td), matches.rejected_matches(matches.match_state(md, td)))
+                                matches.pairing_state(md, td))
 
 
 def approx_distinct_players(spark: SparkSession, tables_dir: str) -> DataFrame:

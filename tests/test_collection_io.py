@@ -197,6 +197,5 @@ def test_crawl_coverage_lists_cohorts_whose_fetches_all_failed(spark):
     history = spark.createDataFrame(
         [("GOLD_I", "p1", 0, "M1", 420, "ranked")],
         "cohort string, puuid string, position int, match_id string, queue_id int, game_type string")
-    got = {r.cohort: tuple(r)[1:] for r in crawl.crawl_coverage(
-        history, m, t, matches.paired_matches(m, t), matches.rejected_matches(matches.match_state(m, t))).collect()}
+    got = {r.cohort: tuple(r)[1:] for r in crawl.crawl_coverage(history, m, t, matches.pairing_state(m, t)).collect()}
     assert got == {"GOLD_I": (1, 1, 1, 1, 1, 0), "SILVER_I": (0, 0, 0, 0, 0, 0)}

@@ -166,3 +166,15 @@ def test_paired_matches_keep_keys_without_usable_copies(spark):
            for r in matches.paired_matches(docs_df(spark, m), docs_df(spark, t)).collect()}
     assert got == {"M1": (True, True, True, True), "M2": (False, False, False, False),
                    "M3": (False, True, False, False)}
+
+
+@pytest.mark.parametrize("folder", ["sf_small", "odd_dir"])
+def test_pairing_state_agrees_with_pairing_and_rejections(spark, request, folder):
+    d = request.getfixturevalue(folder)
+    md, td = inputs.match_docs(spark, d), inputs.timeline_docs(spark, d)
+    both = matches.pairing_state(md, td)
+    flags = ["cohort", "match_id", "has_match", "has_timeline", "interval_ok", "paired"]
+    assert sorted(map(tuple, both.select(*flags).collect())) == \
+        sorted(map(tuple, matches.paired_matches(md, td).select(*flags).collect()))
+    reasons = sorted((r.cohort, r.match_id, x) for r in both.where("reasons IS NOT NULL").collect() for x in r.reasons)
+    assert reasons == sorted(map(tuple, matches.rejected_matches(matches.match_state(md, td)).collect()))
