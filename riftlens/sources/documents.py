@@ -18,9 +18,9 @@ KEY = ["cohort", "match_id"]
 
 
 def parses(body: Column) -> Column:
-    """True when ``body`` is non-null and parses as a JSON object."""
+    """True when ``body`` is non-null and parses as a JSON object (not ``null``, an array or a scalar)."""
     check = F.from_json(body, schemas.PARSE_CHECK_SCHEMA, schemas.JSON_OPTIONS)
-    return body.isNotNull() & check[schemas.CORRUPT].isNull()
+    return body.isNotNull() & check.isNotNull() & check[schemas.CORRUPT].isNull()
 
 
 def current_copies(docs: DataFrame, key: list[str] | None = None, checked: bool = False) -> DataFrame:
@@ -110,18 +110,23 @@ def validate_documents(match_docs: DataFrame, timeline_docs: DataFrame) -> DataF
     adaptive execution can split when one key holds a large share of rows.
     """
     def issues(docs: DataFrame, kind: str) -> DataFrame:
-        meta = F.from_json("body", "struct<metadata: struct<matchId: string>, _corrupt_record: string>",
+        # One parse per pass gives both the validity check and metadata.matchId.
+        meta = F.from_json("body", f"struct<metadata: struct<matchId: string>, {schemas.CORRUPT}: string>",
                            schemas.JSON_OPTIONS)
         rank_key = F.struct((-F.unix_micros("fetched_at")).alias("t"), F.col("body").alias("b"))
-        rows = docs.select("cohort", "match_id", "fetched_at", "body",
-                           parses(F.col("body")).alias("usable"), rank_key.alias("rank_key"))
+        parsed = docs.select("cohort", "match_id", "fetched_at", "body", meta.alias("_meta"))
+        rows = parsed.select("cohort", "match_id", "fetched_at", "body",
+                             F.col("_meta.metadata.matchId").alias("doc_match_id"),
+                             (F.col("body").isNotNull() & F.col("_meta").isNotNull()
+                              & F.col(f"_meta.{schemas.CORRUPT}").isNull()).alias("usable"),
+                             rank_key.alias("rank_key"))
         best = (rows.where("usable").groupBy(*KEY).agg(F.min("rank_key").alias("best_key")))
         flagged = rows.join(best, KEY, "left").select(
             "cohort", "match_id", "fetched_at",
             F.array(
                 F.when(F.col("body").isNull(), F.lit("null_body")),
                 F.when(F.col("body").isNotNull() & ~F.col("usable"), F.lit("bad_json")),
-                F.when(F.col("usable") & ~F.coalesce(meta["metadata"]["matchId"] == F.col("match_id"),
+                F.when(F.col("usable") & ~F.coalesce(F.col("doc_match_id") == F.col("match_id"),
                                                      F.lit(False)), F.lit("id_mismatch")),
                 F.when(F.coalesce(F.col("best_key") < F.col("rank_key"), F.lit(False)), F.lit("superseded")),
             ).alias("issues"))
