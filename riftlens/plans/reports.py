@@ -255,3 +255,46 @@ WHERE metric IN ('dragonDiff', 'elderDiff', 'heraldDiff', 'baronDiff', 'atakhanD
   AND (metric NOT IN ('baronDiff', 'grubDiff') OR value BETWEEN -3 AND 3)
 GROUP BY tier, metric, value, minute
 """
+
+OBJECTIVE_LEAD_BY_OUTCOME_SQL = f"""
+SELECT tier, minute, win, metric, avg(value) AS mean_diff, count(*) AS rows
+FROM ({METRIC_ROWS_SQL}) GROUP BY tier, minute, win, metric
+"""
+
+# Comebacks at minutes 15 and 20, by the trailing team's gold deficit floored
+# to 1000; ties in gold and matches without a winner are left out.
+COMEBACK_RATE_SQL = f"""
+WITH minutes AS ({timeline_plans.MINUTE_TIMELINE_SQL}), outcomes AS ({documents.MATCH_OUTCOMES_SQL}),
+leads AS (
+    SELECT split_part(m.cohort, '_', 1) AS tier, m.minute, m.goldDiff AS lead, o.winner,
+           CASE WHEN o.winner = CASE WHEN m.goldDiff < 0 THEN 100 ELSE 200 END THEN 1 ELSE 0 END AS comeback
+    FROM minutes m JOIN outcomes o USING (cohort, match_id)
+    WHERE m.minute IN (15, 20) AND o.winner IS NOT NULL AND m.goldDiff <> 0
+)
+SELECT tier, minute, CAST(floor(abs(lead) / 1000) * 1000 AS BIGINT) AS deficit_bin, count(*) AS matches,
+       CAST(sum(comeback) AS BIGINT) AS comebacks, avg(comeback) AS comeback_rate
+FROM leads GROUP BY ALL
+"""
+
+# First taker of each objective (and of any tower) per extractable match, by
+# timestamp, then frame and position in the frame.
+FIRST_OBJECTIVE_WINRATE_SQL = f"""
+WITH ev AS (
+    SELECT e.* FROM ({timeline_plans.OBJECTIVE_EVENTS_SQL}) e
+    JOIN ({timeline_plans.EXTRACTABLE_MATCHES_SQL}) k USING (cohort, match_id)
+), grouped AS (
+    SELECT cohort, match_id, objective, timestamp, frame, seq, team FROM ev
+    UNION ALL
+    SELECT cohort, match_id, 'tower', timestamp, frame, seq, team FROM ev
+    WHERE objective IN ('outerTower', 'innerTower', 'baseTower', 'nexusTower')
+), firsts AS (
+    SELECT cohort, match_id, objective, team FROM grouped
+    QUALIFY row_number() OVER (PARTITION BY cohort, match_id, objective ORDER BY timestamp, frame, seq) = 1
+), outcomes AS ({documents.MATCH_OUTCOMES_SQL})
+SELECT split_part(f.cohort, '_', 1) AS tier, f.objective, count(*) AS matches,
+       CAST(sum(CASE WHEN o.winner = f.team THEN 1 ELSE 0 END) AS BIGINT) AS wins,
+       avg(CASE WHEN o.winner = f.team THEN 1 ELSE 0 END) AS win_rate,
+       CAST(sum(CASE WHEN f.team = 100 THEN 1 ELSE 0 END) AS BIGINT) AS team100_first
+FROM firsts f JOIN outcomes o USING (cohort, match_id)
+GROUP BY 1, 2
+"""

@@ -420,7 +420,7 @@ SELECT cohort, match_id, frame, seq, timestamp, objective, team FROM classified
 """
 
 # Matches whose minute rows can be extracted: paired, breaking no rule.
-_EXTRACTABLE_SQL = f"""
+EXTRACTABLE_MATCHES_SQL = f"""
 SELECT cohort, match_id FROM ({documents_plans.PAIRED_MATCHES_SQL}) WHERE paired
 EXCEPT
 SELECT cohort, match_id FROM ({documents_plans.REJECTED_MATCHES_SQL})
@@ -443,7 +443,7 @@ WITH match_cur AS (
     FROM people
 ), kills AS (
     SELECT e.* FROM ({TIMELINE_EVENTS_SQL}) e
-    JOIN ({_EXTRACTABLE_SQL}) k USING (cohort, match_id)
+    JOIN ({EXTRACTABLE_MATCHES_SQL}) k USING (cohort, match_id)
     WHERE e.type = 'CHAMPION_KILL'
 )
 SELECT k.cohort, k.match_id, k.frame, k.seq, k.timestamp, k.killer_id, arg_min(i.team_id, i.pos) AS team
@@ -468,7 +468,7 @@ WITH match_cur AS (
            CASE WHEN NOT json_exists(t.body, '$.info.frameInterval') THEN 60000
                 ELSE TRY_CAST(json_extract(t.body, '$.info.frameInterval') AS BIGINT) END AS frame_interval,
            json_array_length(t.body, '$.info.frames') AS n_frames
-    FROM ({_EXTRACTABLE_SQL}) k
+    FROM ({EXTRACTABLE_MATCHES_SQL}) k
     JOIN match_cur m USING (cohort, match_id) JOIN timeline_cur t USING (cohort, match_id)
 ), minutes AS (
     SELECT *, unnest(range(CAST(greatest(max_minute + 1, 0) AS BIGINT))) AS minute FROM kept

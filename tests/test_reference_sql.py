@@ -30,6 +30,9 @@ CASES = [
     ("winrate_by_metric", reports.winrate_by_metric, reports.WINRATE_BY_METRIC_SQL),
     ("winrate_by_tier_metric", reports.winrate_by_tier_metric, reports.WINRATE_BY_TIER_METRIC_SQL),
     ("metric_rows", reports.metric_rows, reports.METRIC_ROWS_SQL),
+    ("objective_lead_by_outcome", reports.objective_lead_by_outcome, reports.OBJECTIVE_LEAD_BY_OUTCOME_SQL),
+    ("comeback_rate", reports.comeback_rate, reports.COMEBACK_RATE_SQL),
+    ("first_objective_winrate", reports.first_objective_winrate, reports.FIRST_OBJECTIVE_WINRATE_SQL),
     ("objective_curves", reports.objective_curves, reports.OBJECTIVE_CURVES_SQL),
     ("total_kills", timeline.total_kills, timeline.TOTAL_KILLS_SQL),
     ("timeline_events", timeline.timeline_events, timeline.TIMELINE_EVENTS_SQL),
