@@ -7,11 +7,12 @@ from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riftlens.llm.common import slices, uniform
+from riftlens.llm.common import slices, stored, uniform
 from riftlens.llm.language import held_out
 from riftlens.sources.tables import read_table
 
@@ -176,17 +177,18 @@ class NeighbourVotes:
         return self.cache[key]
 
 
-def learn(examples: DataFrame, most_examples: int = 20_000, most_terms: int = 2_000, k: int = 15) -> NeighbourVotes:
-    """Fit to ``examples``: ``doc_id``, ``text`` and ``toxic`` (0 or 1; null doesn't count).
+def learn(docs: DataFrame, labels: DataFrame, most_examples: int = 20_000, most_terms: int = 2_000, k: int = 15) -> NeighbourVotes:
+    """Fit to ``docs`` (``doc_id``, ``text``) and their ``labels`` (``doc_id``, ``toxic``: 0 or 1; null doesn't count).
 
-    About ``most_examples`` rows, picked by a hash, are read whole; this bounds
+    About ``most_examples`` labelled rows, picked by a hash, are read whole; this bounds
     the model. Terms are words and their beginnings that mark toxic examples: at
     least four fifths of those that hold one are toxic, with a chi-square of 60 or more; the ``most_terms`` best are kept. A longer term is left out if its beginning tells
     as much, so forms that no example holds are recognised too.
     """
-    known = examples.select("doc_id", F.col("toxic").cast("int").alias("toxic"), "text").where("toxic is not null and doc_id is not null")
-    size = max(1, known.count())
-    sample = known.where(uniform("doc_id", seed=3) < min(1.0, most_examples / size) * float(1 << 62))
+    known = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where("toxic is not null")
+    part = min(1.0, most_examples / max(1, known.count()))
+    known = known.where(uniform("doc_id", seed=3) < part * float(1 << 62))
+    sample = stored(docs.select("doc_id", "text").join(F.broadcast(known), "doc_id"), "toxicity-examples")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -243,9 +245,20 @@ def scored(docs: DataFrame, model: NeighbourVotes) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(work, RESULT)
 
 
+def acceptable(docs: DataFrame, model: NeighbourVotes, most: float = 0.5) -> DataFrame:
+    """The rows of ``docs`` whose text scores less than ``most``."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    @F.pandas_udf("double")
+    def toxicity(texts: pd.Series) -> pd.Series:
+        return pd.Series([shared.value.score(t)[0] for t in texts], dtype=float)
+
+    return docs.where(toxicity("text") < most)
+
+
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The toxicity of every document, learned from four fifths of the labelled ones."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, tables_dir, "labels").select("doc_id", "toxic")
-    model = learn(docs.where(~held_out()).join(labels, "doc_id"))
+    model = learn(docs, labels.where(~held_out()))
     return scored(docs, model).select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "evidence")
