@@ -43,12 +43,12 @@ def shard_rows(docs: DataFrame, shards: int = 40, seed: int = 29, part_rows: int
     Rows are dealt into logical partitions, at most ``most_parts``, by a hash. The driver draws how
     many rows each partition sends to each shard; the partition's rows, in a
     random order, fill those counts; each shard then orders its rows anew.
-    Hashes decide every order, so a task that runs again does the same.
+    The random numbers are drawn once and stored, so a task that runs again does the same.
 
     Shard sizes differ by one row at most. Any column may be null and rows may
     repeat; equal rows are dealt singly. An empty table gives an empty one.
     """
-    key = [F.col("doc_id"), *[F.col(c) for c, t in docs.dtypes if c != "doc_id" and t in ("string", "bigint", "int")]]
+    key = F.col("doc_id"), F.monotonically_increasing_id()  # the copies of a document part ways
     rows = stored(docs.withColumns({"_draw": uniform(*key, seed=seed), "_again": uniform(*key, seed=seed + 1)}), "shard-rows")
     parts = max(1, min(most_parts, -(-rows.count() // part_rows)))
     part = F.floor(F.col("_draw") / F.lit((1 << 62) / parts)).cast("int")
