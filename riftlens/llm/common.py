@@ -27,6 +27,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def row_key(docs: DataFrame) -> Column:
+    """A long that tells documents apart by doc_id and text; null doc_ids count, and only full repeats share it."""
+    return F.xxhash64(docs["doc_id"], docs["text"], docs["doc_id"].isNull())
+
+
 def numbered(df: DataFrame, name: str) -> DataFrame:
     """``df``, stored with a distinct number ``_row`` for each row, so that repeated and null ids can be told apart."""
     return stored(df.withColumn("_row", F.monotonically_increasing_id()), name)

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riftlens.llm.common import WORD, numbered, running_total, stored, uniform
+from riftlens.llm.common import WORD, running_total, stored, uniform
 from riftlens.sources.tables import read_table
 
 
@@ -52,12 +52,12 @@ def fair_queue(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: flo
     misses its target by half a document at most.
 
     Returns one row per document and pass taken: ``doc_id, source, size,
-    source_size, target, pass, finish_time``, in order of time. Null sources
+    source_size, target, pass, draw, finish_time``, in order of time; ``draw`` orders a source's queue. Null sources
     are a source. Null and zero sizes weigh nothing and are taken once. Rows
     that share a doc_id are separate documents. An empty table gives no rows.
     """
     rows = stored(docs.select("doc_id", "source", F.coalesce("size", F.lit(0)).cast("long").alias("size"))
-                  .withColumn("_draw", uniform("doc_id", "size", seed=seed)), "mix-sizes")
+                  .withColumn("draw", uniform("doc_id", "size", seed=seed)), "mix-sizes")
     sources = rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("_rows"))
     targets = source_targets(sources.select("source", "source_size"), weights, share, passes)
     counts = sources.select(F.col("source").alias("_source"), "_rows")
@@ -67,14 +67,14 @@ def fair_queue(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: flo
     rows = (rows.withColumn("_group", F.xxhash64(F.coalesce("source", F.lit("")), F.col("source").isNull()))
             .join(known.drop("source"), "_group"))
     width = F.lit(float(1 << 62)) / F.ceil(F.col("_rows") / bucket_rows)
-    queued = running_total(rows, ["_group"], F.floor(F.col("_draw") / width), ["_draw", "doc_id", "size"], "size", "_before")
+    queued = running_total(rows, ["_group"], F.floor(F.col("draw") / width), ["draw", "doc_id", "size"], "size", "_before")
     target = F.when(F.col("target") > 0, F.col("target"))
     passed = F.explode(F.sequence(F.lit(1), F.lit(passes))).alias("pass")
     start = F.col("_before") + (F.col("pass") - 1) * F.col("source_size")
     taken = F.coalesce((start + F.col("size") / 2) <= target, F.lit(True)) & ((F.col("size") > 0) | (F.col("pass") == 1))
     return (queued.select("*", passed).where(taken)
             .withColumn("finish_time", F.coalesce((start + F.col("size")) / target, F.lit(0.0)))
-            .select("doc_id", "source", "size", "source_size", "target", "pass", "finish_time")
+            .select("doc_id", "source", "size", "source_size", "target", "pass", "draw", "finish_time")
             .orderBy("finish_time", "doc_id"))
 
 
@@ -98,10 +98,16 @@ def mix_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), "first_time"))
 
 
-def resampled(docs: DataFrame) -> DataFrame:
-    """``docs`` in their own columns, each as often as the mix takes it; the others are left out."""
-    rows = numbered(docs, "mix-documents")
-    sized = rows.select(F.col("_row").alias("doc_id"), "source", word_count().alias("size"))
-    copies = fair_queue(sized).groupBy(F.col("doc_id").alias("_row")).agg(F.max("pass").alias("_passes"))
-    return (rows.join(copies, "_row").withColumn("_pass", F.explode(F.sequence(F.lit(1), F.col("_passes"))))
-            .select(*docs.columns))
+def resampled(docs: DataFrame, seed: int = 17) -> DataFrame:
+    """``docs`` in their own columns, each as often as the mix takes it; the others are left out.
+
+    A pass takes the front of a source's queue, so where it ends says which
+    documents it took: texts needn't move.
+    """
+    sized = docs.select("doc_id", "source", word_count().alias("size"))
+    ends = fair_queue(sized, seed=seed).groupBy("source", "pass").agg(F.max("draw").alias("end"))
+    ends = ends.groupBy(F.col("source").alias("_source")).agg(F.map_from_entries(F.collect_list(F.struct("pass", "end"))).alias("_ends"))
+    size = word_count()
+    passes = F.map_filter("_ends", lambda k, end: (uniform("doc_id", size, seed=seed) <= end) & ((k == 1) | (size > 0)))
+    return (docs.join(stored(ends, "mix-ends"), F.col("source").eqNullSafe(F.col("_source")))
+            .withColumn("_pass", F.explode(F.map_keys(passes))).select(*docs.columns))

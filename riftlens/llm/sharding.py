@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riftlens.llm.common import running_total, stored, uniform
+from riftlens.llm.common import numbered, running_total, stored, uniform
 from riftlens.sources.tables import read_table
 
 
@@ -48,8 +48,9 @@ def shard_rows(docs: DataFrame, shards: int = 40, seed: int = 29, part_rows: int
     Shard sizes differ by one row at most. Any column may be null and rows may
     repeat; equal rows are dealt singly. An empty table gives an empty one.
     """
-    key = F.col("doc_id"), F.monotonically_increasing_id()  # the copies of a document part ways
-    rows = stored(docs.withColumns({"_draw": uniform(*key, seed=seed), "_again": uniform(*key, seed=seed + 1)}), "shard-rows")
+    whole = numbered(docs, "shard-documents")
+    draws = [uniform("doc_id", "_row", seed=seed + i).alias(name) for i, name in enumerate(("_draw", "_again"))]
+    rows = stored(whole.select("_row", *draws), "shard-rows")
     parts = max(1, min(most_parts, -(-rows.count() // part_rows)))
     part = F.floor(F.col("_draw") / F.lit((1 << 62) / parts)).cast("int")
     found = rows.groupBy(part.alias("_part")).count().toPandas().set_index("_part")["count"]
@@ -62,8 +63,9 @@ def shard_rows(docs: DataFrame, shards: int = 40, seed: int = 29, part_rows: int
              .drop("_part", "_ends", "_place", "_draw").withColumn("_one", F.lit(1)))
     dealt = stored(dealt, "shard-dealt")
     fine = F.floor(F.col("_again") / F.lit((1 << 62) / max(1, parts // shards))).cast("int")
-    return (running_total(dealt, ["shard"], fine, ["_again"], "_one", "slot")
-            .select(*docs.columns, "shard", F.col("slot").cast("long").alias("slot")))
+    placed = running_total(dealt, ["shard"], fine, ["_again", "_row"], "_one", "slot")
+    return (whole.join(placed.select("_row", "shard", F.col("slot").cast("long").alias("slot")), "_row")
+            .select(*docs.columns, "shard", "slot"))
 
 
 def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
