@@ -25,7 +25,7 @@ def _grid(cells: DataFrame, n_bins: int, bin_offset: int, max_minute: int, min_s
     # Each tier's cells are gathered into one map keyed by bin and minute: at
     # most (n_bins + 1) x (max_minute + 1) entries, whatever the data size.
     # Reading the cells once keeps the document parse to a single pass.
-    key = lambda b, m: b.cast("bigint") * 64 + m
+    key = lambda b, m: b.cast("bigint") * (max_minute + 1) + m
     entry = F.when(F.col("bin").isNotNull(),
                    F.struct(key(F.col("bin"), F.col("minute")).alias("k"),
                             F.struct("samples", "_rate").alias("v")))

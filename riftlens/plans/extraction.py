@@ -31,11 +31,12 @@ def run_extract_match_tables(spark: SparkSession, tables_dir: str, out_dir: str,
     out = out_dir.rstrip("/")
     try:
         files.write_partitioned(matches.rejected_matches(state), f"{out}/rejected")
-        files.write_partitioned(players.player_rows(state, with_stats=True), f"{out}/players")
+        rows = players.player_rows(state, with_stats=True)
+        files.write_partitioned(rows, f"{out}/players")
         files.write_partitioned(timeline.minute_timeline(state, keep_label=True), f"{out}/minutes")
     finally:
         state.unpersist()
-    stored = select_cohorts(spark.read.parquet(f"{out}/players"), selector)
+    stored = select_cohorts(spark.read.schema(rows.schema).parquet(f"{out}/players"), selector)
     return stored.select("cohort", "match_id", "participant_id", "player_puuid", "team_id", "win", "lane",
                          "champion", "enemy_lane_champion")
 

@@ -13,7 +13,7 @@ from riftlens.operators import deciles, model
 from riftlens.plans import inputs
 from riftlens.plans.reports import ORIENTED_MINUTES_SQL
 from riftlens.sources import files
-from riftlens.sources.tables import keyed_dir, work_dir
+from riftlens.sources.tables import keyed_dir, source_digest, work_dir
 
 
 def _build_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -113,7 +113,7 @@ def run_train_win_model(spark: SparkSession, tables_dir: str, out_dir: str, test
     (``report="metrics"``).
     """
     out = out_dir.rstrip("/")
-    feats = files.cached_table(spark, f"{out}/features/lo=10_hi=35_width=5_pad=false",
+    feats = files.cached_table(spark, f"{out}/features/source={source_digest(spark, tables_dir)}/lo=10_hi=35_width=5_pad=false",
                                lambda: _build_features(spark, tables_dir))
     split = model.stratified_split(feats, test=test, seed=seed)
     files.write_partitioned(split, f"{out}/split", by="split")

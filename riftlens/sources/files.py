@@ -22,13 +22,17 @@ def write_partitioned(df: DataFrame, path: str, by: str = "cohort", fmt: str = "
      .options(**options).partitionBy(by).save(path))
 
 
+#: Keep outer spaces, quotes and line breaks of text as they are.
+EXACT_TEXT = {"header": True, "encoding": "UTF-8", "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def write_report(df: DataFrame, path: str, by: str | None = None) -> None:
     """Write a report as header-bearing UTF-8 CSV, optionally one folder per ``by`` value.
 
     A report is always rewritten whole, so the folder is replaced (static
     overwrite); an empty report still leaves a committed, empty folder.
     """
-    writer = df.write.mode("overwrite").option("header", True).option("encoding", "UTF-8")
+    writer = df.write.mode("overwrite").options(**EXACT_TEXT)
     if by:
         writer = writer.option("partitionOverwriteMode", "static").partitionBy(by)
     writer.csv(path)
@@ -41,7 +45,7 @@ def read_report(spark: SparkSession, path: str, schema: T.StructType | str) -> D
     declared ``schema`` fixes the types, including those of partition columns.
     """
     schema = schema if isinstance(schema, T.StructType) else T._parse_datatype_string(schema)
-    return spark.read.schema(schema).option("header", True).option("encoding", "UTF-8").csv(path)
+    return spark.read.schema(schema).options(**EXACT_TEXT).option("multiLine", True).csv(path)
 
 
 def write_player_lists(players: DataFrame, path: str) -> None:

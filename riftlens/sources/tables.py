@@ -39,13 +39,26 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def source_digest(spark: SparkSession, source: str) -> str:
+    """A short name for a folder of tables as it is now: its path, and the name, size and time of each file."""
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(source.rstrip("/"))
+    fs, found = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), []
+    if fs.exists(folder):
+        files = fs.listFiles(folder, True)
+        while files.hasNext():
+            f = files.next()
+            found.append(f"{f.getPath().toString()} {f.getLen()} {f.getModificationTime()}")
+    return hashlib.sha1("\n".join([source.rstrip("/"), *sorted(found)]).encode()).hexdigest()[:12]
+
+
 def keyed_dir(spark: SparkSession, name: str, source: str, **params) -> str:
     """A stable folder under the shared work folder for a table built from ``source`` with ``params``.
 
     The same source and parameters always name the same folder, so a stored
-    table can be reused; any change names a new one.
+    table can be reused; any change, also of the source's files, names a new one.
     """
-    digest = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
+    digest = source_digest(spark, source)
     key = "_".join(f"{k}={str(v).lower()}" for k, v in sorted(params.items()))
     return f"{shared_dir(spark)}/{name}/source={digest}/{key}"
 
@@ -73,4 +86,4 @@ def list_files(spark: SparkSession, folder: str) -> list[str]:
     return sorted(st.getPath().getName() for st in fs.listStatus(hpath))
 
 
-__all__ = ["read_table", "shared_dir", "work_dir", "keyed_dir", "local_path", "exists", "list_files"]
+__all__ = ["read_table", "shared_dir", "work_dir", "keyed_dir", "source_digest", "local_path", "exists", "list_files"]

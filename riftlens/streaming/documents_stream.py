@@ -40,8 +40,9 @@ def document_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger:
     streams = []
     for kind, name in DOC_TABLES.items():
         schema = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet").schema
-        s = (spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
-             .option("maxFilesPerTrigger", max_files_per_trigger).parquet(tables_dir))
+        # As a pattern, the path may be one file or a folder of part files.
+        s = (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
+             .parquet(f"{tables_dir.rstrip('/')}/{name}.parque[t]"))
         streams.append(s.select(F.lit(kind).alias("kind"), "cohort", "match_id", "fetched_at", "body"))
     return reduce(DataFrame.unionByName, streams)
 
