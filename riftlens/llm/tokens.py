@@ -19,7 +19,7 @@ from riftlens.sources.tables import read_table, work_dir
 #: Positions between two stored ranks.
 BLOCK = 512
 #: Distinct words whose ids an executor's Python worker remembers.
-REMEMBERED = 400_000
+REMEMBERED = 800_000
 PLANES = "array<struct<zeros: long, bits: binary, ranks: binary>>"
 SHARD = f"doc_ids array<long>, ends array<long>, size long, planes {PLANES}, part int, number int"
 
@@ -40,8 +40,10 @@ class WaveletMatrix:
         planes = []
         for bit in range(bits - 1, -1, -1):
             one = (ids >> bit & 1).astype(bool)
-            ones = np.add.reduceat(one, np.arange(0, len(one), BLOCK), dtype=np.int64) if len(one) else np.empty(0, np.int64)
-            planes.append((int(len(one) - ones.sum()), np.packbits(one), np.concatenate([[0], np.cumsum(ones)]).astype(np.uint32)))
+            packed = np.packbits(one)
+            counts = np.bitwise_count(np.pad(packed, (0, -len(packed) % (BLOCK // 8)))).reshape(-1, BLOCK // 8)
+            ones = counts.sum(axis=1, dtype=np.int64)
+            planes.append((int(len(one) - ones.sum()), packed, np.concatenate([[0], np.cumsum(ones)]).astype(np.uint32)))
             ids = np.concatenate([ids[~one], ids[one]])
         return cls(len(ids), planes)
 
@@ -109,9 +111,12 @@ class WordEncoder:
     """Encodes whole texts with a byte-level tokenizer, each distinct word once.
 
     Such a tokenizer never joins a character with a space that follows it, so a text may be
-    cut there, and each piece with its leading space encoded on its own.
+    cut there, and each piece with its leading space encoded on its own. Nor does it join a letter
+    with a mark that follows, so a word's last marks are encoded apart from it.
     """
 
+    marks = ".,;:!?%#$&*)\"-"
+
     irregular = re.compile(r"\s\s")
     cut = re.compile(r"(?<=\S) ")
 
@@ -121,6 +126,7 @@ class WordEncoder:
         self.tokenizer.encode_special_tokens = True
         self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.known: dict[str, bytes] = {}
+        self.tails: dict[str, bytes] = {}
 
     def ids(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, self.kind).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -130,8 +136,14 @@ class WordEncoder:
         pieces = [self.cut.split(t) if self.irregular.search(t) else t.split(" ") for t in texts]
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        new = list({p for ps in pieces for p in ps[1:]} - self.known.keys())
-        self.known.update(zip(new, self.ids([" " + p for p in new])))
+            self.tails.clear()
+        new = {p for ps in pieces for p in ps[1:]} - self.known.keys()
+        bodies = {p: body for p in new if (body := p.rstrip(self.marks)) != p and body and body[-1].isalpha()}
+        whole = list((new - bodies.keys() | set(bodies.values())) - self.known.keys())
+        self.known.update(zip(whole, self.ids([" " + p for p in whole])))
+        tails = list({p[len(body):] for p, body in bodies.items()} - self.tails.keys())
+        self.tails.update(zip(tails, self.ids(tails)))
+        self.known.update((p, self.known[body] + self.tails[p[len(body):]]) for p, body in bodies.items())
         first, last = self.ids([p[0] for p in pieces]), np.array([end], self.kind).tobytes()
         return [a + b"".join(map(self.known.__getitem__, ps[1:])) + last for a, ps in zip(first, pieces)]
 
