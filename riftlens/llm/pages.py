@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riftlens.llm.common import slices
+from riftlens.llm.common import slices, stored
 from riftlens.sources.tables import read_table
 
 MARKUP = re.compile(r"""<!--.*?(?:-->|$)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S)
@@ -138,7 +138,8 @@ def main_text(pages: DataFrame) -> DataFrame:
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z][\w+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1)), F.lit(""))
     rows = pages.select("page_id", "url", "html", host.alias("host"))
-    known = rows.join(template_nodes(rows), "host", "left")
+    # Stored, the site table has a known size: pages move only if it is too large to broadcast.
+    known = rows.join(stored(template_nodes(rows), "site-templates"), "host", "left")
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
