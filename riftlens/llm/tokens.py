@@ -6,6 +6,8 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
+from functools import cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -110,7 +112,7 @@ class WaveletMatrix:
 class WordEncoder:
     """Encodes whole texts with a byte-level tokenizer, each distinct word once.
 
-    Such a tokenizer never joins a character with a space that follows it, so a text may be
+    Such a tokenizer never joins a character with a space or line break that follows it, so a text may be
     cut there, and each piece with its leading space encoded on its own. Nor does it join a letter
     with a mark that follows, so a word's last marks are encoded apart from it.
     """
@@ -119,33 +121,73 @@ class WordEncoder:
 
     irregular = re.compile(r"\s\s")
     cut = re.compile(r"(?<=\S) ")
+    broken = re.compile(r"(?<=\S)\n(?=\S)")
+    spaced = re.compile(r"\s")
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.known: dict[str, bytes] = {}
+        size = self.tokenizer.get_vocab_size()
+        self.kind = np.dtype("<u2" if size <= 1 << 16 else "<u4")
+        # Vocabularies write a space as \u0120 and a line break as \u010a.
+        tokens = [self.tokenizer.id_to_token(i) or "" for i in range(size)]
+        self.leads = {lead: np.array([t.startswith(sign) for t in tokens]) for lead, sign in ((" ", "\u0120"), ("\n", "\u010a"))}
+        self.known: dict[str, dict[str, bytes]] = {" ": {}, "\n": {}}
         self.tails: dict[str, bytes] = {}
 
     def ids(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, self.kind).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def word_ids(self, words: list[str], lead: str) -> list[bytes]:
+        """The ids of each word after ``lead``. The words hold no white space, so many are encoded as one text and told apart by their leads."""
+        texts = ["".join([lead + w for w in words[i: i + 64]]) for i in range(0, len(words), 64)]
+        joined = b"".join(self.ids(texts))
+        starts = np.flatnonzero(self.leads[lead][np.frombuffer(joined, self.kind)]) * self.kind.itemsize
+        if len(starts) != len(words):
+            raise ValueError("the tokenizer doesn't keep words apart: a byte-level vocabulary is needed")
+        return [joined[a:b] for a, b in zip(starts.tolist(), [*starts[1:].tolist(), len(joined)])]
+
+    def learn(self, words: set[str], lead: str) -> None:
+        """Remember the ids that ``words`` have after ``lead``."""
+        known = self.known[lead]
+        new = words - known.keys()
+        bodies = {w: body for w in new if (body := w.rstrip(self.marks)) != w and body and body[-1].isalpha()}
+        whole = (new - bodies.keys() | set(bodies.values())) - known.keys()
+        odd = [w for w in whole if not w or self.spaced.search(w)]
+        known.update(zip(odd, self.ids([lead + w for w in odd])))
+        plain = list(whole.difference(odd))
+        known.update(zip(plain, self.word_ids(plain, lead)))
+        tails = list({w[len(body):] for w, body in bodies.items()} - self.tails.keys())
+        self.tails.update(zip(tails, self.ids(tails)))
+        known.update((w, known[body] + self.tails[w[len(body):]]) for w, body in bodies.items())
+
+    def forget(self) -> None:
+        """Keep the half of the words that was met first, which holds the common ones."""
+        for lead, known in self.known.items():
+            if len(known) > REMEMBERED:
+                self.known[lead] = dict(islice(known.items(), REMEMBERED // 2))
+        if len(self.tails) > REMEMBERED:
+            self.tails.clear()
+
     def encode(self, texts: list[str], end: int) -> list[bytes]:
         """The ids of each text and the id ``end``, as bytes."""
         pieces = [self.cut.split(t) if self.irregular.search(t) else t.split(" ") for t in texts]
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-            self.tails.clear()
-        new = {p for ps in pieces for p in ps[1:]} - self.known.keys()
-        bodies = {p: body for p in new if (body := p.rstrip(self.marks)) != p and body and body[-1].isalpha()}
-        whole = list((new - bodies.keys() | set(bodies.values())) - self.known.keys())
-        self.known.update(zip(whole, self.ids([" " + p for p in whole])))
-        tails = list({p[len(body):] for p, body in bodies.items()} - self.tails.keys())
-        self.tails.update(zip(tails, self.ids(tails)))
-        self.known.update((p, self.known[body] + self.tails[p[len(body):]]) for p, body in bodies.items())
+        self.forget()
+        words, lines = self.known[" "], self.known["\n"]
+        new = {p for ps in pieces for p in ps[1:]} - words.keys()
+        broken = {p: parts for p in new if "\n" in p and len(parts := self.broken.split(p)) > 1}
+        self.learn(new - broken.keys() | {parts[0] for parts in broken.values()}, " ")
+        self.learn({part for parts in broken.values() for part in parts[1:]}, "\n")
+        words.update((p, words[parts[0]] + b"".join([lines[x] for x in parts[1:]])) for p, parts in broken.items())
         first, last = self.ids([p[0] for p in pieces]), np.array([end], self.kind).tobytes()
-        return [a + b"".join(map(self.known.__getitem__, ps[1:])) + last for a, ps in zip(first, pieces)]
+        return [a + b"".join(map(words.__getitem__, ps[1:])) + last for a, ps in zip(first, pieces)]
+
+
+@cache
+def word_encoder(path: str) -> WordEncoder:
+    """One encoder for all tasks of a Python worker, so that each task needn't learn the common words again."""
+    return WordEncoder(path)
 
 
 def write_tokens(docs: DataFrame, path: str, tokenizer: str, end: int = 0, shard_ids: int = 1 << 21) -> None:
@@ -157,7 +199,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end: int = 0, shard
     shard. A null text counts as empty. An empty table gives no shards.
     """
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, number = WordEncoder(tokenizer), 0
+        encoder, number = word_encoder(tokenizer), 0
         bits = max(1, int(encoder.tokenizer.get_vocab_size() - 1).bit_length())
         held: list[tuple[int, bytes]] = []
 
