@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riftlens.llm.common import stored, uniform
+from riftlens.llm.common import stored
 from riftlens.sources.tables import read_table
 
 
@@ -85,7 +85,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10, curves: int = 12,
 
     Null, zero and non-finite vectors, and those whose length isn't the usual one,
     take no part. Equal vectors are neighbours at distance 0. Only the scale of
-    the projections is learned, from ``sample`` vectors.
+    the projections is learned, from about ``sample`` vectors.
     """
     spark = vectors.sparkSession
     good = stored(vectors.select("vec_id", F.col("vector").cast("array<double>").alias("vector"), is_query.alias("query"))
@@ -95,7 +95,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10, curves: int = 12,
     if usual is None:
         return spark.createDataFrame([], result)
     good = good.where(F.size("vector") == usual["n"])
-    picked = good.select("vector").orderBy(uniform("vec_id", seed=seed)).limit(sample).toPandas()["vector"]
+    picked = good.select("vector").sample(min(1.0, sample / usual["count"]), seed=seed).toPandas()["vector"]
     shared = spark.sparkContext.broadcast(fit_curves(np.stack(picked.to_numpy()), curves, dimensions, seed))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
