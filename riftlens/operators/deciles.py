@@ -1,23 +1,22 @@
 """Per-tier quantile bins of a score.
 
-``score_deciles`` is exact without sorting a tier in one task: a fine grid of
-approximate quantiles brackets each needed order statistic, rows below a
-bracket are only counted, and only the rows inside the (small) brackets are
-ranked.  ``score_deciles_approx`` stops at the approximate quantiles.  Both
+``score_deciles`` is exact without sorting a tier in one task: approximate
+quantiles cut a tier into many buckets, the buckets are counted, and only the
+few that hold a needed order statistic are ranked.  ``score_deciles_approx`` stops at the approximate quantiles.  Both
 keep tied scores in one bin: a row's decile is the number of inner edges
 strictly below its score, so bins are right-closed with the minimum included.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 PROBS = [i / 10 for i in range(11)]
-# Grid of sketch quantiles and sketch accuracy used to bracket exact ranks;
-# each bracket holds about (1 / GRID + 4 / ACCURACY) of a tier's rows.
-GRID = 2000
+# Buckets a tier is cut into, accuracy of their cuts, and cuts compared at a time.
+GRID = 1024
 ACCURACY = 20000
+BLOCK = 32
 SCORE = "objective_score"
 
 
@@ -26,10 +25,6 @@ def _eligible(scored: DataFrame, min_rows: int) -> DataFrame:
     return counts.where(F.col("_n") >= min_rows)
 
 
-def _edges_df(spark, rows) -> DataFrame:
-    return spark.createDataFrame([(t, e) for t, e in rows], "tier string, _e array<double>")
-
-
 def _assign(scored: DataFrame, edges: DataFrame) -> DataFrame:
     """Decile = number of inner edges (all but first and last) strictly below the score."""
     edges = edges.withColumn("_e", F.array_distinct("_e")).where(F.size("_e") > 1)
@@ -40,66 +35,57 @@ def _assign(scored: DataFrame, edges: DataFrame) -> DataFrame:
                       F.size(F.filter(inner, lambda e: e < F.col(SCORE))).cast("int").alias("decile"))
 
 
-def _bracketed_edges(scored: DataFrame, min_rows: int, probs: list[float], grid: int, accuracy: int) -> list:
-    s = F.col(SCORE)
-    eligible = _eligible(scored, min_rows)
-    rows = scored.select("tier", SCORE).join(F.broadcast(eligible), "tier")
-    n = F.col("_n")
-    if grid > 1:
-        sketch = rows.groupBy("tier").agg(
-            F.percentile_approx(SCORE, [i / grid for i in range(grid + 1)], accuracy).alias("_g"))
-        base = eligible.join(sketch, "tier")
-    else:
-        base = eligible.withColumn("_g", F.array().cast("array<double>"))
-    margin = 2.0 / accuracy + 1.0 / grid
-    targets = []
-    for j, p in enumerate(probs):
-        k = F.lit(p) * (n - 1)
-        r0 = F.floor(k)
-        r1 = F.least(r0 + 1, n - 1)
-        lo_idx = F.floor((r0 / n - margin) * grid).cast("int")
-        hi_idx = F.ceil(((r1 + 1) / n + margin) * grid).cast("int")
-        lo = F.when(lo_idx <= 0, F.lit(float("-inf"))).otherwise(F.try_element_at("_g", lo_idx + 1))
-        hi = F.when(hi_idx >= grid, F.lit(float("inf"))).otherwise(F.try_element_at("_g", hi_idx + 1))
-        targets.append(F.struct(F.lit(j).alias("j"), r0.cast("bigint").alias("r0"), r1.cast("bigint").alias("r1"),
-                                (k - r0).alias("frac"), lo.cast("double").alias("lo"), hi.cast("double").alias("hi")))
-    brackets = base.select("tier", F.array(*targets).alias("_t"))
-    # Tiers x 11 brackets: a proven-small broadcast side.
-    joined = rows.join(F.broadcast(brackets), "tier")
-    below = joined.groupBy("tier").agg(F.array(*[
-        F.sum(F.when(s < F.col("_t")[j]["lo"], 1).otherwise(0)).cast("bigint") for j in range(len(probs))
-    ]).alias("_below"))
-    cand = joined.select("tier", s, F.explode(F.filter("_t", lambda t: (t["lo"] <= s) & (s <= t["hi"]))).alias("t"))
-    cand = cand.join(F.broadcast(below), "tier")
-    rank = F.row_number().over(Window.partitionBy("tier", "t.j").orderBy(SCORE))
-    pos = F.col("_below")[F.col("t.j")] + rank - 1
-    cand = cand.withColumn("_pos", pos).where((F.col("_pos") == F.col("t.r0")) | (F.col("_pos") == F.col("t.r1")))
-    picked = cand.groupBy("tier", F.col("t.j").alias("j")).agg(
-        F.max(F.when(F.col("_pos") == F.col("t.r0"), s)).alias("v0"),
-        F.max(F.when(F.col("_pos") == F.col("t.r1"), s)).alias("v1"),
-        F.first("t.frac").alias("frac"))
-    edge = F.col("v0") + F.col("frac") * (F.col("v1") - F.col("v0"))
-    per_tier = picked.groupBy("tier").agg(
-        F.sort_array(F.collect_list(F.struct("j", edge.alias("e")))).alias("_es"))
-    result = []
-    # At most (tiers) rows of 11 edges each.
-    for r in per_tier.collect():
-        es = r["_es"]
-        if len(es) != len(probs) or any(x["e"] is None for x in es):
-            return None
-        result.append((r["tier"], [float(x["e"]) for x in es]))
-    return result
+def _bucket() -> Column:
+    """How many of the sorted cuts ``_g`` are below the score: whole blocks by their ``_last`` cuts, then within one."""
+    below = lambda cuts: F.size(F.filter(cuts, lambda g: g < F.col(SCORE)))
+    blocks = below("_last") * BLOCK
+    return blocks + below(F.slice("_g", blocks + 1, BLOCK))
+
+
+def _order_statistics(scored: DataFrame, min_rows: int, probs: list[float]) -> DataFrame:
+    """The scores at the ranks that the quantiles lie between: ``tier, n, rank, value``.
+
+    Approximate quantiles cut each tier into buckets. Their exact row counts tell which buckets
+    hold the wanted ranks, however good the cuts are, and only those are ordered. Tied scores are one
+    row with a count.
+    """
+    rows = scored.select("tier", SCORE).where(F.col(SCORE).isNotNull()).join(F.broadcast(_eligible(scored, min_rows).select("tier")), "tier")
+    cuts = rows.groupBy("tier").agg(F.percentile_approx(SCORE, [i / GRID for i in range(1, GRID + 1)], ACCURACY).alias("_g"))
+    cuts = cuts.withColumn("_last", F.array(*[F.col("_g")[i] for i in range(BLOCK - 1, GRID, BLOCK)]))
+    # One array of GRID numbers per tier: a small broadcast side.
+    placed = rows.join(F.broadcast(cuts), "tier").select("tier", SCORE, _bucket().alias("bucket"))
+
+    # At most GRID + 1 rows per tier from here to the wanted buckets.
+    totals = placed.groupBy("tier", "bucket").agg(F.count(F.lit(1)).alias("rows"))
+    totals = totals.withColumn("upto", F.sum("rows").over(Window.partitionBy("tier").orderBy("bucket")))
+    totals = totals.withColumn("n", F.sum("rows").over(Window.partitionBy("tier")))
+    last = F.col("n") - 1
+    ranks = F.array_distinct(F.array(*[F.least(F.floor(F.lit(p) * last) + up, last) for p in probs for up in (0, 1)]))
+    ahead = F.col("upto") - F.col("rows")
+    wanted = totals.select("tier", "bucket", "n", ahead.alias("ahead"), F.filter(ranks, lambda r: (r >= ahead) & (r < F.col("upto"))).alias("ranks"))
+
+    counted = placed.join(F.broadcast(wanted.where(F.size("ranks") > 0)), ["tier", "bucket"])
+    counted = counted.groupBy("tier", "bucket", SCORE, "n", "ahead", "ranks").agg(F.count(F.lit(1)).alias("rows"))
+    upto = F.col("ahead") + F.sum("rows").over(Window.partitionBy("tier", "bucket").orderBy(SCORE))
+    counted = counted.withColumn("upto", upto)
+    here = F.filter("ranks", lambda r: (r >= F.col("upto") - F.col("rows")) & (r < F.col("upto")))
+    return counted.select("tier", "n", F.explode(here).alias("rank"), F.col(SCORE).alias("value"))
 
 
 def exact_quantile_edges(scored: DataFrame, min_rows: int = 1000, probs: list[float] | None = None) -> DataFrame:
     """Per tier (with at least ``min_rows`` rows): exact, linearly interpolated
     quantiles of the score at ``probs`` in column ``_e``."""
     probs = probs or PROBS
-    edges = _bracketed_edges(scored, min_rows, probs, GRID, ACCURACY)
-    if edges is None:
-        # A sketch missed its rank bound: fall back to one bracket per tier.
-        edges = _bracketed_edges(scored, min_rows, probs, 1, ACCURACY)
-    return _edges_df(scored.sparkSession, edges)
+    tiers: dict[str, tuple[int, dict[int, float]]] = {}
+    # Two rows per tier and quantile at most.
+    for r in _order_statistics(scored, min_rows, probs).collect():
+        tiers.setdefault(r["tier"], (r["n"], {}))[1][r["rank"]] = r["value"]
+    edges = []
+    for tier, (n, values) in tiers.items():
+        at = [p * (n - 1) for p in probs]
+        low, high = ([values[min(int(k) + up, n - 1)] for k in at] for up in (0, 1))
+        edges.append((tier, [a + (k - int(k)) * (b - a) for k, a, b in zip(at, low, high)]))
+    return scored.sparkSession.createDataFrame(edges, "tier string, _e array<double>")
 
 
 def score_deciles(scored: DataFrame, min_rows: int = 1000) -> DataFrame:

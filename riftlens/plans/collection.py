@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from riftlens.functions.columns import select_cohorts
 from riftlens.operators import crawl, matches, sampling
 from riftlens.plans import documents, inputs
 from riftlens.sources import files, ladder
@@ -19,10 +21,13 @@ def sample_players(spark: SparkSession, tables_dir: str, n: int = 300, seed: int
     """Up to n players per cohort from the earliest ladder pages.
 
     The sample is also stored as one text list per cohort (one id per line)
-    in a fresh folder of the shared work area; the seeded order makes the
-    returned rows the same sample.
+    in a fresh folder of the shared work area.  The returned rows are stored
+    too, so the ladder is parsed once.
     """
     sample = sampling.sample_players(ladder_entries(spark, tables_dir), n=n, seed=seed)
+    path = work_dir(spark, "player-sample")
+    sample.write.parquet(path)
+    sample = spark.read.schema(sample.schema).parquet(path)
     files.write_player_lists(sample, work_dir(spark, "player-lists"))
     return sample
 
@@ -50,25 +55,31 @@ def distinct_cohort_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_collect_match_ids(spark: SparkSession, tables_dir: str, out_dir: str, n_players: int = 300,
-                          n_matches: int = 10, seed: int = 42, quotas: bool = False) -> DataFrame:
+                          n_matches: int = 10, seed: int = 42, quotas: bool = False, selector: str = "") -> DataFrame:
     """The collection job: ladder pages to sampled players to match ids to fetch.
 
-    Writes ``players`` (one text list per cohort) and ``match_ids`` (one per
+    ``selector`` chooses cohorts, e.g. ``"G II"`` (all by default).  Writes
+    ``players`` (one text list per cohort) and ``match_ids`` (one per
     cohort), each replacing only the cohorts it produces.  Returns the
-    distinct per-cohort match ids.
+    distinct per-cohort match ids of this run; lists that earlier runs left
+    for other cohorts stay as they are and aren't returned.
     """
     out = out_dir.rstrip("/")
-    entries = ladder_entries(spark, tables_dir)
+    entries = select_cohorts(ladder_entries(spark, tables_dir), selector)
     sample = (sampling.sample_with_quotas(entries, n_players, seed) if quotas
-              else sampling.sample_players(entries, n_players, seed))
-    files.write_player_lists(sample, f"{out}/players")
-    stored = files.read_player_lists(spark, f"{out}/players")
-    recent = sampling.recent_ranked_matches(read_table(spark, tables_dir, "match_history"), stored, n_matches)
-    ids = sampling.distinct_cohort_matches(recent)
-    files.write_partitioned(ids, f"{out}/match_ids", by="cohort", fmt="csv", header=True)
+              else sampling.sample_players(entries, n_players, seed)).persist()
+    recent = sampling.recent_ranked_matches(read_table(spark, tables_dir, "match_history"), sample, n_matches)
+    ids = sampling.distinct_cohort_matches(recent).persist()
+    try:
+        files.write_player_lists(sample, f"{out}/players")
+        files.write_partitioned(ids, f"{out}/match_ids", by="cohort", fmt="csv", header=True)
+        cohorts = [r["cohort"] for r in ids.select("cohort").distinct().collect()]
+    finally:
+        ids.unpersist()
+        sample.unpersist()
     back = spark.read.schema("match_id string, found_by bigint, cohort string").option("header", True).csv(
         f"{out}/match_ids")
-    return back.select("cohort", "match_id", "found_by")
+    return back.where(F.col("cohort").isin(cohorts)).select("cohort", "match_id", "found_by")
 
 
 def collect_match_ids(spark: SparkSession, tables_dir: str) -> DataFrame:

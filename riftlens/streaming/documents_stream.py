@@ -6,7 +6,8 @@ the batch id, to a document log partitioned by (kind, cohort); the store's
 current copy per (kind, cohort, match_id) is the usual current-copy rule over
 the log, so a batch never rewrites what earlier batches wrote, and a batch
 replayed after a failure only repeats rows, which the rule collapses.  The
-stream resumes from its checkpoint.  Unusable rows go to a quarantine table.
+stream resumes from its checkpoint.  Unusable rows go to a quarantine table,
+which ``DocumentStore.rejected`` reads without the repeats of replays.
 ``DocumentStore.compact`` rewrites chosen partitions down to their current
 copies when the log has grown.
 
@@ -83,9 +84,20 @@ class DocumentStore:
                                                   "fetched_at timestamp, body string, batch_id bigint")
         return self.spark.read.parquet(self.log).select(*DOC_COLUMNS, "batch_id")
 
-    def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """Current copy per (kind, cohort, match_id), optionally only for ``keys`` (cohort, match_id)."""
+    def rejected(self) -> DataFrame:
+        """Rows without a usable body, with ``batch_id``; repeats within a batch, such as a replay's, count once."""
+        if not exists(self.spark, self.quarantine):
+            return self.rows().limit(0)
+        return self.spark.read.parquet(self.quarantine).select(*DOC_COLUMNS, "batch_id").distinct()
+
+    def read(self, keys: DataFrame | None = None, cohorts: list[str] | None = None) -> DataFrame:
+        """Current copy per (kind, cohort, match_id), optionally only for ``keys`` (cohort, match_id).
+
+        With ``cohorts``, only their partitions of the log are read.
+        """
         rows = self.rows()
+        if cohorts is not None:
+            rows = rows.where(F.col("cohort").isin(cohorts))
         if keys is not None:
             rows = rows.join(keys, ["cohort", "match_id"], "left_semi")
         return documents.current_copies(rows.select(*DOC_COLUMNS), key=DOC_KEY, checked=True)
@@ -108,7 +120,10 @@ class DocumentStore:
             batch.unpersist()
 
     def compact(self, partitions: list[tuple] | None = None) -> None:
-        """Rewrite log partitions (all, or the given (kind, cohort) pairs) down to their current copies."""
+        """Rewrite log partitions (all, or the given (kind, cohort) pairs) down to their current copies.
+
+        Run it while no stream writes to the store: rows appended meanwhile would be lost.
+        """
         if not exists(self.spark, self.log):
             return
         rows = self.rows()
@@ -138,8 +153,8 @@ def ingest_documents_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_ingest(spark, document_stream(spark, tables_dir), work_dir(spark, "document-store"))
 
 
-def _contributions(spark: SparkSession, store: DocumentStore, keys: DataFrame) -> DataFrame:
-    docs = store.read(keys)
+def _contributions(store: DocumentStore, keys: DataFrame, cohorts: list[str]) -> DataFrame:
+    docs = store.read(keys, cohorts)
     by_kind = {k: docs.where(F.col("kind") == k).drop("kind") for k in DOC_TABLES}
     state = matches.match_state(by_kind["match"], by_kind["timeline"])
     checkpoints = winrates.checkpoint_rows(minute_timeline(state, keep_label=True))
@@ -163,10 +178,11 @@ def run_minute_winrates(spark: SparkSession, stream: DataFrame, store_dir: str)
     target = f"{store.path}/checkpoint_contributions"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if not store.upsert(batch, batch_id):
+        cohorts = sorted({cohort for _, cohort in store.upsert(batch, batch_id)})
+        if not cohorts:
             return
         keys = batch.where(documents.parses(F.col("body"))).select("cohort", "match_id").distinct()
-        fresh = _contributions(spark, store, keys)
+        fresh = _contributions(store, keys, cohorts)
         markers = keys.select("cohort", "match_id", F.lit(None).cast("int").alias("minute"),
                               F.lit(None).cast("int").alias("win"))
         rows = fresh.select("cohort", "match_id", F.col("minute").cast("int"), F.col("win").cast("int"))

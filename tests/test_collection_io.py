@@ -199,3 +199,20 @@ def test_crawl_coverage_lists_cohorts_whose_fetches_all_failed(spark):
         "cohort string, puuid string, position int, match_id string, queue_id int, game_type string")
     got = {r.cohort: tuple(r)[1:] for r in crawl.crawl_coverage(history, m, t, matches.pairing_state(m, t)).collect()}
     assert got == {"GOLD_I": (1, 1, 1, 1, 1, 0), "SILVER_I": (0, 0, 0, 0, 0, 0)}
+
+
+def test_collection_for_chosen_cohorts_leaves_and_returns_no_others(spark, sf_small):
+    from riftlens.plans import collection
+
+    out = tempfile.mkdtemp(prefix="collect-")
+    everything = sorted(map(tuple, collection.run_collect_match_ids(spark, sf_small, out).collect()))
+    history = read_table(spark, sf_small, "match_history")
+    players = sampling.sample_players(collection.ladder_entries(spark, sf_small))
+    want = sampling.distinct_cohort_matches(sampling.recent_ranked_matches(history, players))
+    assert everything == sorted(map(tuple, want.collect())) and everything
+    tier = everything[0][0].split("_")[0]
+    code = {"GRANDMASTER": "GM"}.get(tier, tier[0])
+    chosen = sorted(map(tuple, collection.run_collect_match_ids(spark, sf_small, out, selector=code).collect()))
+    assert chosen == [r for r in everything if r[0].split("_")[0] == tier]
+    stored = spark.read.option("header", True).csv(f"{out}/match_ids")
+    assert stored.count() == len(everything)

@@ -116,6 +116,7 @@ def test_document_store_batches_replays_and_compaction(spark):
     assert store.upsert(batch(first), 0) == [("match", "GOLD_I")]
     assert sorted(store.upsert(batch(second), 1)) == [("match", "GOLD_I"), ("match", "SILVER_I")]
     store.upsert(batch(second), 1)
+    store.upsert(batch(first[1:]), 0)
     want = sorted(map(tuple, documents.current_copies(batch(first + second), key=documents_stream.DOC_KEY)
                       .select(*documents_stream.DOC_COLUMNS).collect()))
     assert sorted(map(tuple, store.read().collect())) == want
@@ -126,8 +127,8 @@ def test_document_store_batches_replays_and_compaction(spark):
     store.compact()
     assert store.rows().count() == 2
     assert sorted(map(tuple, store.read().collect())) == want
-    quarantined = spark.read.parquet(store.quarantine).collect()
-    assert [r.match_id for r in quarantined] == ["M9"]
+    assert [r.match_id for r in store.rejected().collect()] == ["M9"]
+    assert {r.cohort for r in store.read(cohorts=["SILVER_I"]).collect()} == {"SILVER_I"}
 
 
 def test_latest_contributions_take_the_latest_batch_per_match(spark):

@@ -168,6 +168,17 @@ def test_exact_deciles_match_numpy_on_many_rows(spark):
     assert max(abs(exact[k] - approx[k]) for k in exact) <= 1
 
 
+def test_exact_deciles_with_heavy_ties_and_coarse_cuts(spark, monkeypatch):
+    rng = np.random.default_rng(4)
+    scores = np.where(rng.random(5000) < 0.7, 1.5, np.round(rng.normal(size=5000), 2))
+    rows = [("GOLD", float(s)) for s in scores]
+    scored = spark.createDataFrame(rows, "tier string, objective_score double")
+    want = np.quantile(scores, np.linspace(0, 1, 11))
+    for accuracy in (deciles.ACCURACY, 3):  # cuts far from the quantiles must not change the result
+        monkeypatch.setattr(deciles, "ACCURACY", accuracy)
+        assert np.allclose(deciles.exact_quantile_edges(scored, min_rows=1).collect()[0]["_e"], want, atol=1e-12)
+
+
 def test_features_from_tables_have_one_row_per_key(spark, sf_small):
     feats = model.timebin_features(inputs.labelled_minutes(spark, sf_small))
     assert feats.count() == feats.select("match_id", "time_bin", "tier").distinct().count() > 0
