@@ -1,4 +1,4 @@
-"""Finding benchmark items in documents: rare n-gram seeds, then local alignment."""
+"""Finding benchmark items in documents: n-gram seeds, then local alignment."""
 
 from __future__ import annotations
 
@@ -85,20 +85,6 @@ def coded(items: DataFrame) -> DataFrame:
     return items.select(F.col("item_id").cast("long"), "text").mapInArrow(work, "item_id long, words array<long>")
 
 
-def frequencies(docs: DataFrame, bits: np.ndarray) -> DataFrame:
-    """How often each three-gram that passes the filter occurs in all texts: ``gram``, ``n``."""
-    shared = docs.sparkSession.sparkContext.broadcast(bits)
-
-    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for piece in slices(batch, "text"):
-                grams, _ = three_grams(*word_codes(*utf8(piece.column("text"))))
-                found, n = np.unique(grams[passing(grams, shared.value)].view(np.int64), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n)], ["gram", "n"])
-
-    return docs.select("text").mapInArrow(work, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-
-
 def passages(docs: DataFrame, bits: np.ndarray, reach: int) -> DataFrame:
     """Stretches of documents around seeds, with ``reach`` words to either side; seeds closer than that share one."""
     shared = docs.sparkSession.sparkContext.broadcast(bits)
@@ -125,11 +111,14 @@ def passages(docs: DataFrame, bits: np.ndarray, reach: int) -> DataFrame:
     return docs.select(F.col("key").cast("long").alias("key"), "text").mapInArrow(work, "key long, start long, passage array<long>, grams array<long>")
 
 
-def align(item: np.ndarray, passage: np.ndarray, penalty: float = 0.5) -> tuple[float, int]:
+def align(item: np.ndarray, passage: np.ndarray, least: float = 0.0, penalty: float = 0.5) -> tuple[float, int]:
     """The best Smith-Waterman score of two word sequences, and where it ends in the passage.
 
-    A shared word counts 1; a replaced, added or missing one costs ``penalty``.
+    A shared word counts 1; a replaced, added or missing one costs ``penalty``. If the passage has too few of the
+    item's words for a share of ``least``, the score is 0.
     """
+    if np.isin(item, passage).sum() < least * len(item):
+        return 0.0, 0
     slope = penalty * np.arange(len(passage) + 1)
     row, best, end = np.zeros(len(passage) + 1), 0.0, 0
     for word in item:
@@ -142,12 +131,13 @@ def align(item: np.ndarray, passage: np.ndarray, penalty: float = 0.5) -> tuple[
     return best, end
 
 
-def contaminated(docs: DataFrame, items: DataFrame, least: float = 0.5, seeds: int = 24, min_words: int = 8) -> DataFrame:
+def contaminated(docs: DataFrame, items: DataFrame, least: float = 0.5, most_items: int = 20, min_words: int = 8) -> DataFrame:
     """Benchmark items found in documents: ``key, item_id, score, last_word``.
 
     ``docs`` has ``key`` (distinct) and ``text``, ``items`` has ``item_id`` and
-    ``text``. Each item is sought by the ``seeds`` of its three-grams that are rarest in the corpus, so stock phrases
-    bring no candidates. Where one occurs, the passage is aligned with the
+    ``text``. Each item is sought by all its three-grams, since an edit may leave any of them, except for stock
+    phrases: those that more than ``most_items`` items share. The half of an item's three-grams that fewest
+    items share always counts, so items alike are found too. Where one occurs, the passage is aligned with the
     item. ``score`` is the alignment's score as a share of the item's words:
     1 for a copy, about 0.7 with every fifth word replaced. Pairs from ``least`` up
     are returned, once each. Items under ``min_words`` words, empty and null
@@ -166,18 +156,17 @@ def contaminated(docs: DataFrame, items: DataFrame, least: float = 0.5, seeds: i
             owner = batch.column("item_id").take(pa.array(np.searchsorted(bounds, at, side="right") - 1))
             yield pa.RecordBatch.from_arrays([owner, pa.array(grams.view(np.int64))], ["item_id", "gram"])
 
-    grams = stored(items.mapInArrow(split, "item_id long, gram long").distinct(), "item-grams")
-    common = frequencies(docs, gram_filter(grams))
-    rarest = Window.partitionBy("item_id").orderBy(F.coalesce("n", F.lit(0)), "gram")
-    chosen = stored(grams.join(common, "gram", "left").withColumn("place", F.row_number().over(rarest))
-                    .where(F.col("place") <= seeds).select("item_id", "gram"), "seeds")
+    grams = items.mapInArrow(split, "item_id long, gram long").distinct()
+    shared = grams.withColumn("items", F.count("*").over(Window.partitionBy("gram")))
+    place = F.percent_rank().over(Window.partitionBy("item_id").orderBy("items", "gram"))
+    chosen = stored(shared.withColumn("place", place).where((F.col("items") <= most_items) | (F.col("place") <= 0.5)).select("item_id", "gram"), "seeds")
     found = stored(passages(docs, gram_filter(chosen), int(reach)), "passages")
     pairs = found.select("key", "start", F.explode("grams").alias("gram")).join(chosen, "gram").select("key", "start", "item_id").distinct()
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             item, passage = batch.column("words"), batch.column("passage")
-            results = [align(item[i].values.to_numpy(), passage[i].values.to_numpy()) for i in range(batch.num_rows)]
+            results = [align(item[i].values.to_numpy(), passage[i].values.to_numpy(), least) for i in range(batch.num_rows)]
             scores = np.array([s for s, _ in results]) / np.maximum(item.value_lengths().to_numpy(), 1)
             last = batch.column("start").to_numpy() + np.array([e for _, e in results], np.int64)
             yield pa.RecordBatch.from_arrays([batch.column("key"), batch.column("item_id"), pa.array(scores), pa.array(last)], ["key", "item_id", "score", "last_word"])

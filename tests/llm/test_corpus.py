@@ -157,6 +157,17 @@ def test_benchmark_items_are_found(spark, odd):
     assert decontamination.without_items(odd, items).count() == odd.count()
 
 
+@pytest.mark.parametrize("beside_copy", [False, True])
+def test_long_items_are_found_after_even_edits(spark, beside_copy):
+    item = " ".join(DRAW.sample(WORDS, 59))
+    edited = " ".join(f"changed{i}" if i % 5 == 4 else w for i, w in enumerate(item.split()))
+    docs = spark.createDataFrame([(1, f"{sentence(20)} {edited} {sentence(20)}"), *[(2, item)] * beside_copy], "key long, text string")
+    items = spark.createDataFrame([(1, item)], "item_id long, text string")
+    got = {r.key: r.score for r in decontamination.contaminated(docs, items).collect()}
+    assert set(got) == ({1, 2} if beside_copy else {1})
+    assert 0.6 < got[1] < 0.8
+
+
 def test_tokens_round_trip(spark, odd, tmp_path):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     texts = ["a  b   c \n  d", " lead", "tail ", "don't stop.\n\nNow", None, "", "é ñ \u00a0 x", LONG]
