@@ -25,12 +25,25 @@ def powers(base: int, n: int) -> np.ndarray:
     return np.cumprod(out)
 
 
+def unspaced(raw: np.ndarray) -> np.ndarray:
+    """Where characters of scripts without spaces begin and end: Thai, Lao, Burmese, Khmer, kana and Chinese."""
+    at = np.flatnonzero(raw[:-1] >= 0xE0)
+    lead, second = raw[at], raw[at + 1]
+    known = ((lead >= 0xE3) & (lead <= 0xE9) | (lead == 0xE0) & (second >= 0xB8) & (second <= 0xBB) | (lead == 0xE1) & np.isin(second, (0x80, 0x81, 0x82, 0x9E, 0x9F))
+             | (lead == 0xEF) & (second >= 0xA4) & (second <= 0xAB) | (lead == 0xF0) & (second >= 0xA0))
+    at, lead = at[known], lead[known]
+    return np.concatenate([at, at + np.where(lead == 0xF0, 4, 3)])
+
+
 def word_codes(raw: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit code for each word, and the n + 1 offsets of the rows among them."""
+    """A 64-bit code for each word, and the n + 1 offsets of the rows among them.
+
+    In scripts without spaces, each character is a word.
+    """
     text = LETTERS[raw]
     inside = np.concatenate([[False], text > 0, [False]])
     start, stop = inside[1:] & ~inside[:-1], inside[:-1] & ~inside[1:]
-    cut = ends[1:-1]  # rows that touch without a separator
+    cut = np.concatenate([ends[1:-1], unspaced(raw)])  # rows and characters that touch without a separator
     cut = cut[(cut > 0) & (cut < len(raw))]
     cut = cut[inside[cut] & inside[cut + 1]]
     start[cut], stop[cut] = True, True
@@ -40,16 +53,19 @@ def word_codes(raw: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return codes, np.searchsorted(first, ends)
 
 
-def three_grams(codes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Codes of all runs of three words inside one row, and where they start."""
-    if len(codes) < 3:
+def word_runs(codes: np.ndarray, bounds: np.ndarray, n: int = 3) -> tuple[np.ndarray, np.ndarray]:
+    """Codes of all runs of ``n`` words inside one row, and where they start."""
+    if len(codes) < n:
         return np.empty(0, np.uint64), np.empty(0, np.int64)
-    fit = np.ones(len(codes) - 2, bool)
-    for back in (1, 2):
+    fit = np.ones(len(codes) - n + 1, bool)
+    for back in range(1, n):
         cut = bounds[1:-1] - back
         fit[cut[(cut >= 0) & (cut < len(fit))]] = False
     at = np.flatnonzero(fit)
-    return mixed(codes[at] * np.uint64(3) + mixed(codes[at + 1] * np.uint64(5) + mixed(codes[at + 2]))), at
+    runs = mixed(codes[at + n - 1])
+    for i in range(n - 2, -1, -1):
+        runs = mixed(codes[at + i] * np.uint64(2 * i + 3) + runs)
+    return runs, at
 
 
 def filter_places(grams: np.ndarray) -> list[np.ndarray]:
@@ -85,24 +101,25 @@ def coded(items: DataFrame) -> DataFrame:
     return items.select(F.col("item_id").cast("long"), "text").mapInArrow(work, "item_id long, words array<long>")
 
 
-def passages(docs: DataFrame, bits: np.ndarray, reach: int) -> DataFrame:
-    """Stretches of documents around seeds, with ``reach`` words to either side; seeds closer than that share one."""
+def passages(docs: DataFrame, bits: np.ndarray, reach: int, sizes: list[int]) -> DataFrame:
+    """Stretches of documents around seeds, runs of as many words as ``sizes`` lists, with ``reach`` words to either side; seeds closer than that share one."""
     shared = docs.sparkSession.sparkContext.broadcast(bits)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in slices(batch, "text"):
                 codes, bounds = word_codes(*utf8(piece.column("text")))
-                grams, at = three_grams(codes, bounds)
-                hit = passing(grams, shared.value)
-                grams, at = grams[hit].view(np.int64), at[hit]
+                runs = [(grams[hit], at[hit]) for grams, at in (word_runs(codes, bounds, n) for n in sizes) for hit in [passing(grams, shared.value)]]
+                grams, at = (np.concatenate(x) for x in zip(*runs))
+                order = np.argsort(at, kind="stable")
+                grams, at = grams[order].view(np.int64), at[order]
                 if not len(at):
                     continue
                 row = np.searchsorted(bounds, at, side="right") - 1
                 new = np.flatnonzero((np.diff(row, prepend=-1) > 0) | (np.diff(at, prepend=-1) > reach))
                 stop = np.append(new[1:], len(at))
                 first = np.maximum(at[new] - reach, bounds[row[new]])
-                last = np.minimum(at[stop - 1] + 3 + reach, bounds[row[new] + 1])
+                last = np.minimum(at[stop - 1] + max(sizes) + reach, bounds[row[new] + 1])
                 yield pa.RecordBatch.from_arrays([
                     piece.column("key").take(pa.array(row[new])), pa.array(first - bounds[row[new]]),
                     pa.array([codes[a:b].view(np.int64) for a, b in zip(first, last)], pa.list_(pa.int64())),
@@ -140,34 +157,39 @@ def contaminated(docs: DataFrame, items: DataFrame, least: float = 0.5, most_ite
     items share always counts, so items alike are found too. Where one occurs, the passage is aligned with the
     item. ``score`` is the alignment's score as a share of the item's words:
     1 for a copy, about 0.7 with every fifth word replaced. Pairs from ``least`` up
-    are returned, once each. Items under ``min_words`` words, empty and null
-    ones are in no text; nor is anything in a null text.
+    are returned, once each. Items under ``min_words`` words count only as exact
+    copies: all their words in a row. Empty and null items are in no text; nor is anything in a null text.
     """
-    items = stored(coded(items.where("item_id is not null")).where(F.size("words") >= min_words), "items")
-    reach = items.agg(F.max(F.size("words"))).first()[0]
+    items = stored(coded(items.where("item_id is not null")).where(F.size("words") > 0), "items")
+    reach, sizes = items.agg(F.max(F.size("words")), F.collect_set(F.least(F.size("words"), F.lit(3)))).first()
     if not reach:
         return docs.sparkSession.createDataFrame([], "key long, item_id long, score double, last_word long")
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             words = batch.column("words")
-            bounds = np.concatenate([[0], np.cumsum(words.value_lengths().to_numpy())])
-            grams, at = three_grams(words.flatten().to_numpy().view(np.uint64), bounds)
-            owner = batch.column("item_id").take(pa.array(np.searchsorted(bounds, at, side="right") - 1))
-            yield pa.RecordBatch.from_arrays([owner, pa.array(grams.view(np.int64))], ["item_id", "gram"])
+            lengths = words.value_lengths().to_numpy()
+            bounds = np.concatenate([[0], np.cumsum(lengths)])
+            for n in sizes:
+                grams, at = word_runs(words.flatten().to_numpy().view(np.uint64), bounds, n)
+                owner = np.searchsorted(bounds, at, side="right") - 1
+                fit = np.minimum(lengths[owner], 3) == n  # only items of one or two words are sought by shorter runs
+                yield pa.RecordBatch.from_arrays([batch.column("item_id").take(pa.array(owner[fit])), pa.array(grams[fit].view(np.int64))], ["item_id", "gram"])
 
     grams = items.mapInArrow(split, "item_id long, gram long").distinct()
     shared = grams.withColumn("items", F.count("*").over(Window.partitionBy("gram")))
     place = F.percent_rank().over(Window.partitionBy("item_id").orderBy("items", "gram"))
     chosen = stored(shared.withColumn("place", place).where((F.col("items") <= most_items) | (F.col("place") <= 0.5)).select("item_id", "gram"), "seeds")
-    found = stored(passages(docs, gram_filter(chosen), int(reach)), "passages")
+    found = stored(passages(docs, gram_filter(chosen), int(reach), sizes), "passages")
     pairs = found.select("key", "start", F.explode("grams").alias("gram")).join(chosen, "gram").select("key", "start", "item_id").distinct()
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             item, passage = batch.column("words"), batch.column("passage")
             results = [align(item[i].values.to_numpy(), passage[i].values.to_numpy(), least) for i in range(batch.num_rows)]
-            scores = np.array([s for s, _ in results]) / np.maximum(item.value_lengths().to_numpy(), 1)
+            lengths = item.value_lengths().to_numpy()
+            scores = np.array([s for s, _ in results]) / lengths
+            scores[(lengths < min_words) & (scores < 1)] = -1
             last = batch.column("start").to_numpy() + np.array([e for _, e in results], np.int64)
             yield pa.RecordBatch.from_arrays([batch.column("key"), batch.column("item_id"), pa.array(scores), pa.array(last)], ["key", "item_id", "score", "last_word"])
 

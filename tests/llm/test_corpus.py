@@ -168,6 +168,15 @@ def test_long_items_are_found_after_even_edits(spark, beside_copy):
     assert 0.6 < got[1] < 0.8
 
 
+def test_short_items_and_unspaced_scripts(spark):
+    chinese = "小猫在窗台上看着外面的雨慢慢落下"
+    docs = spark.createDataFrame([(1, "So: blue lamps hum softly, always."), (2, "blue lamps never hum softly"), (3, f"昨天，{chinese}。然后"), (4, "a zebra"), (5, "zebras hum"),
+                                  (6, "ยาวแมวนอน")], "key long, text string")
+    items = spark.createDataFrame([(1, "Blue lamps hum softly"), (2, chinese), (3, "Zebra"), (4, "hum softly"), (5, "แมว")], "item_id long, text string")
+    got = {(r.key, r.item_id): r.score for r in decontamination.contaminated(docs, items).collect()}
+    assert got == dict.fromkeys([(1, 1), (3, 2), (4, 3), (1, 4), (2, 4), (6, 5)], 1.0)
+
+
 def test_tokens_round_trip(spark, odd, tmp_path):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     texts = ["a  b   c \n  d", " lead", "tail ", "don't stop.\n\nNow", None, "", "é ñ \u00a0 x", LONG]
