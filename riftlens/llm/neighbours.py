@@ -73,14 +73,15 @@ def usable(vector: str) -> Column:
 
 
 def nearest(vectors: DataFrame, is_query: Column, k: int = 10, curves: int = 12, dimensions: int = 8,
-            window: int = 4_096, sample: int = 4_096, seed: int = 41) -> DataFrame:
+            window: int = 4_096, least_share: float = 0.1, sample: int = 4_096, seed: int = 41) -> DataFrame:
     """The ``k`` nearest vectors found for each query: ``query_id, rank, vec_id, score``.
 
     ``vectors`` has ``vec_id`` and ``vector`` (an array of numbers); rows for
     which ``is_query`` holds are the queries. Each of several curves orders all
     vectors; Spark range-partitions them by their place, and every partition cuts
     its stretch into windows of up to ``window`` rows. A query is compared with its own window and
-    the two beside it, and the finds of all curves are merged. ``score`` is the
+    those beside it: one to either side, or more in a large table, so that each curve shows it about ``least_share`` of
+    all vectors. A fixed number would find ever fewer of the nearest as the table grows. The finds of all curves are merged. ``score`` is the
     Euclidean distance, exact in double precision; ties go to the smaller vec_id.
 
     Null, zero and non-finite vectors, and those whose length isn't the usual one,
@@ -137,16 +138,24 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10, curves: int = 12,
     windows = stored(windows, "curve-windows")
     order = windows.select("curve", "part", "number", F.row_number().over(Window.partitionBy("curve").orderBy("part", "number")).alias("at"))
     windows = windows.join(order, ["curve", "part", "number"])
-    asked = windows.where(F.length("query_ids") > 0).select("curve", F.explode(F.array(*[F.col("at") + i for i in (-1, 0, 1)])).alias("at"), "query_ids", "queries")
+    wanted = windows.count() / curves * max(least_share, 3 * window / usual["count"])
+    reach = max(1, round((wanted - 1) / 2))
+    beside = F.posexplode(F.sequence(F.col("at") - reach, F.col("at") + reach)).alias("turn", "at")
+    # A window meets the queries of up to 16 others at a time: its vectors are passed on seldom, and rows stay small.
+    asked = (windows.where(F.length("query_ids") > 0).select("curve", beside, "query_ids", "queries")
+             .groupBy("curve", "at", F.floor(F.col("turn") / 16)).agg(F.collect_list(F.struct("query_ids", "queries")).alias("asked")).select("curve", "at", "asked"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
-                ids, query_ids = (np.frombuffer(batch.column(c)[i].as_py(), np.int64) for c in ("ids", "query_ids"))
+                ids, asked = np.frombuffer(batch.column("ids")[i].as_py(), np.int64), batch.column("asked")[i].as_py()
                 points = np.frombuffer(batch.column("points")[i].as_py()).reshape(len(ids), -1)
+                query_ids = np.frombuffer(b"".join([x["query_ids"] for x in asked]), np.int64)
+                queries = np.frombuffer(b"".join([x["queries"] for x in asked])).reshape(len(query_ids), -1)
+                size = (points * points).sum(axis=1)
                 for a in range(0, len(query_ids), 256):
-                    some, those = np.frombuffer(batch.column("queries")[i].as_py()).reshape(len(query_ids), -1)[a: a + 256], query_ids[a: a + 256]
-                    rough = (points * points).sum(axis=1) - 2 * some @ points.T
+                    some, those = queries[a: a + 256], query_ids[a: a + 256]
+                    rough = size - 2 * some @ points.T
                     rough[those[:, None] == ids[None]] = np.inf
                     most = min(k, len(ids))
                     limit = np.partition(rough, most - 1, axis=1)[:, most - 1]

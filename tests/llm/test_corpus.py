@@ -146,6 +146,15 @@ def test_neighbours_match_brute_force(spark):
     assert (np.abs(np.diff(along, axis=0)).sum(axis=1) == 1).all()
 
 
+def test_neighbours_are_found_in_tables_of_many_windows(spark):
+    x = np.random.default_rng(9).normal(size=(12_000, 32))
+    rows = spark.createDataFrame(list(enumerate(x.tolist())), "vec_id long, vector array<double>")
+    got = {(r.query_id, r.vec_id) for r in neighbours.nearest(rows, F.col("vec_id") % 200 == 0, window=32).collect()}
+    distances = {q: ((x - x[q]) ** 2).sum(axis=1) for q in range(0, len(x), 200)}
+    nearest = {(q, int(v)) for q, d in distances.items() for v in np.argsort(d)[1:11]}
+    assert len(got & nearest) >= 0.9 * len(nearest)
+
+
 def test_benchmark_items_are_found(spark, odd):
     item = sentence(40)
     edited = " ".join("changed" if i % 6 == 5 else w for i, w in enumerate(item.split()))
