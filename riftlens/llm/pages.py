@@ -5,6 +5,7 @@ from __future__ import annotations
 import html
 import re
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -91,9 +92,9 @@ def blocks(page: str | None) -> list[tuple[str, int, str]]:
 
 
 def site_nodes(pages: DataFrame) -> DataFrame:
-    """What each page adds to its site's style tree: ``host``, ``node``, ``content`` (a checksum).
+    """What each page adds to its site's style tree: ``host``, ``node``, and checksums of the node's ``content`` and the whole ``page``.
 
-    The empty node stands for the page itself. Nodes whose presentation settles their importance are left out.
+    Menus, notices and the like, which their elements give away, are left out.
     """
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -101,31 +102,52 @@ def site_nodes(pages: DataFrame) -> DataFrame:
                 rows = []
                 for host, page in zip(piece.column("host").to_pylist(), piece.column("html").to_pylist()):
                     nodes: dict[str, int] = {}
+                    whole = 0
                     for node, importance, text in blocks(page):
-                        if not importance:
-                            nodes[node] = zlib.crc32(text.encode("utf-8", "replace"), nodes.get(node, 0))
-                            nodes[""] = zlib.crc32(text.encode("utf-8", "replace"), nodes.get("", 0))
-                    rows += [(host, node, content) for node, content in nodes.items()]
-                yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows) if rows else ((), (), ()), (pa.string(), pa.string(), pa.int64()))], ["host", "node", "content"])
+                        if importance >= 0:
+                            raw = text.encode("utf-8", "replace")
+                            nodes[node], whole = zlib.crc32(raw, nodes.get(node, 0)), zlib.crc32(raw, whole)
+                    rows += [(host, node, content, whole) for node, content in nodes.items()]
+                kinds = pa.string(), pa.string(), pa.int64(), pa.int64()
+                yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows) if rows else ((),) * 4, kinds)], ["host", "node", "content", "page"])
 
-    return pages.select("host", "html").mapInArrow(work, "host string, node string, content long")
+    return pages.select("host", "html").mapInArrow(work, "host string, node string, content long, page long")
 
 
-def template_nodes(pages: DataFrame, least: float = 0.3, min_pages: int = 4) -> DataFrame:
-    """Per ``host``, the ``nodes`` of its style tree that are of low importance.
+def judged_nodes(pages: DataFrame, least: float = 0.3, least_inside: float = 0.1, min_pages: int = 4) -> DataFrame:
+    """Per ``host``, the nodes of its style tree that are of ``low`` and of ``high`` importance.
 
-    A node's importance is the entropy of its contents over the site's pages, as
-    a share of the entropy of the pages themselves: near 0 for what every page
+    A node's importance is the entropy of its contents over the pages that have it, as
+    a share of the entropy of these pages themselves: near 0 for what every page
     repeats, near 1 for what tells pages apart. Copies of a page lower both, so they don't make its text a
-    template. Nodes on fewer than ``min_pages`` pages are kept.
+    template. An article or main element raises the importance of what it holds: ``least_inside`` is enough there.
+    Nodes on fewer than ``min_pages`` pages, or only on copies of one page, are in neither list.
     """
-    contents = site_nodes(pages).groupBy("host", "node", "content").agg(F.count("*").alias("n"))
-    n = F.sum("n")
-    entropy = F.log2(n) - F.sum(F.col("n") * F.log2("n")) / n
-    nodes = contents.groupBy("host", "node").agg(entropy.alias("entropy"), n.alias("pages"))
-    whole = nodes.where("node = ''").select("host", F.col("entropy").alias("whole"))
-    low = (F.col("entropy") < least * F.col("whole")) & (F.col("pages") >= min_pages) & (F.col("node") != "")
-    return nodes.join(whole, "host").where(low).groupBy("host").agg(F.collect_set("node").alias("nodes"))
+    n = F.col("n")
+    contents = (site_nodes(pages).groupBy("host", "node", "content", "page").agg(F.count("*").alias("n"))
+                .groupBy("host", "node", "content").agg(F.sum(n * F.log2(n)).alias("by_page"), F.count("*").alias("different"), F.sum("n").alias("n")))
+    total = F.sum("n")
+    nodes = contents.groupBy("host", "node").agg(
+        total.alias("pages"), F.sum("different").alias("different"),
+        (F.log2(total) - F.sum(n * F.log2(n)) / total).alias("entropy"), (F.log2(total) - F.sum("by_page") / total).alias("whole"))
+    needed = F.when(F.col("node").rlike(r"(^|/)(article|main)([./]|$)"), least_inside).otherwise(least)
+    low = F.col("entropy") < needed * F.col("whole")
+    return (nodes.where((F.col("pages") >= min_pages) & (F.col("different") > 1)).groupBy("host")
+            .agg(F.collect_set(F.when(low, F.col("node"))).alias("low"), F.collect_set(F.when(~low, F.col("node"))).alias("high")))
+
+
+def article(found: list[tuple[str, int, str]], low: list[str], high: list[str]) -> str:
+    """The text of a page's ``blocks`` that matters, given its site's nodes of low and high importance.
+
+    Where the site doesn't tell, text outside article and main elements stays if it is longer than what they hold.
+    """
+    low, high = set(low), set(high)
+    found = [x for x in found if x[1] >= 0 and x[0] not in low]
+    inside, sizes = 0, Counter()
+    for node, importance, text in found:
+        inside += len(text) * importance
+        sizes[node] += len(text)
+    return "\n".join(text for node, importance, text in found if importance or node in high or sizes[node] > inside)
 
 
 def main_text(pages: DataFrame) -> DataFrame:
@@ -133,26 +155,22 @@ def main_text(pages: DataFrame) -> DataFrame:
 
     Pages of one host are merged into a style tree. Its branches of low importance
     are removed from each page, and so are menus, notices, adverts and the like that their elements
-    give away. If a page has an article or main element, only text inside it stays. Blocks are joined by line
+    give away. Text in an article or main element counts as more important, but other text can stay too. Blocks are joined by line
     breaks. A null or empty page has an empty text; a null url is a site of its own.
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z][\w+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1)), F.lit(""))
     rows = pages.select("page_id", "url", "html", host.alias("host"))
     # Stored, the site table has a known size: pages move only if it is too large to broadcast.
-    known = rows.join(stored(template_nodes(rows), "site-templates"), "host", "left")
+    known = rows.join(stored(judged_nodes(rows), "site-templates"), "host", "left")
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in slices(batch, "html"):
-                texts = []
-                for page, low in zip(piece.column("html").to_pylist(), piece.column("nodes").to_pylist()):
-                    found = blocks(page)
-                    inside = any(importance > 0 for _, importance, _ in found)
-                    texts.append("\n".join(text for node, importance, text in found if importance == inside and (inside or node not in (low or ()))))
+                texts = [article(blocks(page), low or [], high or []) for page, low, high in zip(*(piece.column(c).to_pylist() for c in ("html", "low", "high")))]
                 yield pa.RecordBatch.from_arrays([piece.column("page_id"), piece.column("url"), pa.array(texts, pa.string()), pa.array([len(t) for t in texts], pa.int64())],
                                                  ["page_id", "url", "text", "n_chars"])
 
-    return (known.select(F.col("page_id").cast("long").alias("page_id"), "url", "html", "nodes")
+    return (known.select(F.col("page_id").cast("long").alias("page_id"), "url", "html", "low", "high")
             .mapInArrow(work, "page_id long, url string, text string, n_chars long"))
 
 

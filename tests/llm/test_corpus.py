@@ -212,6 +212,16 @@ def test_page_text(spark):
     assert all(got[10 + i] == re.search("Story.*?(?=</p>)", p)[0] for i, p in enumerate(plain))
 
 
+def test_page_text_inside_and_outside_articles(spark):
+    stories = [sentence(30) for _ in range(8)]
+    notice = [f"<body><article><div>Read our rules</div><p>{s}</p></article></body>" for s in stories]
+    teaser = [f'<body><div class="story"><p>{s}</p></div><article>Next: {sentence(3)}</article></body>' for s in stories]
+    rows = spark.createDataFrame([(i, f"http://{'abc'[i // 8]}.example/{i}", p) for i, p in enumerate([*notice, *teaser, teaser[0]])], "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in pages.main_text(rows).collect()}
+    assert [got[i] for i in range(8)] == stories
+    assert all(s in got[8 + i] for i, s in enumerate(stories)) and stories[0] in got[16]
+
+
 def test_held_out_accuracy(spark, data_root, odd):
     tables = f"{data_root}/sf0.01"
     docs, labels = (spark.read.parquet(f"{tables}/{t}.parquet") for t in ("documents", "labels"))
