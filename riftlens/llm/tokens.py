@@ -114,7 +114,8 @@ class WordEncoder:
 
     Such a tokenizer never joins a character with a space or line break that follows it, so a text may be
     cut there, and each piece with its leading space encoded on its own. Nor does it join a letter
-    with a mark that follows, so a word's last marks are encoded apart from it.
+    with a mark that follows, so a word's last marks are encoded apart from it. Added tokens, such as <|endoftext|>,
+    may break these rules: a text that holds one is encoded as it is.
     """
 
     marks = ".,;:!?%#$&*)\"-"
@@ -127,7 +128,7 @@ class WordEncoder:
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         size = self.tokenizer.get_vocab_size()
         self.kind = np.dtype("<u2" if size <= 1 << 16 else "<u4")
         # Vocabularies write a space as \u0120 and a line break as \u010a.
@@ -172,7 +173,7 @@ class WordEncoder:
 
     def encode(self, texts: list[str], end: int) -> list[bytes]:
         """The ids of each text and the id ``end``, as bytes."""
-        pieces = [self.cut.split(t) if self.irregular.search(t) else t.split(" ") for t in texts]
+        pieces = [[t] if any(a in t for a in self.added) else self.cut.split(t) if self.irregular.search(t) else t.split(" ") for t in texts]
         self.forget()
         words, lines = self.known[" "], self.known["\n"]
         new = {p for ps in pieces for p in ps[1:]} - words.keys()

@@ -188,7 +188,7 @@ def test_short_items_and_unspaced_scripts(spark):
 
 def test_tokens_round_trip(spark, odd, tmp_path):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    texts = ["a  b   c \n  d", " lead", "tail ", "don't stop.\n\nNow", None, "", "é ñ \u00a0 x", LONG]
+    texts = ["a  b   c \n  d", " lead", "tail ", "don't stop.\n\nNow", None, "", "é ñ \u00a0 x", "one <|endoftext|> two", "a<|endoftext|>.\n<|endoftext|> b", LONG]
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     tokens.write_tokens(rows, f"{tmp_path}/ids", path, shard_ids=50)
     tokenizer, start = Tokenizer.from_file(path), 0
