@@ -166,17 +166,22 @@ def fit_win_model(train: DataFrame, scaling: DataFrame, weights: DataFrame,
     return train.sparkSession.createDataFrame(values, "parameter string, value double")
 
 
-def predict_win(features: DataFrame, scaling: DataFrame, params: DataFrame) -> DataFrame:
-    """Objective score, predicted win probability and class for each feature row."""
+def with_forecast(rows: DataFrame, scaling: DataFrame, params: DataFrame) -> DataFrame:
+    """Add ``objective_score`` and ``predicted_winrate`` to rows that hold the eleven features."""
     s = _params(scaling, "feature", "mean", "scale")
     p = {k: v[0] for k, v in _params(params, "parameter", "value").items()}
     score = F.lit(p["intercept"])
     for c in FEATURES:
         score = score + F.lit(p[c]) * (F.col(c) - F.lit(s[c][0])) / F.lit(s[c][1])
-    out = features.withColumn("objective_score", score)
-    return out.select(*FEATURE_KEY, F.col("win").cast("int"), "objective_score",
-                      (1.0 / (1.0 + F.exp(-F.col("objective_score")))).alias("predicted_winrate"),
-                      F.when(F.col("objective_score") > 0, 1).otherwise(0).alias("prediction"))
+    return rows.withColumn("objective_score", score).withColumn(
+        "predicted_winrate", 1.0 / (1.0 + F.exp(-F.col("objective_score"))))
+
+
+def predict_win(features: DataFrame, scaling: DataFrame, params: DataFrame) -> DataFrame:
+    """Objective score, predicted win probability and class for each feature row."""
+    return with_forecast(features, scaling, params).select(
+        *FEATURE_KEY, F.col("win").cast("int"), "objective_score", "predicted_winrate",
+        F.when(F.col("objective_score") > 0, 1).otherwise(0).alias("prediction"))
 
 
 def classification_metrics(predictions: DataFrame, label: str = "win", prediction: str = "prediction") -> DataFrame:

@@ -19,7 +19,7 @@ PLAYER_COLUMNS = ["cohort", "match_id", "game_duration", "player_puuid", "partic
 STAT_COLUMNS = ["kills", "deaths", "assists", "gold", "damage", "role"]
 
 
-def _with_lanes(parts):
+def with_lanes(parts):
     lanes = F.array(*[F.lit(x) for x in LANES])
 
     # Position within the team = number of earlier entries of the same team.
@@ -40,7 +40,7 @@ def player_rows(state: DataFrame, with_stats: bool = False) -> DataFrame:
     (totalDamageDealtToChampions) and role (teamPosition, NULL when empty).
     """
     rows = matches.player_extractable(state).select(
-        "cohort", "match_id", "game_duration", _with_lanes(F.col("participants")).alias("laned"))
+        "cohort", "match_id", "game_duration", with_lanes(F.col("participants")).alias("laned"))
     rows = rows.select(
         "cohort", "match_id", "game_duration", "laned",
         F.explode("laned").alias("me"))

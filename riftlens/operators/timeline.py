@@ -139,7 +139,7 @@ def _minutes(max_minute: Column) -> Column:
     return F.when(max_minute >= 0, F.sequence(F.lit(0), max_minute)).otherwise(F.array().cast("array<int>"))
 
 
-def _frame_of(minute: Column) -> Column:
+def frame_of(minute: Column) -> Column:
     idx = F.floor(minute.cast("bigint") * F.lit(MINUTE_MS) / F.col("frame_interval")).cast("int")
     return F.least(idx, F.col("n_frames") - 1)
 
@@ -150,7 +150,7 @@ def minute_frame_map(state: DataFrame) -> DataFrame:
         "max_minute": F.floor(F.col("game_duration") / 60).cast("int"), "n_frames": F.size("frames")})
     rows = ok.select(*KEY, "max_minute", "frame_interval", "n_frames",
                      F.explode(_minutes(F.col("max_minute"))).alias("minute"))
-    return rows.select(*KEY, "max_minute", "minute", "frame_interval", _frame_of(F.col("minute")).alias("frame"))
+    return rows.select(*KEY, "max_minute", "minute", "frame_interval", frame_of(F.col("minute")).alias("frame"))
 
 
 def frame_team_totals(state: DataFrame) -> DataFrame:
@@ -169,7 +169,7 @@ def labelled_minutes(state: DataFrame) -> DataFrame:
     s = minute_states(state)
 
     def minute_struct(m):
-        frame = _frame_of(m)
+        frame = frame_of(m)
         totals = F.try_element_at(F.col("frame_totals"), frame + 1)
         fields = [m.alias("minute"), frame.alias("frame"),
                   totals["gold100"].alias("gold100"), totals["gold200"].alias("gold200"),

@@ -5,44 +5,38 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from riftlens.functions.columns import select_cohorts
+from riftlens.functions.columns import expand_cohorts
 from riftlens.operators import matches, players, timeline
 from riftlens.plans import inputs
-from riftlens.sources import files
 from riftlens.sources.tables import work_dir
+from riftlens.sources.versions import CohortTables
 
 
 def run_extract_match_tables(spark: SparkSession, tables_dir: str, out_dir: str, selector: str = "") -> DataFrame:
     """Extract the selected cohorts and store their tables under ``out_dir``; return the player rows.
 
-    Writes, each partitioned by cohort with dynamic partition overwrite (a
-    rerun replaces only the cohorts it extracts, and a rerun after a stop
-    leaves the same tables as one clean run):
+    Writes three tables (see ``CohortTables``; ``read_stored`` reads them):
 
     * ``players``: player rows with per-player statistics;
     * ``minutes``: the minute table with team 100's ``win`` label;
     * ``rejected``: matches that cannot be extracted, with the reason.
 
-    Timelines with a null or zero frame interval give no minute rows but keep
-    their player rows.  The paired documents are parsed once and persisted
-    for the three writes.
+    All three change at once. Afterwards the selected cohorts hold exactly the
+    rows of a clean run, so one without usable matches is empty; other cohorts stay as they are. A run that
+    stops early changes nothing. Timelines with a null or zero frame interval give no minute rows but keep
+    their player rows. The paired documents are parsed once and persisted for the three writes.
     """
     state = inputs.state(spark, tables_dir, selector).persist(StorageLevel.MEMORY_AND_DISK)
-    out = out_dir.rstrip("/")
+    tables = CohortTables(spark, out_dir)
     try:
-        files.write_partitioned(matches.rejected_matches(state), f"{out}/rejected")
-        rows = players.player_rows(state, with_stats=True)
-        files.write_partitioned(rows, f"{out}/players")
-        files.write_partitioned(timeline.minute_timeline(state, keep_label=True), f"{out}/minutes")
+        tables.replace({"rejected": matches.rejected_matches(state), "players": players.player_rows(state, with_stats=True),
+                        "minutes": timeline.minute_timeline(state, keep_label=True)}, expand_cohorts(selector) if selector else None)
     finally:
         state.unpersist()
-    stored = select_cohorts(spark.read.schema(rows.schema).parquet(f"{out}/players"), selector)
-    return stored.select("cohort", "match_id", "participant_id", "player_puuid", "team_id", "win", "lane",
-                         "champion", "enemy_lane_champion")
+    return tables.read("players", selector).select("cohort", "match_id", "participant_id", "player_puuid", "team_id", "win", "lane",
+                                                   "champion", "enemy_lane_champion")
 
 
 def extract_match_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the extraction job for all cohorts into a fresh folder of the shared work area."""
     return run_extract_match_tables(spark, tables_dir, work_dir(spark, "match-tables"))
-
-

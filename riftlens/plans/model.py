@@ -6,10 +6,9 @@ part of the model job, which fits on the training split only.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from riftlens.operators import deciles, model
+from riftlens.operators import deciles, model, tier_models
 from riftlens.plans import inputs
 from riftlens.plans.reports import ORIENTED_MINUTES_SQL
 from riftlens.sources import files
@@ -48,25 +47,34 @@ def class_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
     return model.class_weights(timebin_features(spark, tables_dir))
 
 
-def _fitted(spark: SparkSession, tables_dir: str):
-    feats = timebin_features(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
+def _fit(spark: SparkSession, feats: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Scaling and parameters of the model fitted on ``feats``."""
     scaling = spark.createDataFrame(model.feature_scaling(feats).collect(), "feature string, mean double, scale double")
     weights = spark.createDataFrame(model.class_weights(feats).collect(), "win int, rows bigint, weight double")
-    params = model.fit_win_model(feats, scaling, weights)
-    return feats, scaling, params
+    return scaling, model.fit_win_model(feats, scaling, weights)
+
+
+def store_win_model(spark: SparkSession, tables_dir: str, model_dir: str) -> None:
+    """Fit the model on all feature rows and store its ``scaling`` and ``parameters`` in ``model_dir``."""
+    for name, table in zip(("scaling", "parameters"), _fit(spark, timebin_features(spark, tables_dir))):
+        table.write.mode("overwrite").parquet(f"{model_dir.rstrip('/')}/{name}")
 
 
 def fit_win_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weighted logistic regression fitted on all feature rows: intercept and 11 coefficients."""
-    feats, _, params = _fitted(spark, tables_dir)
-    feats.unpersist()
-    return params
+    return _fit(spark, timebin_features(spark, tables_dir))[1]
 
 
 def predict_win(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feature rows scored with the model fitted on all rows."""
-    feats, scaling, params = _fitted(spark, tables_dir)
-    return model.predict_win(feats, scaling, params)
+    feats = timebin_features(spark, tables_dir)
+    return model.predict_win(feats, *_fit(spark, feats))
+
+
+def cross_tier_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether the same leads decide games in every tier: each tier's model judged on all tiers."""
+    feats = timebin_features(spark, tables_dir)
+    return tier_models.cross_tier_results(feats, tier_models.fit_tier_models(feats))
 
 
 def classification_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -76,9 +84,7 @@ def classification_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Features of the model fitted on all rows, ranked by |coefficient|."""
-    feats, _, params = _fitted(spark, tables_dir)
-    feats.unpersist()
-    return model.feature_importance(params)
+    return model.feature_importance(fit_win_model(spark, tables_dir))
 
 
 def objective_score(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -108,9 +114,9 @@ def run_train_win_model(spark: SparkSession, tables_dir: str, out_dir: str, test
     Builds (or reuses) the feature table stored under ``out_dir`` keyed by its
     build parameters, splits by match stratified by outcome, fits scaling and
     class weights on the training split only, fits the model, scores the test
-    split and writes its classification report and the fitted parameters.
-    Returns feature importance (``report="importance"``) or the test report
-    (``report="metrics"``).
+    split and writes its scored rows, its classification report and the fitted
+    parameters.  Returns feature importance (``report="importance"``), the test report
+    (``report="metrics"``) or the scored test rows (``report="scores"``).
     """
     out = out_dir.rstrip("/")
     feats = files.cached_table(spark, f"{out}/features/source={source_digest(spark, tables_dir)}/lo=10_hi=35_width=5_pad=false",
@@ -121,13 +127,14 @@ def run_train_win_model(spark: SparkSession, tables_dir: str, out_dir: str, test
     tagged = feats.join(split.select("match_id", "split"), "match_id")
     train = tagged.where("split = 'train'").drop("split")
     test_rows = tagged.where("split = 'test'").drop("split")
-    scaling = spark.createDataFrame(model.feature_scaling(train).collect(), "feature string, mean double, scale double")
-    weights = spark.createDataFrame(model.class_weights(train).collect(), "win int, rows bigint, weight double")
-    params = model.fit_win_model(train, scaling, weights)
+    scaling, params = _fit(spark, train)
     params.write.mode("overwrite").parquet(f"{out}/parameters")
     scaling.write.mode("overwrite").parquet(f"{out}/scaling")
-    metrics = model.classification_metrics(model.predict_win(test_rows, scaling, params))
-    files.write_report(metrics, f"{out}/test_report")
+    model.predict_win(test_rows, scaling, params).write.mode("overwrite").parquet(f"{out}/test_scores")
+    scores = spark.read.parquet(f"{out}/test_scores")
+    if report == "scores":
+        return scores
+    files.write_report(model.classification_metrics(scores), f"{out}/test_report")
     if report == "metrics":
         return files.read_report(spark, f"{out}/test_report",
                                  "label string, precision double, recall double, f1 double, support bigint")
@@ -139,6 +146,11 @@ def train_win_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_train_win_model(spark, tables_dir, work_dir(spark, "win-model"))
 
 
+def scored_test_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score and expected win rate of every feature row held out for testing, as the model job stores them."""
+    return run_train_win_model(spark, tables_dir, work_dir(spark, "win-model"), report="scores")
+
+
 # Reference SQL (DuckDB dialect, tables as views under their names) for the
 # feature table and the statistics taken from it.
 TIMEBIN_FEATURES_SQL = f"""

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from riftlens.functions.columns import select_cohorts
 from riftlens.operators import player_reports, players
 from riftlens.plans import inputs
 from riftlens.plans.timeline import PLAYER_STAT_ROWS_SQL
 from riftlens.sources import files
 from riftlens.sources.tables import work_dir
+from riftlens.sources.versions import read_stored
 
 
 def _stat_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -39,7 +39,7 @@ def champion_matchups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_player_reports(spark: SparkSession, players_path: str, out_dir: str, selector: str = "") -> DataFrame:
     """Write champion, lane and role reports from stored player tables; return champion_stats."""
-    rows = select_cohorts(spark.read.parquet(players_path), selector).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = read_stored(spark, players_path, selector).persist(StorageLevel.MEMORY_AND_DISK)
     out = out_dir.rstrip("/")
     try:
         files.write_report(player_reports.champion_stats(rows), f"{out}/champion_stats")

@@ -10,12 +10,13 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
-from riftlens.functions.columns import FEATURES, select_cohorts
-from riftlens.operators import heatmaps, timeline, winrates
+from riftlens.functions.columns import FEATURES
+from riftlens.operators import heatmaps, lanes, timeline, winrates
 from riftlens.plans import documents, inputs
 from riftlens.plans import timeline as timeline_plans
 from riftlens.sources import files
 from riftlens.sources.tables import work_dir
+from riftlens.sources.versions import read_stored
 
 WINRATE_BY_METRIC_SCHEMA = "metric string, bin bigint, win_rate double, num_samples bigint, std_win double"
 
@@ -108,17 +109,26 @@ def comeback_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return winrates.comeback_rate(timeline.labelled_minutes(inputs.state(spark, tables_dir)))
 
 
+def lane_lead_winrate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often the laner ahead in gold wins, per tier, lane and checkpoint minute."""
+    return lanes.lane_lead_winrate(lanes.lane_leads(inputs.state(spark, tables_dir)))
+
+
+def objective_gold_swing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean change of team 100's gold lead over the five minutes after it takes each objective, per tier."""
+    return lanes.objective_gold_swing(inputs.state(spark, tables_dir))
+
+
 def run_winrate_reports(spark: SparkSession, minutes_path: str, out_dir: str, selector: str = "") -> DataFrame:
     """Write every win-rate report from stored minute tables; return winrate_by_metric.
 
-    ``minutes_path`` holds the labelled minute table partitioned by cohort (as
-    written by the extraction job).  Checkpoints are computed once, persisted
+    ``minutes_path`` is the ``minutes`` table in the extraction job's folder.  Checkpoints are computed once, persisted
     and shared by all reports.  Writes, each as header-bearing UTF-8 CSV:
     ``winrate_by_minute``, ``winrate_by_metric`` (one folder per metric),
     ``final_state_means``, ``winrate_by_tier_metric`` and one
     ``tier_pivot/{metric}`` per feature.
     """
-    minutes = select_cohorts(spark.read.parquet(minutes_path), selector)
+    minutes = read_stored(spark, minutes_path, selector)
     checkpoints = winrates.checkpoint_rows(minutes).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         out = out_dir.rstrip("/")

@@ -9,6 +9,7 @@ from riftlens.plans import documents as documents_plans
 from riftlens.plans import inputs
 from riftlens.sources import documents
 from riftlens.sources.tables import work_dir
+from riftlens.sources.versions import read_stored
 
 
 def player_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -64,7 +65,7 @@ def minute_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     store = work_dir(spark, "match-tables")
     run_extract_match_tables(spark, tables_dir, store)
-    return spark.read.parquet(f"{store}/minutes").select(*timeline.MINUTE_COLUMNS)
+    return read_stored(spark, f"{store}/minutes").select(*timeline.MINUTE_COLUMNS)
 
 
 def total_kills(spark: SparkSession, tables_dir: str) -> DataFrame:

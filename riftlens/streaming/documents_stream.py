@@ -11,20 +11,21 @@ which ``DocumentStore.rejected`` reads without the repeats of replays.
 ``DocumentStore.compact`` rewrites chosen partitions down to their current
 copies when the log has grown.
 
-``stream_minute_winrates`` also keeps per-match checkpoint contributions
-(cohort, match_id, minute, win): every batch appends fresh contributions of
-the matches it touched plus one marker row per touched match, and a match's
-contributions are those of the latest batch that touched it.  Win rate per
-minute is reported from them.
+``run_match_rows`` also keeps rows derived from each match, such as its
+checkpoint results: every batch adds fresh rows of the matches it touched
+plus one marker row per touched match, and a match's rows are those of the
+latest batch that touched it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from riftlens.operators import matches, winrates
 from riftlens.operators.timeline import minute_timeline
@@ -153,46 +154,52 @@ def ingest_documents_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_ingest(spark, document_stream(spark, tables_dir), work_dir(spark, "document-store"))
 
 
-def _contributions(store: DocumentStore, keys: DataFrame, cohorts: list[str]) -> DataFrame:
-    docs = store.read(keys, cohorts)
-    by_kind = {k: docs.where(F.col("kind") == k).drop("kind") for k in DOC_TABLES}
-    state = matches.match_state(by_kind["match"], by_kind["timeline"])
-    checkpoints = winrates.checkpoint_rows(minute_timeline(state, keep_label=True))
-    return checkpoints.select("cohort", "match_id", "minute", "win")
-
-
-def latest_contributions(log: DataFrame) -> DataFrame:
-    """Checkpoint contributions of the latest batch that touched each match.
+def latest_rows(log: DataFrame) -> DataFrame:
+    """Rows of the latest batch that touched each match.
 
     The latest batch per match is a grouped maximum (combined map-side); marker
     rows (NULL minute) only record that a batch touched a match.
     """
     latest = log.groupBy("cohort", "match_id").agg(F.max("batch_id").alias("batch_id"))
-    return (log.join(latest, ["cohort", "match_id", "batch_id"], "left_semi")
-            .where(F.col("minute").isNotNull()).select("cohort", "match_id", "minute", "win"))
+    return log.join(latest, ["cohort", "match_id", "batch_id"], "left_semi").where(F.col("minute").isNotNull()).drop("batch_id")
 
 
-def run_minute_winrates(spark: SparkSession, stream: DataFrame, store_dir: str) -> DataFrame:
-    """Keep checkpoint contributions current while documents stream in; return win rate per minute."""
+def run_match_rows(spark: SparkSession, stream: DataFrame, store_dir: str, name: str, schema: str,
+                   build: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Keep the rows that ``build`` makes of each match current while documents stream in; return them.
+
+    ``build`` takes paired matches (see ``match_state``) and returns rows of ``schema`` with cohort, match_id
+    and a ``minute`` that is never null. Each batch computes the matches that it touched anew, from
+    all their stored documents, so the order of arrival doesn't matter, and a refetched document replaces
+    its match's rows. A batch writes its own folder, which a replay after a stop overwrites. Calling
+    it again with the same ``store_dir`` goes on where the last call ended.
+    """
     store = DocumentStore(spark, store_dir)
-    target = f"{store.path}/checkpoint_contributions"
+    target = f"{store.path}/{name}"
+    columns = T._parse_datatype_string(schema)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         cohorts = sorted({cohort for _, cohort in store.upsert(batch, batch_id)})
         if not cohorts:
             return
         keys = batch.where(documents.parses(F.col("body"))).select("cohort", "match_id").distinct()
-        fresh = _contributions(store, keys, cohorts)
-        markers = keys.select("cohort", "match_id", F.lit(None).cast("int").alias("minute"),
-                              F.lit(None).cast("int").alias("win"))
-        rows = fresh.select("cohort", "match_id", F.col("minute").cast("int"), F.col("win").cast("int"))
-        (rows.unionByName(markers).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-         .write.mode("append").partitionBy("cohort").parquet(target))
-
-    _run(stream, f"{store.path}/_checkpoint/minute_winrates", handle)
+        docs = store.read(keys, cohorts)
+        state = matches.match_state(*[docs.where(F.col("kind") == kind).drop("kind") for kind in DOC_TABLES])
+        rows = build(state).select(*[F.col(c.name).cast(c.dataType) for c in columns])
+        rows.unionByName(keys, allowMissingColumns=True).write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
+
+    _run(stream, f"{store.path}/_checkpoint/{name}", handle)
     if not exists(spark, target):
-        return spark.createDataFrame([], "minute int, win_rate double, num_samples bigint")
-    return winrates.winrate_by_minute(latest_contributions(spark.read.parquet(target)))
+        return spark.createDataFrame([], columns)
+    log = spark.read.schema(T.StructType([*columns, T.StructField("batch_id", T.LongType())])).parquet(target)
+    return latest_rows(log).select(*columns.names)
+
+
+def run_minute_winrates(spark: SparkSession, stream: DataFrame, store_dir: str) -> DataFrame:
+    """Keep checkpoint results current while documents stream in; return win rate per minute."""
+    rows = run_match_rows(spark, stream, store_dir, "minute_winrates", "cohort string, match_id string, minute int, win int",
+                          lambda state: winrates.checkpoint_rows(minute_timeline(state, keep_label=True)))
+    return winrates.winrate_by_minute(rows)
 
 
 def stream_minute_winrates(spark: SparkSession, tables_dir: str) -> DataFrame:

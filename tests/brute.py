@@ -230,3 +230,38 @@ def first_objectives(folder: str):
             out.append({"cohort": key[0], "match_id": key[1], "objective": group, "team": team,
                         "timestamp": ts, "winner": winner})
     return out
+
+
+def lane_leads(folder: str):
+    """(cohort, match_id, minute, lane) -> gold lead of team 100's laner, and whether each of the two won."""
+    matches, timelines = current(load(folder, "match_docs")), current(load(folder, "timeline_docs"))
+    out = {}
+    for key in set(matches) & set(timelines):
+        m, tl = matches[key], timelines[key]
+        if reasons(m, tl):
+            continue
+        frames = tl["info"]["frames"]
+        teams = {t: [p for p in m["info"]["participants"] if p["teamId"] == t] for t in (100, 200)}
+        for minute in range(15, m["info"]["gameDuration"] // 60 + 1, 5):
+            players = frames[min(minute * 60000 // interval_of(tl), len(frames) - 1)].get("participantFrames") or {}
+            for lane, a, b in zip(LANES, teams[100], teams[200]):
+                gold = [(players.get(str(p["participantId"])) or {}).get("totalGold") for p in (a, b)]
+                if None not in gold:
+                    out[*key, minute, lane] = gold[0] - gold[1], int(a.get("win") is True), int(b.get("win") is True)
+    return out
+
+
+def gold_swings(folder: str, later: int = 5):
+    """(tier, objective) -> changes of team 100's gold lead after each of its takes."""
+    matches, timelines = current(load(folder, "match_docs")), current(load(folder, "timeline_docs"))
+    lead = {(r["cohort"], r["match_id"], r["minute"]): r["gold100"] - r["gold200"] for r in minute_rows(folder)}
+    out = {}
+    for key in set(matches) & set(timelines):
+        for f in (timelines[key].get("info") or {}).get("frames") or []:
+            for e in f.get("events") or []:
+                found = classify(e)
+                if found and found[1] == (200 if e["type"] == "BUILDING_KILL" else 100):
+                    minute = max(0, -(-(e.get("timestamp") or 0) // 60000))
+                    if (*key, minute + later) in lead:
+                        out.setdefault((key[0].split("_")[0], found[0]), []).append(lead[*key, minute + later] - lead[*key, minute])
+    return out

@@ -8,6 +8,7 @@ from riftlens.operators import winrates
 from riftlens.plans import extraction, inputs, reports
 from riftlens.sources import documents
 from riftlens.sources.tables import read_table
+from riftlens.sources.versions import CohortTables, read_stored
 from riftlens.streaming import documents_stream
 
 
@@ -19,17 +20,17 @@ def test_extraction_rerun_replaces_only_its_cohorts(spark, sf_small):
     out = tempfile.mkdtemp(prefix="extract-")
     first = extraction.run_extract_match_tables(spark, sf_small, out)
     n_players = first.count()
-    n_minutes = spark.read.parquet(f"{out}/minutes").count()
+    n_minutes = read_stored(spark, f"{out}/minutes").count()
     cohort = first.select("cohort").first()[0]
     extraction.run_extract_match_tables(spark, sf_small, out, selector="")
-    assert spark.read.parquet(f"{out}/players").count() == n_players
-    assert spark.read.parquet(f"{out}/minutes").count() == n_minutes
+    assert read_stored(spark, f"{out}/players").count() == n_players
+    assert read_stored(spark, f"{out}/minutes").count() == n_minutes
     tier = cohort.split("_")[0]
     code = {"GRANDMASTER": "GM"}.get(tier, tier[0])
     division = cohort.split("_")[1] if "_" in cohort else ""
     extraction.run_extract_match_tables(spark, sf_small, out, selector=f"{code} {division}".strip())
-    assert spark.read.parquet(f"{out}/players").count() == n_players
-    assert spark.read.parquet(f"{out}/minutes").count() == n_minutes
+    assert read_stored(spark, f"{out}/players").count() == n_players
+    assert read_stored(spark, f"{out}/minutes").count() == n_minutes
 
 
 def test_winrate_reports_write_every_report(spark, sf_small):
@@ -94,7 +95,7 @@ def test_minute_timeline_query_returns_the_stored_minute_rows(spark, sf_small):
 
     stored = timeline.minute_timeline(spark, sf_small)
     assert stored.columns == timeline_ops.MINUTE_COLUMNS
-    assert any("/minutes/cohort=" in f for f in stored.inputFiles())
+    assert any("/minutes/version=" in f for f in stored.inputFiles())
     lazy = timeline_ops.minute_timeline(inputs.state(spark, sf_small))
     assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, lazy.collect()))
 
@@ -131,12 +132,12 @@ def test_document_store_batches_replays_and_compaction(spark):
     assert {r.cohort for r in store.read(cohorts=["SILVER_I"]).collect()} == {"SILVER_I"}
 
 
-def test_latest_contributions_take_the_latest_batch_per_match(spark):
+def test_latest_rows_take_the_latest_batch_per_match(spark):
     log = spark.createDataFrame(
         [("GOLD_I", "M1", 15, 1, 0), ("GOLD_I", "M1", 20, 1, 0), ("GOLD_I", "M1", None, None, 0),
          ("GOLD_I", "M1", 15, 0, 3), ("GOLD_I", "M1", None, None, 3),
          ("GOLD_I", "M2", 15, 1, 1), ("GOLD_I", "M2", None, None, 1), ("GOLD_I", "M2", None, None, 2)],
         "cohort string, match_id string, minute int, win int, batch_id bigint")
-    got = sorted(map(tuple, documents_stream.latest_contributions(log).collect()))
+    got = sorted(map(tuple, documents_stream.latest_rows(log).collect()))
     # M1 was refetched in batch 3 with one checkpoint left; M2's batch 2 left it none.
     assert got == [("GOLD_I", "M1", 15, 0)]
