@@ -18,6 +18,8 @@ KEY = ["cohort", "match_id"]
 # Rejection reasons that also remove a match's player rows; a bad frame
 # interval only removes its timeline rows.
 PLAYER_REASONS = ["team_size", "unknown_team", "unknown_frame_participant", "no_frames"]
+# Types of the events that kill and objective counters read.
+COUNTED_EVENTS = ["CHAMPION_KILL", "ELITE_MONSTER_KILL", "KILL_PREDEFINED_TARGET", "BUILDING_KILL"]
 REASONS = PLAYER_REASONS + ["bad_interval"]
 
 
@@ -104,14 +106,28 @@ def match_state(match_docs: DataFrame, timeline_docs: DataFrame) -> DataFrame:
     Columns: key, ``game_duration``, ``participants``, ``winner``, ``win``,
     ``frame_interval``, ``interval_ok``, ``frames`` and ``reasons`` (the
     rejection rules the match breaks, empty when it can be extracted).
+    The frames hold only events that a counter reads.
     """
     m = match_rows(match_docs)
-    t = documents.parsed_timelines(timeline_docs).drop("fetched_at")
+    t = documents.parsed_timelines(timeline_docs, COUNTED_EVENTS).drop("fetched_at")
     joined = m.join(t, KEY, "inner")
     return joined.withColumn(
         "reasons", _rejection_reasons(F.col("participants"), F.col("frames"), F.col("interval_ok")))
 
 
+def listed_state(listed: DataFrame, match_docs: DataFrame, timeline_docs: DataFrame) -> DataFrame:
+    """``listed`` matches (one row per key) with what is stored of them: the columns of ``match_state``, ``has_match`` and ``has_timeline``.
+
+    A match that lacks a current copy has NULL ``reasons``, and so is neither extracted nor rejected.
+    """
+    m = match_rows(match_docs).withColumn("has_match", F.lit(True))
+    t = documents.parsed_timelines(timeline_docs, COUNTED_EVENTS).drop("fetched_at").withColumn("has_timeline", F.lit(True))
+    both = F.col("has_match") & F.col("has_timeline")
+    rows = listed.join(m, KEY, "left").join(t, KEY, "left").withColumns(
+        {c: F.coalesce(F.col(c), F.lit(False)) for c in ("has_match", "has_timeline")})
+    return rows.withColumn("reasons", F.when(both, _rejection_reasons(F.col("participants"), F.col("frames"), F.col("interval_ok"))))
+
+
 def rejected_matches(state: DataFrame) -> DataFrame:
     """One row per (cohort, match_id, reason) for each rule a paired match breaks."""
     return state.select(*KEY, F.explode("reasons").alias("reason"))
@@ -124,4 +140,4 @@ def player_extractable(state: DataFrame) -> DataFrame:
 
 def timeline_extractable(state: DataFrame) -> DataFrame:
     """Matches that break no rule, so their minute rows can be extracted."""
-    return state.where(F.size("reasons") == 0)
+    return state.where(F.col("reasons").isNotNull() & (F.size("reasons") == 0))

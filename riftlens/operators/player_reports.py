@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riftlens.functions.columns import kda
+from riftlens.functions.columns import kda, major_tier
 
 
 def _games(df_win: str = "win"):
@@ -31,6 +31,12 @@ def champion_stats(players: DataFrame) -> DataFrame:
                       "avg_damage", _winrate_pct()).orderBy(F.col("games").desc(), "champion")
 
 
+def champion_tier_stats(players: DataFrame) -> DataFrame:
+    """Per tier and champion: games, wins and win rate in percent."""
+    agg = players.where(F.col("champion").isNotNull()).groupBy(major_tier("cohort").alias("tier"), "champion").agg(*_games())
+    return agg.select("tier", "champion", "games", "wins", _winrate_pct())
+
+
 def lane_stats(players: DataFrame) -> DataFrame:
     """Per lane: games, wins, win rate in percent, mean KDA and mean kills, deaths, assists."""
     agg = players.where(F.col("lane").isNotNull()).groupBy("lane").agg(

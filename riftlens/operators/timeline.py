@@ -69,11 +69,11 @@ def attributed_kills(state: DataFrame) -> DataFrame:
     """CHAMPION_KILL events whose killer is a participant, with the killer's team."""
     framed = matches.timeline_extractable(state).select(
         *KEY, "participants", F.posexplode("frames").alias("frame", "f"))
-    ev = framed.select(*KEY, "participants", "frame", F.posexplode("f.events").alias("seq", "e"))
+    ev = framed.select(*KEY, "participants", "frame", F.explode("f.events").alias("e"))
     killer = F.try_element_at(
         F.filter("participants", lambda p: p["participantId"] == F.col("e.killerId")), F.lit(1))
     return (ev.where(F.col("e.type") == "CHAMPION_KILL")
-            .select(*KEY, F.col("frame").cast("int"), F.col("seq").cast("int"),
+            .select(*KEY, F.col("frame").cast("int"), F.col("e.seq").cast("int").alias("seq"),
                     F.coalesce(F.col("e.timestamp"), F.lit(0).cast("bigint")).alias("timestamp"),
                     F.col("e.killerId").alias("killer_id"), killer["teamId"].alias("team"))
             .where(F.col("team").isNotNull()))

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riftlens.functions.columns import select_cohorts
-from riftlens.operators import crawl, matches, sampling
+from riftlens.functions.columns import expand_cohorts, select_cohorts
+from riftlens.operators import crawl, matches, players, sampling, timeline
 from riftlens.plans import documents, inputs
 from riftlens.sources import files, ladder
-from riftlens.sources.tables import read_table, work_dir
+from riftlens.sources.tables import read_table, stored, work_dir
+from riftlens.sources.versions import CohortTables
 
 
 def ladder_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -87,6 +89,49 @@ def collect_match_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_collect_match_ids(spark, tables_dir, work_dir(spark, "collection"))
 
 
+def run_collect_cohorts(spark: SparkSession, tables_dir: str, out_dir: str, selector: str = "", n_players: int | None = None,
+                        n_matches: int | None = None, seed: int = 42) -> DataFrame:
+    """From ladder players to stored player and minute tables, for the cohorts that ``selector`` chooses (default: all).
+
+    A cohort's matches are the solo-ranked ones that its ladder players list; ``n_players`` and ``n_matches`` may limit the
+    players per cohort and the matches per player. Tables under ``out_dir`` (see ``CohortTables``), which change together and
+    keep the rows of other cohorts: ``ladder_players``, ``players``, ``minutes``, ``rejected``, ``matches`` (the returned rows)
+    and ``to_fetch`` (listed matches that lack a document, the work list of the next fetch).
+
+    Returns cohort, match_id, found_by (players that list it), has_match, has_timeline, players and minutes (rows stored).
+    """
+    entries = select_cohorts(ladder_entries(spark, tables_dir), selector)
+    sample = entries.select("cohort", "puuid").distinct() if n_players is None else sampling.sample_players(entries, n_players, seed)
+    sample = stored(sample.select("cohort", "puuid"), "ladder-players")
+    history = select_cohorts(read_table(spark, tables_dir, "match_history"), selector)
+    if n_matches is None:
+        ranked = history.where("queue_id = 420 and game_type = 'ranked'").join(sample, ["cohort", "puuid"])
+    else:
+        ranked = sampling.recent_ranked_matches(history, sample, n_matches)
+    listed = sampling.distinct_cohort_matches(ranked)
+    state = matches.listed_state(listed, inputs.match_docs(spark, tables_dir, selector), inputs.timeline_docs(spark, tables_dir, selector))
+    state = state.persist(StorageLevel.MEMORY_AND_DISK)
+    tables = CohortTables(spark, out_dir)
+    try:
+        has_players = F.coalesce(~F.arrays_overlap("reasons", F.array(*[F.lit(r) for r in matches.PLAYER_REASONS])), F.lit(False))
+        has_minutes = F.coalesce((F.size("reasons") == 0) & F.col("reasons").isNotNull() & (F.col("game_duration") >= 0), F.lit(False))
+        found = state.select("cohort", "match_id", "found_by", "has_match", "has_timeline",
+                             F.when(has_players, F.size("participants")).otherwise(0).cast("bigint").alias("players"),
+                             F.when(has_minutes, F.floor(F.col("game_duration") / 60) + 1).otherwise(0).cast("bigint").alias("minutes"))
+        tables.replace({"ladder_players": sample, "players": players.player_rows(state, with_stats=True), "minutes": timeline.minute_timeline(state, keep_label=True),
+                        "rejected": matches.rejected_matches(state), "matches": found,
+                        "to_fetch": found.where("not (has_match and has_timeline)").select("cohort", "match_id", "has_match", "has_timeline")},
+                       expand_cohorts(selector) if selector else None)
+    finally:
+        state.unpersist()
+    return tables.read("matches", selector)
+
+
+def collect_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Collect all cohorts into a fresh folder of the shared work area."""
+    return run_collect_cohorts(spark, tables_dir, work_dir(spark, "cohorts"))
+
+
 def crawl_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per cohort: players, listed matches, stored documents, usable pairs and rejects."""
     md, td = inputs.match_docs(spark, tables_dir), inputs.timeline_docs(spark, tables_dir)

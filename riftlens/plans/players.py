@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riftlens.operators import player_reports, players
 from riftlens.plans import inputs
@@ -32,25 +33,35 @@ def role_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return player_reports.role_stats(_stat_rows(spark, tables_dir))
 
 
+def champion_tier_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Games, wins and win rate in percent of each champion in each tier."""
+    return player_reports.champion_tier_stats(_stat_rows(spark, tables_dir))
+
+
 def champion_matchups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Champion against opposing laner champion, per lane."""
     return player_reports.champion_matchups(_stat_rows(spark, tables_dir))
 
 
+REPORT_SCHEMAS = {
+    "champion_stats": "champion string, games bigint, wins bigint, avg_kills double, avg_deaths double, avg_assists double, avg_gold double, "
+                      "avg_damage double, winrate double",
+    "lane_stats": "lane string, games bigint, wins bigint, winrate double, avg_kda double, avg_kills double, avg_deaths double, avg_assists double",
+    "role_stats": "role string, games bigint, wins bigint, winrate double, avg_kills double, avg_deaths double, avg_assists double",
+}
+
+
 def run_player_reports(spark: SparkSession, players_path: str, out_dir: str, selector: str = "") -> DataFrame:
     """Write champion, lane and role reports from stored player tables; return champion_stats."""
     rows = read_stored(spark, players_path, selector).persist(StorageLevel.MEMORY_AND_DISK)
     out = out_dir.rstrip("/")
     try:
-        files.write_report(player_reports.champion_stats(rows), f"{out}/champion_stats")
-        files.write_report(player_reports.lane_stats(rows), f"{out}/lane_stats")
-        files.write_report(player_reports.role_stats(rows), f"{out}/role_stats")
+        files.write_report(player_reports.champion_stats(rows), f"{out}/champion_stats", order=[F.desc("games"), "champion"])
+        files.write_report(player_reports.lane_stats(rows), f"{out}/lane_stats", order=[F.desc("games"), "lane"])
+        files.write_report(player_reports.role_stats(rows), f"{out}/role_stats", order=[F.desc("games"), "role"])
     finally:
         rows.unpersist()
-    return files.read_report(
-        spark, f"{out}/champion_stats",
-        "champion string, games bigint, wins bigint, avg_kills double, avg_deaths double, "
-        "avg_assists double, avg_gold double, avg_damage double, winrate double")
+    return files.read_report(spark, f"{out}/champion_stats", REPORT_SCHEMAS["champion_stats"])
 
 
 def player_reports_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,19 +6,26 @@ so the JSON documents are parsed once per crawl, not once per report.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
 
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from riftlens.functions.columns import FEATURES
 from riftlens.operators import heatmaps, lanes, timeline, winrates
 from riftlens.plans import documents, inputs
 from riftlens.plans import timeline as timeline_plans
 from riftlens.sources import files
-from riftlens.sources.tables import work_dir
+from riftlens.sources.tables import stored, work_dir
 from riftlens.sources.versions import read_stored
 
 WINRATE_BY_METRIC_SCHEMA = "metric string, bin bigint, win_rate double, num_samples bigint, std_win double"
+WINRATE_SCHEMAS = {
+    "winrate_by_minute": "minute int, win_rate double, num_samples bigint",
+    "winrate_by_metric": "bin bigint, win_rate double, num_samples bigint, std_win double, metric string",
+    "winrate_by_tier_metric": "tier string, metric string, diff_bin bigint, win_rate double, num_samples bigint",
+}
 
 
 def _checkpoints(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -71,7 +78,7 @@ def winrate_by_tier_metric(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def tier_pivot(spark: SparkSession, tables_dir: str, metric: str = "goldDiff") -> DataFrame:
     """Tier x lead-bin win-rate matrix for one feature."""
-    return winrates.tier_pivot(winrate_by_tier_metric(spark, tables_dir), metric)
+    return winrates.tier_pivot(stored(winrate_by_tier_metric(spark, tables_dir), "tier-rates"), metric)
 
 
 def objective_curves(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -126,21 +133,21 @@ def run_winrate_reports(spark: SparkSession, minutes_path: str, out_dir: str, se
     and shared by all reports.  Writes, each as header-bearing UTF-8 CSV:
     ``winrate_by_minute``, ``winrate_by_metric`` (one folder per metric),
     ``final_state_means``, ``winrate_by_tier_metric`` and one
-    ``tier_pivot/{metric}`` per feature.
+    ``tier_pivot/{metric}`` per feature. Lines are in reading order.
     """
     minutes = read_stored(spark, minutes_path, selector)
     checkpoints = winrates.checkpoint_rows(minutes).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         out = out_dir.rstrip("/")
-        files.write_report(winrates.winrate_by_minute(checkpoints), f"{out}/winrate_by_minute")
+        files.write_report(winrates.winrate_by_minute(checkpoints), f"{out}/winrate_by_minute", order=["minute"])
         by_metric = winrates.winrate_by_metric(checkpoints)
-        files.write_report(by_metric, f"{out}/winrate_by_metric", by="metric")
-        files.write_report(winrates.final_state_means(checkpoints), f"{out}/final_state_means")
+        files.write_report(by_metric, f"{out}/winrate_by_metric", by="metric", order=["bin"])
+        files.write_report(winrates.final_state_means(checkpoints), f"{out}/final_state_means", order=["win"])
         tier_rates = winrates.winrate_by_tier_metric(checkpoints)
-        files.write_report(tier_rates, f"{out}/winrate_by_tier_metric")
+        files.write_report(tier_rates, f"{out}/winrate_by_tier_metric", order=["metric", "tier", "diff_bin"])
         stored_rates = files.read_report(
             spark, f"{out}/winrate_by_tier_metric",
-            "tier string, metric string, diff_bin bigint, win_rate double, num_samples bigint")
+            WINRATE_SCHEMAS["winrate_by_tier_metric"])
         for metric in FEATURES:
             files.write_report(winrates.tier_pivot(stored_rates, metric), f"{out}/tier_pivot/{metric}")
     finally:
@@ -158,6 +165,65 @@ def winrate_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_winrate_reports(spark, f"{store}/minutes", work_dir(spark, "winrate-reports"))
 
 
+def run_minute_lead_reports(spark: SparkSession, minutes_path: str, out_dir: str, selector: str = "") -> DataFrame:
+    """Write both heatmaps and the objective curves from a stored minute table; return all their rows.
+
+    ``minutes_path`` is the ``minutes`` table in the extraction job's folder, so no document is read again. The
+    heatmaps get one folder per tier, the curves one per tier and metric. Columns: metric,
+    tier, lead, minute, samples, win_rate.
+    """
+    oriented = winrates.oriented_features(read_stored(spark, minutes_path, selector))
+    made = {"gold_heatmap": (heatmaps.gold_heatmap(oriented), "bin_low", ["tier"]),
+            "kill_heatmap": (heatmaps.kill_heatmap(oriented), "bin", ["tier"]),
+            "objective_curves": (winrates.objective_curves(winrates.metric_rows(oriented)), "diff", ["tier", "metric"])}
+    metric = {"gold_heatmap": F.lit("goldDiff"), "kill_heatmap": F.lit("totalKillDiff"), "objective_curves": F.col("metric")}
+    parts = []
+    for name, (report, lead, by) in made.items():
+        path = f"{out_dir.rstrip('/')}/{name}"
+        files.write_report(report, path, by=by, order=[lead, "minute"])
+        parts.append(files.read_report(spark, path, report.schema).select(
+            metric[name].alias("metric"), "tier", F.col(lead).cast("bigint").alias("lead"), "minute", "samples", "win_rate"))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def minute_lead_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Extract minute tables from the stored documents, then write the heatmaps and curves of every tier."""
+    from riftlens.plans.extraction import run_extract_match_tables
+
+    store = work_dir(spark, "match-tables")
+    run_extract_match_tables(spark, tables_dir, store)
+    return run_minute_lead_reports(spark, f"{store}/minutes", work_dir(spark, "minute-lead-reports"))
+
+
+def ordered_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the player and win-rate reports in reading order; return their lines, numbered in that order.
+
+    Columns: report, line (from 1 in each report), name (champion, lane or role), tier, metric, minute, lead, samples, win_rate.
+    """
+    from riftlens.plans.extraction import run_extract_match_tables
+    from riftlens.plans.players import REPORT_SCHEMAS, run_player_reports
+
+    store, out = work_dir(spark, "match-tables"), work_dir(spark, "ordered-reports")
+    run_extract_match_tables(spark, tables_dir, store)
+    run_player_reports(spark, f"{store}/players", out)
+    run_winrate_reports(spark, f"{store}/minutes", out)
+    people = {"lead": None, "samples": "games", "win_rate": "winrate"}
+    kinds = {
+        "champion_stats": ([F.desc("games"), "champion"], {"name": "champion", **people}), "lane_stats": ([F.desc("games"), "lane"], {"name": "lane", **people}),
+        "role_stats": ([F.desc("games"), "role"], {"name": "role", **people}), "winrate_by_minute": (["minute"], {"minute": "minute"}),
+        "winrate_by_metric": (["metric", "bin"], {"metric": "metric", "lead": "bin"}),
+        "winrate_by_tier_metric": (["metric", "tier", "diff_bin"], {"metric": "metric", "tier": "tier", "lead": "diff_bin"})}
+    types = {"name": "string", "tier": "string", "metric": "string", "minute": "int", "lead": "bigint", "samples": "bigint", "win_rate": "double"}
+    schemas, parts = REPORT_SCHEMAS | WINRATE_SCHEMAS, []
+    for report, (order, columns) in kinds.items():
+        columns = {"samples": "num_samples", "win_rate": "win_rate"} | columns
+        line = F.row_number().over(Window.orderBy(*order)).cast("bigint")  # a report has few lines
+        parts.append(files.read_report(spark, f"{out}/{report}", schemas[report]).select(
+            F.lit(report).alias("report"), line.alias("line"),
+            *[(F.col(columns[c]) if columns.get(c) else F.lit(None)).cast(t).alias(c) for c, t in types.items()]))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def report_csv_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write winrate_by_metric as CSV, one folder per metric, and read it back."""
     folder = work_dir(spark, "report-csv")

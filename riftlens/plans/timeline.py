@@ -77,7 +77,7 @@ def total_kills(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def wide_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The minute table in the wide one-row-per-match interchange layout."""
-    return reshape.wide_timeline(timeline.minute_timeline(inputs.state(spark, tables_dir)))
+    return reshape.wide_timeline(minute_timeline(spark, tables_dir))
 
 
 def wide_to_long(spark: SparkSession, tables_dir: str) -> DataFrame:

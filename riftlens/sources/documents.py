@@ -5,10 +5,16 @@ object.  The *current copy* of a (cohort, match_id) is its usable row with the
 latest ``fetched_at``; ties take the smallest body text.  Repeated rows and late
 refetches therefore collapse to one row, while the same match stored under two
 cohorts stays twice.
+
+Documents are parsed once, where they are read, and only what was parsed is
+shuffled. A body's text travels along only where it may decide between copies
+fetched at the same time.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +22,9 @@ from riftlens import schemas
 
 KEY = ["cohort", "match_id"]
 
+#: Places in the bitmap of repeated fetches: at most 16 MB, however many documents there are.
+PLACES = 1 << 27
+
 
 def parses(body: Column) -> Column:
     """True when ``body`` is non-null and parses as a JSON object (not ``null``, an array or a scalar)."""
@@ -40,32 +49,66 @@ def current_copies(docs: DataFrame, key: list[str] | None = None, checked: bool
             .drop("_copy"))
 
 
+def with_tie_text(docs: DataFrame) -> DataFrame:
+    """Add ``tie``: the body where another row may have the same cohort, match_id and fetched_at, else NULL.
+
+    Such rows are found from the three narrow columns and marked in a bitmap of fixed size,
+    which every task gets. Where two keys share a place in it, a body travels needlessly, but none that is needed is missing.
+    """
+    when = [*KEY, "fetched_at"]
+    place = F.pmod(F.xxhash64(*when), F.lit(PLACES)) + 1
+    part, bit = F.bitmap_bucket_number(place), F.bitmap_bit_position(place)
+    repeated = docs.groupBy(*when).count().where("count > 1")
+    marks = repeated.groupBy(part.alias("_part")).agg(F.bitmap_construct_agg(bit).alias("_marks"))
+    rows = docs.withColumns({"_part": part, "_bit": bit}).join(F.broadcast(marks), "_part", "left")
+    byte = F.conv(F.hex(F.expr("substring(_marks, cast(_bit div 8 as int) + 1, 1)")), 16, 10).cast("int")
+    marked = F.expr("_marks is not null") & (byte.bitwiseAND(F.expr("shiftleft(1, cast(_bit % 8 as int))")) != 0)
+    return rows.withColumn("tie", F.when(marked, F.col("body"))).select(*docs.columns, "tie")
+
+
+def current_parsed(docs: DataFrame, schema: str, content: Callable[[Column], dict[str, Column]]) -> DataFrame:
+    """Key, ``fetched_at`` and the columns that ``content`` takes from the parsed document, for each current copy.
+
+    Like ``current_copies`` a top-1 window with a partial group limit before the shuffle. Unusable rows sort last instead of being
+    filtered first, which would parse them twice.
+    """
+    doc = F.from_json("body", schema, schemas.JSON_OPTIONS)
+    parsed = with_tie_text(docs.select(*KEY, "fetched_at", "body")).select(*KEY, "fetched_at", "tie", doc.alias("doc"))
+    usable = F.col("doc").isNotNull() & F.col(f"doc.{schemas.CORRUPT}").isNull()
+    rows = parsed.select(*KEY, "fetched_at", "tie", usable.alias("_usable"), *[c.alias(n) for n, c in content(F.col("doc")).items()])
+    order = Window.partitionBy(*KEY).orderBy(F.col("_usable").desc(), F.col("fetched_at").desc(), F.col("tie").asc())
+    return (rows.withColumn("_copy", F.row_number().over(order)).where((F.col("_copy") == 1) & F.col("_usable"))
+            .drop("_copy", "_usable", "tie"))
+
+
 def parsed_matches(match_docs: DataFrame) -> DataFrame:
     """Current match copies with the parsed document in column ``doc``."""
-    return (current_copies(match_docs.select("cohort", "match_id", "fetched_at", "body"))
-            .select("cohort", "match_id", "fetched_at",
-                    F.from_json("body", schemas.MATCH_DOC_SCHEMA, schemas.JSON_OPTIONS).alias("doc")))
+    return current_parsed(match_docs, schemas.MATCH_DOC_SCHEMA, lambda doc: {"doc": doc})
 
 
-def parsed_timelines(timeline_docs: DataFrame) -> DataFrame:
-    """Current timeline copies with the parsed document in ``doc``.
+def parsed_timelines(timeline_docs: DataFrame, event_types: list[str] | None = None) -> DataFrame:
+    """Current timeline copies with their frames.
 
     Adds ``frame_interval`` (absent key read as 60000, explicit null kept as
-    NULL), ``interval_ok`` (absent or positive) and ``frames``.
+    NULL), ``interval_ok`` (absent or positive) and ``frames``. With
+    ``event_types`` only such events are kept. Every event has its position in its frame as ``seq``.
     """
-    parsed = (current_copies(timeline_docs.select("cohort", "match_id", "fetched_at", "body"))
-              .select("cohort", "match_id", "fetched_at",
-                      F.from_json("body", schemas.TIMELINE_DOC_SCHEMA, schemas.JSON_OPTIONS).alias("doc")))
-    raw = F.col("doc.info.frameInterval")
-    interval = (F.when(raw.isNull(), F.lit(60000).cast("bigint"))
-                .when(F.expr("is_variant_null(doc.info.frameInterval)"), F.lit(None).cast("bigint"))
-                .otherwise(F.expr("try_variant_get(doc.info.frameInterval, '$', 'bigint')")))
-    return parsed.select(
-        "cohort", "match_id", "fetched_at",
-        interval.alias("frame_interval"),
-        F.coalesce(interval > 0, F.lit(False)).alias("interval_ok"),
-        F.coalesce(F.col("doc.info.frames"), F.array()).alias("frames"),
-    )
+    def content(doc: Column) -> dict[str, Column]:
+        raw = doc["info"]["frameInterval"]
+        interval = (F.when(raw.isNull(), F.lit(60000).cast("bigint"))
+                    .when(F.is_variant_null(raw), F.lit(None).cast("bigint"))
+                    .otherwise(F.try_variant_get(raw, "$", "bigint")))
+
+        def events(frame: Column) -> Column:
+            placed = F.transform(frame["events"], lambda e, i: e.withField("seq", i))
+            return placed if event_types is None else F.filter(placed, lambda e: e["type"].isin(event_types))
+
+        frames = F.transform(doc["info"]["frames"], lambda f: F.struct(
+            f["timestamp"].alias("timestamp"), f["participantFrames"].alias("participantFrames"), events(f).alias("events")))
+        return {"frame_interval": interval, "frames": F.coalesce(frames, F.array())}
+
+    rows = current_parsed(timeline_docs, schemas.TIMELINE_DOC_SCHEMA, content)
+    return rows.select(*KEY, "fetched_at", "frame_interval", F.coalesce(F.col("frame_interval") > 0, F.lit(False)).alias("interval_ok"), "frames")
 
 
 def parse_match_docs(match_docs: DataFrame) -> DataFrame:
@@ -113,19 +156,17 @@ def validate_documents(match_docs: DataFrame, timeline_docs: DataFrame) -> DataF
         # One parse per pass gives both the validity check and metadata.matchId.
         meta = F.from_json("body", f"struct<metadata: struct<matchId: string>, {schemas.CORRUPT}: string>",
                            schemas.JSON_OPTIONS)
-        rank_key = F.struct((-F.unix_micros("fetched_at")).alias("t"), F.col("body").alias("b"))
-        parsed = docs.select("cohort", "match_id", "fetched_at", "body", meta.alias("_meta"))
-        rows = parsed.select("cohort", "match_id", "fetched_at", "body",
-                             F.col("_meta.metadata.matchId").alias("doc_match_id"),
-                             (F.col("body").isNotNull() & F.col("_meta").isNotNull()
-                              & F.col(f"_meta.{schemas.CORRUPT}").isNull()).alias("usable"),
-                             rank_key.alias("rank_key"))
+        parsed = with_tie_text(docs.select(*KEY, "fetched_at", "body")).select(
+            *KEY, "fetched_at", "tie", F.col("body").isNotNull().alias("has_body"), meta.alias("_meta"))
+        rows = parsed.select(*KEY, "fetched_at", "has_body", F.col("_meta.metadata.matchId").alias("doc_match_id"),
+                             (F.col("_meta").isNotNull() & F.col(f"_meta.{schemas.CORRUPT}").isNull()).alias("usable"),
+                             F.struct((-F.unix_micros("fetched_at")).alias("t"), F.col("tie").alias("b")).alias("rank_key"))
         best = (rows.where("usable").groupBy(*KEY).agg(F.min("rank_key").alias("best_key")))
         flagged = rows.join(best, KEY, "left").select(
             "cohort", "match_id", "fetched_at",
             F.array(
-                F.when(F.col("body").isNull(), F.lit("null_body")),
-                F.when(F.col("body").isNotNull() & ~F.col("usable"), F.lit("bad_json")),
+                F.when(~F.col("has_body"), F.lit("null_body")),
+                F.when(F.col("has_body") & ~F.col("usable"), F.lit("bad_json")),
                 F.when(F.col("usable") & ~F.coalesce(F.col("doc_match_id") == F.col("match_id"),
                                                      F.lit(False)), F.lit("id_mismatch")),
                 F.when(F.coalesce(F.col("best_key") < F.col("rank_key"), F.lit(False)), F.lit("superseded")),

@@ -22,19 +22,30 @@ def write_partitioned(df: DataFrame, path: str, by: str = "cohort", fmt: str = "
      .options(**options).partitionBy(by).save(path))
 
 
-#: Keep outer spaces, quotes and line breaks of text as they are.
-EXACT_TEXT = {"header": True, "encoding": "UTF-8", "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+#: Keep outer spaces, quotes, line breaks and empty text as they are. NULL is written as \N.
+EXACT_TEXT = {"header": True, "encoding": "UTF-8", "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+              "nullValue": "\\N"}
 
 
-def write_report(df: DataFrame, path: str, by: str | None = None) -> None:
-    """Write a report as header-bearing UTF-8 CSV, optionally one folder per ``by`` value.
+def _texts(df: DataFrame, change) -> DataFrame:
+    names = [f.name for f in df.schema if isinstance(f.dataType, T.StringType)]
+    return df.withColumns({n: change(F.col(f"`{n}`")) for n in names}) if names else df
 
-    A report is always rewritten whole, so the folder is replaced (static
+
+def write_report(df: DataFrame, path: str, by: str | list[str] | None = None, order: list | None = None) -> None:
+    """Write a report as header-bearing UTF-8 CSV, optionally one folder per value of the ``by`` columns.
+
+    With ``order`` its lines are sorted by these columns in a single file (per folder), so use that only for
+    reports whose size doesn't grow with the matches. Text that starts with a backslash gets one more, so that none reads as NULL. A
+    report is always rewritten whole, so the folder is replaced (static
     overwrite); an empty report still leaves a committed, empty folder.
     """
-    writer = df.write.mode("overwrite").options(**EXACT_TEXT)
+    by = [by] if isinstance(by, str) else by or []
+    if order:
+        df = df.repartition(1).sortWithinPartitions(*by, *order)
+    writer = _texts(df, lambda c: F.when(c.startswith("\\"), F.concat(F.lit("\\"), c)).otherwise(c)).write.mode("overwrite").options(**EXACT_TEXT)
     if by:
-        writer = writer.option("partitionOverwriteMode", "static").partitionBy(by)
+        writer = writer.option("partitionOverwriteMode", "static").partitionBy(*by)
     writer.csv(path)
 
 
@@ -45,7 +56,8 @@ def read_report(spark: SparkSession, path: str, schema: T.StructType | str) -> D
     declared ``schema`` fixes the types, including those of partition columns.
     """
     schema = schema if isinstance(schema, T.StructType) else T._parse_datatype_string(schema)
-    return spark.read.schema(schema).options(**EXACT_TEXT).option("multiLine", True).csv(path)
+    rows = spark.read.schema(schema).options(**EXACT_TEXT).option("multiLine", True).csv(path)
+    return _texts(rows, lambda c: F.when(c.startswith("\\"), F.substring(c, 2, 1 << 30)).otherwise(c))
 
 
 def write_player_lists(players: DataFrame, path: str) -> None:

@@ -39,6 +39,13 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet in a fresh folder of the shared work area and read it back, so that later steps don't compute it again."""
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def source_digest(spark: SparkSession, source: str) -> str:
     """A short name for a folder of tables as it is now: its path, and the name, size and time of each file."""
     jvm = spark.sparkContext._jvm
@@ -86,4 +93,4 @@ def list_files(spark: SparkSession, folder: str) -> list[str]:
     return sorted(st.getPath().getName() for st in fs.listStatus(hpath))
 
 
-__all__ = ["read_table", "shared_dir", "work_dir", "keyed_dir", "source_digest", "local_path", "exists", "list_files"]
+__all__ = ["read_table", "shared_dir", "work_dir", "stored", "keyed_dir", "source_digest", "local_path", "exists", "list_files"]
