@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Callable
 from functools import reduce
 
 from py4j.protocol import Py4JJavaError
@@ -24,39 +25,55 @@ from riftlens.sources.tables import list_files
 ATTEMPTS = 20
 
 
-class CohortTables:
-    """The tables under ``root``, each with a column ``cohort``."""
+class Manifest:
+    """A small JSON object in ``folder``, changed by adding numbered files; the last complete one counts."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.root = root.rstrip("/")
-        self.manifests = f"{self.root}/_manifests"
+        self.folder = folder
 
-    def _latest(self) -> tuple[int, dict]:
-        """Number of the last manifest, and the tables that the last complete one names."""
-        names = list_files(self.spark, self.manifests)
+    def latest(self) -> tuple[int, dict]:
+        """Number of the last file, and the content of the last complete one."""
+        names = list_files(self.spark, self.folder)
         for name in reversed(names):
             try:
-                found = json.loads(self.spark.read.text(f"{self.manifests}/{name}", wholetext=True).first()[0])
+                found = json.loads(self.spark.read.text(f"{self.folder}/{name}", wholetext=True).first()[0])
                 return int(names[-1].split(".")[0]), found
             except (TypeError, ValueError):  # its writer stopped while writing it
                 continue
         return (int(names[-1].split(".")[0]) if names else 0), {}
 
-    def _publish(self, number: int, tables: dict) -> bool:
-        """Write manifest ``number``, unless another run has taken it."""
+    def publish(self, number: int, content: dict) -> bool:
+        """Write file ``number``, unless another run has taken it."""
         jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(f"{self.manifests}/{number:010d}.json")
+        path = jvm.org.apache.hadoop.fs.Path(f"{self.folder}/{number:010d}.json")
         try:
             out = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).create(path, False)
         except Py4JJavaError as error:
             if "exist" in str(error.java_exception):
                 return False
             raise
-        out.write(bytearray(json.dumps(tables).encode()))
+        out.write(bytearray(json.dumps(content).encode()))
         out.close()
         return True
 
+    def change(self, update: Callable[[dict], dict]) -> None:
+        """Publish what ``update`` makes of the current content; start again if another run was faster."""
+        for _ in range(ATTEMPTS):
+            last, content = self.latest()
+            if self.publish(last + 1, update(content)):
+                return
+        raise RuntimeError(f"other runs kept changing {self.folder}")
+
+
+class CohortTables:
+    """The tables under ``root``, each with a column ``cohort``."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.manifest = Manifest(spark, f"{self.root}/_manifests")
+
     def replace(self, tables: dict[str, DataFrame], cohorts: list[str] | None = None) -> None:
         """Store ``tables`` in place of the rows that ``cohorts`` (default: all) had in them.
 
@@ -68,14 +85,14 @@ class CohortTables:
             path = f"{self.root}/{name}/version={version}"
             df.hint("rebalance", F.col("cohort")).write.partitionBy("cohort").parquet(path)
             written[name] = [f.split("=", 1)[1] for f in list_files(self.spark, path) if f.startswith("cohort=")]
-        for _ in range(ATTEMPTS):
-            last, current = self._latest()
+
+        def switched(current: dict) -> dict:
             for name, found in written.items():
                 kept = {} if cohorts is None else {c: v for c, v in current.get(name, {}).get("cohorts", {}).items() if c not in cohorts}
                 current[name] = {"schema": tables[name].schema.json(), "cohorts": kept | dict.fromkeys(found, version)}
-            if self._publish(last + 1, current):
-                return
-        raise RuntimeError(f"other runs kept changing the tables under {self.root}")
+            return current
+
+        self.manifest.change(switched)
 
     def read(self, name: str, selector: str = "", state: dict | None = None) -> DataFrame:
         """Table ``name`` as of now, or as of ``state`` (see ``snapshot``), for the cohorts that ``selector`` chooses."""
@@ -94,7 +111,7 @@ class CohortTables:
 
     def snapshot(self) -> dict:
         """What the tables hold now; tables read with the same snapshot belong together."""
-        found = self._latest()[1]
+        found = self.manifest.latest()[1]
         if not found:
             raise FileNotFoundError(f"no stored tables under {self.root}")
         return found

@@ -1,15 +1,15 @@
 """Structured Streaming ingestion of stored documents.
 
 Match and timeline document rows arrive as file streams, in any order and
-with late refetches.  Each micro-batch appends its usable rows, tagged with
-the batch id, to a document log partitioned by (kind, cohort); the store's
+with late refetches.  Each micro-batch adds its usable rows to a document
+log as a folder partitioned by (kind, cohort); the store's
 current copy per (kind, cohort, match_id) is the usual current-copy rule over
 the log, so a batch never rewrites what earlier batches wrote, and a batch
-replayed after a failure only repeats rows, which the rule collapses.  The
+replayed after a failure replaces its own folder.  The
 stream resumes from its checkpoint.  Unusable rows go to a quarantine table,
 which ``DocumentStore.rejected`` reads without the repeats of replays.
-``DocumentStore.compact`` rewrites chosen partitions down to their current
-copies when the log has grown.
+``DocumentStore.compact`` merges chosen partitions down to their current
+copies when the log has grown, also while streams write.
 
 ``run_match_rows`` also keeps rows derived from each match, such as its
 checkpoint results: every batch adds fresh rows of the matches it touched
@@ -19,21 +19,25 @@ latest batch that touched it.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
 from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riftlens.operators import matches, winrates
 from riftlens.operators.timeline import minute_timeline
 from riftlens.sources import documents
-from riftlens.sources.tables import exists, work_dir
+from riftlens.sources.tables import exists, list_files, work_dir
+from riftlens.sources.versions import Manifest
 
 DOC_KEY = ["kind", "cohort", "match_id"]
 DOC_COLUMNS = ["kind", "cohort", "match_id", "fetched_at", "body"]
+#: Name in the log of the folders that compaction writes.
+MERGED = "merged"
 DOC_TABLES = {"match": "match_docs", "timeline": "timeline_docs"}
 
 
@@ -49,41 +53,36 @@ def document_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger:
     return reduce(DataFrame.unionByName, streams)
 
 
-def _delete(spark: SparkSession, path: str) -> None:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
-
-
-def _staged_overwrite(spark: SparkSession, df: DataFrame, target: str, by: list[str], stage: str) -> None:
-    """Materialize ``df`` in ``stage`` (cutting its lineage to ``target``), then overwrite its partitions."""
-    df.write.mode("overwrite").parquet(stage)
-    staged = spark.read.parquet(stage)
-    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*by).parquet(target))
-    _delete(spark, stage)
-
-
-def _partition_filter(pairs: list[tuple], names: list[str]):
-    conds = [reduce(lambda a, b: a & b, [F.col(n) == v for n, v in zip(names, p)]) for p in pairs]
-    return reduce(lambda a, b: a | b, conds)
-
-
 class DocumentStore:
-    """Current copies of documents, kept as an append-only log under ``path``."""
+    """Current copies of documents, kept as an append-only log under ``path``.
+
+    Each batch of each stream writes a folder of its own, which a replay of the
+    batch overwrites. ``compact`` adds merged folders, and a manifest says which batches they stand for.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
         self.log = f"{self.path}/log"
         self.quarantine = f"{self.path}/quarantine"
+        self.manifest = Manifest(spark, f"{self.path}/_merged")
 
-    def rows(self) -> DataFrame:
-        """Every usable row appended so far (repeats included), with ``batch_id``."""
+    def _live(self) -> DataFrame:
+        """The rows of the log that no merged folder stands for, and the current merged ones."""
+        schema = T._parse_datatype_string("match_id string, fetched_at timestamp, body string, stream string, batch bigint, kind string, cohort string")
         if not exists(self.spark, self.log):
-            return self.spark.createDataFrame([], "kind string, cohort string, match_id string, "
-                                                  "fetched_at timestamp, body string, batch_id bigint")
-        return self.spark.read.parquet(self.log).select(*DOC_COLUMNS, "batch_id")
+            return self.spark.createDataFrame([], schema)
+        merged, stream, batch = F.col("stream") == MERGED, F.col("stream"), F.col("batch")
+        live = F.when(F.lit(False), F.lit(False))
+        for part, entry in self.manifest.latest()[1].items():
+            kind, cohort = part.split("/")
+            since = reduce(lambda a, b: a & b, [(stream != s) | (batch > last) for s, last in entry["after"].items()], ~merged)
+            live = live.when((F.col("kind") == kind) & (F.col("cohort") == cohort), (merged & (batch == entry["folder"])) | since)
+        return self.spark.read.schema(schema).parquet(self.log).where(live.otherwise(~merged))  # prunes folders
+
+    def rows(self) -> DataFrame:
+        """Every usable row of the log that compaction hasn't merged away, with ``batch_id``."""
+        return self._live().select(*DOC_COLUMNS, F.col("batch").alias("batch_id"))
 
     def rejected(self) -> DataFrame:
         """Rows without a usable body, with ``batch_id``; repeats within a batch, such as a replay's, count once."""
@@ -103,8 +102,8 @@ class DocumentStore:
             rows = rows.join(keys, ["cohort", "match_id"], "left_semi")
         return documents.current_copies(rows.select(*DOC_COLUMNS), key=DOC_KEY, checked=True)
 
-    def upsert(self, batch: DataFrame, batch_id: int) -> list[tuple]:
-        """Append one batch; returns the (kind, cohort) partitions it touched."""
+    def upsert(self, batch: DataFrame, batch_id: int, stream: str = "documents") -> list[tuple]:
+        """Add one batch; returns the (kind, cohort) partitions it touched. Streams that share a store need different names."""
         batch = batch.select(*DOC_COLUMNS).withColumn("_ok", documents.parses(F.col("body")))
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
@@ -114,26 +113,37 @@ class DocumentStore:
             # At most two kinds times the number of cohorts.
             touched = [(r["kind"], r["cohort"]) for r in usable.select("kind", "cohort").distinct().collect()]
             if touched:
-                (usable.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-                 .write.mode("append").partitionBy("kind", "cohort").parquet(self.log))
+                (usable.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("kind", "cohort")
+                 .parquet(f"{self.log}/stream={stream}/batch={batch_id}"))
             return touched
         finally:
             batch.unpersist()
 
     def compact(self, partitions: list[tuple] | None = None) -> None:
-        """Rewrite log partitions (all, or the given (kind, cohort) pairs) down to their current copies.
+        """Merge the log of all partitions, or of the given (kind, cohort) pairs, into files of current copies.
 
-        Run it while no stream writes to the store: rows appended meanwhile would be lost.
+        Streams may go on writing: only batches that had ended at the start are merged, and later ones stay in the log. Readers
+        see the merged files once they are complete. Merged batches are left where they are.
         """
-        if not exists(self.spark, self.log):
+        ended = {}
+        for name in list_files(self.spark, self.log):
+            folder = f"{self.log}/{name}"
+            batches = [int(b.split("=")[1]) for b in list_files(self.spark, folder) if exists(self.spark, f"{folder}/{b}/_SUCCESS")]
+            if batches and name != f"stream={MERGED}":
+                ended[name.split("=")[1]] = max(batches)
+        if not ended:
             return
-        rows = self.rows()
+        old = reduce(lambda a, b: a | b, [(F.col("stream") == s) & (F.col("batch") <= last) for s, last in ended.items()], F.col("stream") == MERGED)
+        rows = self._live().where(old)
         if partitions:
-            rows = rows.where(_partition_filter(partitions, ["kind", "cohort"]))
-        best = Window.partitionBy(*DOC_KEY).orderBy(F.col("fetched_at").desc(), F.col("body").asc(),
-                                                    F.col("batch_id").desc())
-        current = rows.withColumn("_r", F.row_number().over(best)).where("_r = 1").drop("_r")
-        _staged_overwrite(self.spark, current, self.log, ["kind", "cohort"], work_dir(self.spark, "compact-stage"))
+            rows = rows.where(reduce(lambda a, b: a | b, [(F.col("kind") == k) & (F.col("cohort") == c) for k, c in partitions]))
+        folder = time.time_ns()
+        path = f"{self.log}/stream={MERGED}/batch={folder}"
+        (documents.current_copies(rows.select(*DOC_COLUMNS), key=DOC_KEY, checked=True).hint("rebalance", F.col("kind"), F.col("cohort"))
+         .write.partitionBy("kind", "cohort").parquet(path))
+        found = [f"{k.split('=')[1]}/{c.split('=')[1]}" for k in list_files(self.spark, path) if k.startswith("kind=")
+                 for c in list_files(self.spark, f"{path}/{k}")]
+        self.manifest.change(lambda parts: parts | {p: {"folder": folder, "after": ended} for p in found})
 
 
 def _run(stream: DataFrame, checkpoint: str, handler) -> None:
@@ -145,7 +155,7 @@ def _run(stream: DataFrame, checkpoint: str, handler) -> None:
 def run_ingest(spark: SparkSession, stream: DataFrame, store_dir: str) -> DataFrame:
     """Ingest a document stream into the store at ``store_dir`` until it is drained."""
     store = DocumentStore(spark, store_dir)
-    _run(stream, f"{store.path}/_checkpoint/ingest", lambda df, bid: store.upsert(df, bid))
+    _run(stream, f"{store.path}/_checkpoint/ingest", lambda df, bid: store.upsert(df, bid, "ingest"))
     return store.read()
 
 
@@ -179,7 +189,7 @@ def run_match_rows(spark: SparkSession, stream: DataFrame, store_dir: str, name:
     columns = T._parse_datatype_string(schema)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        cohorts = sorted({cohort for _, cohort in store.upsert(batch, batch_id)})
+        cohorts = sorted({cohort for _, cohort in store.upsert(batch, batch_id, name)})
         if not cohorts:
             return
         keys = batch.where(documents.parses(F.col("body"))).select("cohort", "match_id").distinct()

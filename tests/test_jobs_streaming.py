@@ -122,9 +122,9 @@ def test_document_store_batches_replays_and_compaction(spark):
     want = sorted(map(tuple, documents.current_copies(batch(first + second), key=documents_stream.DOC_KEY)
                       .select(*documents_stream.DOC_COLUMNS).collect()))
     assert sorted(map(tuple, store.read().collect())) == want
-    assert store.rows().count() == 5
+    assert store.rows().count() == 3  # a replay replaces its batch
     store.compact([("match", "GOLD_I")])
-    assert store.rows().count() == 3
+    assert store.rows().count() == 2
     assert sorted(map(tuple, store.read().collect())) == want
     store.compact()
     assert store.rows().count() == 2

@@ -10,7 +10,7 @@ from riftlens.functions.columns import FEATURES
 from riftlens.operators import matches, timeline
 from riftlens.plans import extraction, inputs
 from riftlens.sources.tables import read_table
-from riftlens.sources.versions import CohortTables
+from riftlens.sources.versions import CohortTables, Manifest
 from riftlens.streaming import documents_stream, forecast
 
 TABLES = ["players", "minutes", "rejected"]
@@ -38,11 +38,9 @@ def test_rerun_equals_clean_run(spark, tmp_path, monkeypatch):
     before = contents(spark, store)
     assert [len(before[t]) for t in TABLES] == [20, 8, 1]
 
-    publish = CohortTables._publish
-    monkeypatch.setattr(CohortTables, "_publish", lambda *a: (_ for _ in ()).throw(RuntimeError("stopped")))
-    with pytest.raises(RuntimeError, match="stopped"):
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
+        patch.setattr(Manifest, "publish", lambda *a: (_ for _ in ()).throw(RuntimeError("stopped")))
         extraction.run_extract_match_tables(spark, second, store)
-    monkeypatch.setattr(CohortTables, "_publish", publish)
     with open(f"{store}/_manifests/0000000002.json", "w") as half:  # its writer stopped
         half.write('{"players": {')
     assert contents(spark, store) == before
@@ -88,3 +86,42 @@ def test_forecast_follows_arriving_documents(spark, sf_small, tmp_path):
     assert last == expected() != first and len({r[:3] for r in last}) == len(last)
     assert sorted(map(tuple, run().collect())) == last  # nothing new has arrived
     assert len(last) == timeline.minute_timeline(inputs.state(spark, sf_small)).count()
+
+
+def test_documents_arriving_during_compaction_survive(spark, tmp_path, monkeypatch):
+    store = documents_stream.DocumentStore(spark, str(tmp_path))
+
+    def arrive(number, rows, stream="documents"):
+        store.upsert(docs_df(spark, rows).withColumn("kind", F.lit("match")), number, stream)
+        everything.extend(r for r in rows if r not in everything)
+
+    def current():
+        return sorted((r.cohort, r.match_id, r.body) for r in store.read().collect())
+
+    def expected():
+        best = {}
+        for cohort, match, body, at in everything:
+            best[cohort, match] = min(best.get((cohort, match), (0, "~")), (-at, body))
+        return sorted((*k, body) for k, (_, body) in best.items())
+
+    everything = []
+    arrive(0, [("GOLD_I", "M1", match_doc("M1", 600), 1), ("IRON_I", "M2", match_doc("M2", 600), 1)])
+    arrive(1, [("GOLD_I", "M1", match_doc("M1", 700), 2)])
+    arrive(0, [("GOLD_I", "M3", match_doc("M3", 100), 1)], "other")
+    publish = Manifest.publish
+
+    def late(self, number, content):
+        if len(everything) == 4:  # a batch of each stream ends while the store is compacted
+            arrive(2, [("GOLD_I", "M1", match_doc("M1", 800), 3), ("IRON_I", "M2", match_doc("M2", 50), 0)])
+            arrive(1, [("GOLD_I", "M4", match_doc("M4", 100), 1)], "other")
+        return publish(self, number, content)
+
+    monkeypatch.setattr(Manifest, "publish", late)
+    store.compact([("match", "GOLD_I")])
+    assert len(everything) == 7 and current() == expected()
+    assert store.rows().where("cohort = 'GOLD_I'").count() == 4  # M1 and M3 merged, M1 and M4 since
+    store.compact()
+    assert store.rows().count() == 4 and current() == expected()
+    arrive(2, [("GOLD_I", "M1", match_doc("M1", 800), 3), ("IRON_I", "M2", match_doc("M2", 50), 0)])  # replayed
+    arrive(3, [("IRON_I", "M2", match_doc("M2", 900), 9)])
+    assert store.rows().count() == 5 and current() == expected()
