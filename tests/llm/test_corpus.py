@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -222,6 +223,33 @@ def test_page_text_inside_and_outside_articles(spark):
     assert all(s in got[8 + i] for i, s in enumerate(stories)) and stories[0] in got[16]
 
 
+@pytest.mark.parametrize("layout", [
+    '<div class="no-sidebar"><article>{}</article></div>', '<div class="content-sidebar-wrap"><main>{}</main></div>', "<form><article>{}</article></form>",
+    "<form><div>{}</div></form>", '<article><section class="social-policy">{}</section></article>', '<div class="left-sidebar"><article>{}</article></div>',
+    '<div class="plain">Read next: {}</div><article>{}</article>', '<article>{}<div class="comments-area"><article class="comment">So true {}</article></div></article>',
+    '<aside><article>Also {}</article></aside><article>{}</article>', "<p>Intro<article>{}</p></article>"])
+def test_page_layouts_keep_their_article(spark, layout):
+    holes = layout.count("{}")
+    main = 1 if layout.find("Read next") > 0 or layout.startswith("<aside") else 0
+    texts = [[sentence(60 if hole == main else 6) for hole in range(holes)] for _ in range(12)]
+    page = "<html><body>" + layout.replace("{}", "<p title=Don't>{}</p>", 1) + "</body></html>"
+    rows = spark.createDataFrame([(i, f"http://a.example/{i}", page.format(*t)) for i, t in enumerate(texts)], "page_id long, url string, html string")
+    assert {r.page_id: r.text for r in pages.main_text(rows).collect()} == {i: t[main] for i, t in enumerate(texts)}
+
+
+def test_small_sites_and_broken_pages(spark):
+    stories = [sentence(50) for _ in range(2)]
+    rows = [(i, f"http://a.example/{i}", f"<div class=top>Our site</div><div class=b><p>{s}</p></div>") for i, s in enumerate(stories)]
+    rows += [(2, "http://b.example/", None), (3, "http://b.example/", "<h1>One</h1><!-->Two <a href='x' title=\"a > b\">three</a> 1 < 2")]
+    rows = spark.createDataFrame(rows, "page_id long, url string, html string")
+    assert [r.text for r in pages.main_text(rows).orderBy("page_id").collect()] == [*stories, "", "One\nTwo three 1 < 2"]
+    assert pages.main_text(rows.limit(0)).count() == 0
+    for broken in ('<a "', "<div>x", "<!x", "</a ", "<a b='", "</script", "<p class=x>", "<script"):
+        began = time.process_time()
+        pages.blocks(broken * (1_000_000 // len(broken)))
+        assert time.process_time() - began < 8
+
+
 def test_held_out_accuracy(spark, data_root, odd):
     tables = f"{data_root}/sf0.01"
     docs, labels = (spark.read.parquet(f"{tables}/{t}.parquet") for t in ("documents", "labels"))
