@@ -32,9 +32,17 @@ def row_key(docs: DataFrame) -> Column:
     return F.xxhash64(docs["doc_id"], docs["text"], docs["doc_id"].isNull())
 
 
-def numbered(df: DataFrame, name: str) -> DataFrame:
-    """``df``, stored with a distinct number ``_row`` for each row, so that repeated and null ids can be told apart."""
-    return stored(df.withColumn("_row", F.monotonically_increasing_id()), name)
+def unused(df: DataFrame, name: str) -> str:
+    """``name``, with as many underscores after it as it takes to differ from all columns of ``df``."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
+def numbered(df: DataFrame, name: str, row: str = "_row") -> DataFrame:
+    """``df``, stored with a distinct number for each row in the column ``row``, so that repeated and null ids can be told apart."""
+    return stored(df.withColumn(row, F.monotonically_increasing_id()), name)
 
 
 def uniform(*columns, seed: int = 0) -> Column:

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riftlens.llm.common import mixed, row_key, slices, stored, utf8
+from riftlens.llm.common import mixed, row_key, slices, stored, unused, utf8
 from riftlens.sources.tables import read_table
 
 #: Bytes as words see them: A to Z lower-cased, digits and all of other scripts kept, the rest 0.
@@ -208,6 +208,7 @@ def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def without_items(docs: DataFrame, items: DataFrame) -> DataFrame:
     """``docs`` without the rows that hold a benchmark item."""
-    rows = docs.withColumn("_key", row_key(docs))
-    bad = contaminated(rows.select(F.col("_key").alias("key"), "text"), items).select(F.col("key").alias("_key")).distinct()
-    return rows.join(stored(bad, "contaminated"), "_key", "left_anti").select(*docs.columns)
+    key = unused(docs, "_key")
+    rows = docs.withColumn(key, row_key(docs))
+    bad = contaminated(rows.select(F.col(key).alias("key"), "text"), items).select(F.col("key").alias(key)).distinct()
+    return rows.join(stored(bad, "contaminated"), key, "left_anti").select(*docs.columns)

@@ -6,11 +6,28 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riftlens.llm.common import numbered, running_total, stored, uniform
+from riftlens.llm.common import numbered, running_total, stored, uniform, unused
 from riftlens.sources.tables import read_table
 
 
-def communication_matrix(counts: np.ndarray, shards: int, seed: int) -> np.ndarray:
+def hypergeometric(draw: np.random.Generator, good: int, bad: int, n: int, most: int = 10**9) -> int:
+    """How many of ``n`` rows drawn from ``good + bad`` are good.
+
+    numpy draws from fewer than ``most`` rows of a kind. Beyond that, the probabilities around the mean are summed
+    instead; those more than 12 standard deviations away are too small for a double to tell from 0.
+    """
+    if max(good, bad) < most:
+        return int(draw.hypergeometric(good, bad, n))
+    share = good / (good + bad)
+    reach = 12 * (n * share * (1 - share)) ** 0.5 + 50
+    x = np.arange(max(0, n - bad, int(n * share - reach)), min(n, good, int(n * share + reach)) + 1, dtype=float)
+    up = np.log(good - x[:-1]) + np.log(n - x[:-1]) - np.log(x[1:]) - np.log(bad - n + x[1:])
+    logs = np.concatenate([[0.0], np.cumsum(up)])
+    sums = np.cumsum(np.exp(logs - logs.max()))
+    return int(x[np.searchsorted(sums, draw.random() * sums[-1], side="right")])
+
+
+def communication_matrix(counts: np.ndarray, shards: int, seed: int, most: int = 10**9) -> np.ndarray:
     """How many rows each partition sends to each shard in a uniform shuffle.
 
     Shard sizes differ by one at most. Row by row, the counts are drawn from
@@ -26,10 +43,7 @@ def communication_matrix(counts: np.ndarray, shards: int, seed: int) -> np.ndarr
         left = int(n)
         for j in range(shards - 1):
             others = int(free[j + 1:].sum())
-            # numpy draws from at most 10^9 of a kind; beyond that the binomial law is as good
-            got = (draw.hypergeometric(free[j], others, left) if max(free[j], others) < 10**9
-                   else min(int(free[j]), draw.binomial(left, free[j] / (free[j] + others)))) if left else 0
-            matrix[i, j] = max(got, left - others)
+            matrix[i, j] = hypergeometric(draw, int(free[j]), others, left, most) if left else 0
             left -= int(matrix[i, j])
         matrix[i, shards - 1] = left
         free -= matrix[i]
@@ -46,11 +60,13 @@ def shard_rows(docs: DataFrame, shards: int = 40, seed: int = 29, part_rows: int
     The random numbers are drawn once and stored, so a task that runs again does the same.
 
     Shard sizes differ by one row at most. Any column may be null and rows may
-    repeat; equal rows are dealt singly. An empty table gives an empty one.
+    repeat; equal rows are dealt singly. Columns of ``docs`` named shard or slot are replaced. An empty table gives an empty one.
     """
-    whole = numbered(docs, "shard-documents")
-    draws = [uniform("doc_id", "_row", seed=seed + i).alias(name) for i, name in enumerate(("_draw", "_again"))]
-    rows = stored(whole.select("_row", *draws), "shard-rows")
+    docs = docs.drop("shard", "slot")
+    row = unused(docs, "_row")
+    whole = numbered(docs, "shard-documents", row)
+    draws = [uniform("doc_id", row, seed=seed + i).alias(name) for i, name in enumerate(("_draw", "_again"))]
+    rows = stored(whole.select(F.col(row).alias("_row"), *draws), "shard-rows")
     parts = max(1, min(most_parts, -(-rows.count() // part_rows)))
     part = F.floor(F.col("_draw") / F.lit((1 << 62) / parts)).cast("int")
     found = rows.groupBy(part.alias("_part")).count().toPandas().set_index("_part")["count"]
@@ -64,7 +80,7 @@ def shard_rows(docs: DataFrame, shards: int = 40, seed: int = 29, part_rows: int
     dealt = stored(dealt, "shard-dealt")
     fine = F.floor(F.col("_again") / F.lit((1 << 62) / max(1, parts // shards))).cast("int")
     placed = running_total(dealt, ["shard"], fine, ["_again", "_row"], "_one", "slot")
-    return (whole.join(placed.select("_row", "shard", F.col("slot").cast("long").alias("slot")), "_row")
+    return (whole.join(placed.select(F.col("_row").alias(row), "shard", F.col("slot").cast("long").alias("slot")), row)
             .select(*docs.columns, "shard", "slot"))
 
 

@@ -10,7 +10,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riftlens.llm.common import row_key, slices, stored
+from riftlens.llm.common import row_key, slices, stored, unused
 from riftlens.sources.tables import read_table
 
 #: Fingerprints compared at once; a tile pair is a matrix of this many rows and columns.
@@ -174,12 +174,13 @@ def one_of_each(docs: DataFrame) -> DataFrame:
 
     Of a row that is repeated in full, one copy counts.
     """
-    rows = docs.withColumn("_key", row_key(docs))
-    ids = stored(rows.select(F.col("_key").alias("key"), "doc_id"), "document-ids").groupBy("key", "doc_id").count()
-    groups = near_duplicates(rows.select(F.col("_key").alias("key"), "text")).select("key", "component").distinct()
+    key = unused(docs, "_key")
+    rows = docs.withColumn(key, row_key(docs))
+    ids = stored(rows.select(F.col(key).alias("key"), "doc_id"), "document-ids").groupBy("key", "doc_id").count()
+    groups = near_duplicates(rows.select(F.col(key).alias("key"), "text")).select("key", "component").distinct()
     members = stored(groups.join(ids, "key").withColumn("rank", F.struct(F.col("doc_id").isNull(), "doc_id", "key")), "group-members")
     first = members.groupBy("component").agg(F.min("rank").alias("first"))
     members = members.join(first, "component").withColumn("stays", F.col("rank") == F.col("first"))
-    special = stored(members.where("count > 1 or not stays").select(F.col("key").alias("_key"), "stays"), "group-copies")
-    repeated = rows.join(special.where("stays"), "_key", "left_semi").dropDuplicates(["_key"])
-    return rows.join(special, "_key", "left_anti").union(repeated).select(*docs.columns)
+    special = stored(members.where("count > 1 or not stays").select(F.col("key").alias(key), "stays"), "group-copies")
+    repeated = rows.join(special.where("stays"), key, "left_semi").dropDuplicates([key])
+    return rows.join(special, key, "left_anti").union(repeated).select(*docs.columns)

@@ -56,6 +56,74 @@ def test_mix_meets_targets(spark, odd):
     assert mixing.resampled(odd).columns == odd.columns
 
 
+def brute_mix(rows, weights=(5, 2, 1), share=1.5, passes=2):
+    """Words taken of each row by one queue, in plain Python; ``rows`` are (draw, row, source, size)."""
+    sources = sorted({r[2] for r in rows}, key=lambda s: (s is None, s or ""))
+    sizes = {s: sum(r[3] for r in rows if r[2] == s) for s in sources}
+    weight = {s: weights[i % len(weights)] for i, s in enumerate(sources)}
+    targets, left, open_ = {}, share * sum(sizes.values()), set(sources)
+    while full := {s for s in open_ if left * weight[s] / sum(weight[x] for x in open_) > passes * sizes[s]}:
+        targets |= {s: passes * sizes[s] for s in full}
+        open_ -= full
+        left -= sum(passes * sizes[s] for s in full)
+    targets |= {s: left * weight[s] / sum(weight[x] for x in open_) for s in open_}
+    queue = []
+    for s in sources:
+        before = 0
+        for n in range(passes):
+            for draw, row, _, size in sorted(r for r in rows if r[2] == s):
+                if size or not n:
+                    queue.append(((before + size / 2) / targets[s] if targets[s] else 0.0, draw, row, n, size))
+                before += size
+    taken, total = Counter(), 0
+    for _, _, row, _, size in sorted(queue):
+        if total + size / 2 > sum(targets.values()) + 1e-6:
+            break
+        taken[row] += size
+        total += size
+    return targets, taken
+
+
+def test_mix_equals_one_queue(spark):
+    rows = [(None if i % 3 == 0 else i // 4, [None, "a", "b", "c", "c", "c"][i % 6], DRAW.choice([0, 1, 7, 30, 400]), i, DRAW.getrandbits(60)) for i in range(900)]
+    frame = spark.createDataFrame([*rows, (7, "empty", None, 900, 5)], "doc_id long, source string, size long, row long, draw long")
+    targets, taken = brute_mix([(draw, row, source, size) for _, source, size, row, draw in rows] + [(5, 900, "empty", 0)])
+    got, by_source = Counter(), {}
+    for r in mixing.fair_queue(frame, bucket_rows=50).collect():
+        got[r.row] += r.size
+        by_source[r.source] = r.target
+    assert +got == +taken and by_source == pytest.approx(targets)
+
+
+def test_mix_of_a_table_with_repeated_ids(spark, odd, tmp_path):
+    odd.write.parquet(f"{tmp_path}/documents.parquet")
+    got = mixing.mix_documents(spark, str(tmp_path)).collect()
+    assert Counter((r.doc_id, r.size) for r in got) == Counter((i, len(words(t))) for i, t in ODD)
+    assert all(r.taken in (0, r.size, 2 * r.size) for r in got) and sum(r.taken for r in got) > 0
+    clash = odd.selectExpr("*", "1 pass", "2 ends", "3 source_of_end", "4 _key")
+    for step in (mixing.resampled, simhash.one_of_each, lambda d: decontamination.without_items(d, odd.selectExpr("doc_id item_id", "text").limit(0))):
+        result = step(clash)
+        assert result.columns == clash.columns and {tuple(r) for r in result.select("pass", "ends", "source_of_end", "_key").collect()} == {(1, 2, 3, 4)}
+
+
+def test_large_draws_follow_the_same_law():
+    draw = np.random.default_rng(2)
+    exact = [np.bincount([sharding.hypergeometric(draw, 30, 50, 20, most) for _ in range(20_000)], minlength=21) / 20_000 for most in (10**9, 0)]
+    assert np.abs(exact[0] - exact[1]).max() < 0.02
+    assert [sharding.hypergeometric(draw, *x, 0) for x in ((5, 0, 3), (0, 5, 3), (4, 4, 8))] == [3, 0, 4]
+    counts = np.array([5, 0, 17, 80])
+    matrix = sharding.communication_matrix(counts, 7, 1, most=0)
+    assert (matrix.sum(axis=1) == counts).all() and sorted(matrix.sum(axis=0)) == [14] * 3 + [15] * 4
+    assert sharding.communication_matrix(np.full(8, 10**9), 3, 1).sum() == 8 * 10**9
+
+
+def test_shards_keep_other_columns(spark, odd):
+    got = sharding.shard_rows(odd.selectExpr("*", "'old' shard", "'old' slot"), 4)
+    assert got.columns == [*odd.columns, "shard", "slot"]
+    rows = got.collect()
+    assert {r._row for r in rows} == {"x"} and Counter(r.text for r in rows) == Counter(t for _, t in ODD)
+
+
 def test_shards_are_exact(spark, odd):
     got = sharding.shard_rows(spark.range(1003).withColumnRenamed("id", "doc_id"), 10, part_rows=100).collect()
     by = {s: sorted(r.slot for r in got if r.shard == s) for s in range(10)}
