@@ -8,6 +8,7 @@ import zlib
 from collections.abc import Iterator
 from functools import cache
 from itertools import islice
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -41,12 +42,16 @@ class WaveletMatrix:
     def build(cls, ids: np.ndarray, bits: int) -> WaveletMatrix:
         planes = []
         for bit in range(bits - 1, -1, -1):
-            one = (ids >> bit & 1).astype(bool)
+            one = (ids & ids.dtype.type(1 << bit)) != 0
             packed = np.packbits(one)
             counts = np.bitwise_count(np.pad(packed, (0, -len(packed) % (BLOCK // 8)))).reshape(-1, BLOCK // 8)
             ones = counts.sum(axis=1, dtype=np.int64)
-            planes.append((int(len(one) - ones.sum()), packed, np.concatenate([[0], np.cumsum(ones)]).astype(np.uint32)))
-            ids = np.concatenate([ids[~one], ids[one]])
+            zeros = int(len(one) - ones.sum())
+            planes.append((zeros, packed, np.concatenate([[0], np.cumsum(ones)]).astype(np.uint32)))
+            below = np.empty_like(ids)
+            np.compress(~one, ids, out=below[:zeros])
+            np.compress(one, ids, out=below[zeros:])
+            ids = below
         return cls(len(ids), planes)
 
     def ones(self, plane: int, at: int) -> int:
@@ -99,12 +104,15 @@ class WaveletMatrix:
 
     def decode(self) -> np.ndarray:
         """All ids, from the last plane up."""
-        ids = np.zeros(self.size, np.uint32)
+        kind = np.uint16 if len(self.planes) <= 16 else np.uint32
+        ids = np.zeros(self.size, kind)
         for shift, (zeros, bits, _) in enumerate(reversed(self.planes)):
             one = np.unpackbits(bits, count=self.size).astype(bool)
             above = np.empty_like(ids)
-            above[~one] = ids[:zeros]
-            above[one] = ids[zeros:] | np.uint32(1 << shift)
+            if zeros:
+                np.place(above, ~one, ids[:zeros])
+            if zeros < self.size:
+                np.place(above, one, ids[zeros:] | kind(1 << shift))
             ids = above
         return ids
 
@@ -176,13 +184,13 @@ class WordEncoder:
         pieces = [[t] if any(a in t for a in self.added) else self.cut.split(t) if self.irregular.search(t) else t.split(" ") for t in texts]
         self.forget()
         words, lines = self.known[" "], self.known["\n"]
-        new = {p for ps in pieces for p in ps[1:]} - words.keys()
+        new = set().union(*(ps for ps in pieces if len(ps) > 1)) - words.keys()
         broken = {p: parts for p in new if "\n" in p and len(parts := self.broken.split(p)) > 1}
         self.learn(new - broken.keys() | {parts[0] for parts in broken.values()}, " ")
         self.learn({part for parts in broken.values() for part in parts[1:]}, "\n")
         words.update((p, words[parts[0]] + b"".join([lines[x] for x in parts[1:]])) for p, parts in broken.items())
         first, last = self.ids([p[0] for p in pieces]), np.array([end], self.kind).tobytes()
-        return [a + b"".join(map(words.__getitem__, ps[1:])) + last for a, ps in zip(first, pieces)]
+        return [a + b"".join(itemgetter(*ps)(words)[1:] if len(ps) > 1 else ()) + last for a, ps in zip(first, pieces)]
 
 
 @cache
