@@ -153,12 +153,13 @@ def contaminated(docs: DataFrame, items: DataFrame, least: float = 0.5, most_ite
 
     ``docs`` has ``key`` (distinct) and ``text``, ``items`` has ``item_id`` and
     ``text``. Each item is sought by all its three-grams, since an edit may leave any of them, except for stock
-    phrases: those that more than ``most_items`` items share. The half of an item's three-grams that fewest
-    items share always counts, so items alike are found too. Where one occurs, the passage is aligned with the
+    phrases: those that more than ``most_items`` items share, so a text that holds only a template common to
+    many items matches none of them. An item with nothing else is sought by the half of its three-grams that fewest
+    items share. Where one occurs, the passage is aligned with the
     item. ``score`` is the alignment's score as a share of the item's words:
     1 for a copy, about 0.7 with every fifth word replaced. Pairs from ``least`` up
-    are returned, once each. Items under ``min_words`` words count only as exact
-    copies: all their words in a row. Empty and null items are in no text; nor is anything in a null text.
+    are returned, once each. Items under ``min_words`` words need a score of 0.75, which allows
+    for one replaced word; those under 6 words count only as exact copies: all their words in a row. Empty and null items are in no text; nor is anything in a null text.
     """
     items = stored(coded(items.where("item_id is not null")).where(F.size("words") > 0), "items")
     reach, sizes = items.agg(F.max(F.size("words")), F.collect_set(F.least(F.size("words"), F.lit(3)))).first()
@@ -179,7 +180,9 @@ def contaminated(docs: DataFrame, items: DataFrame, least: float = 0.5, most_ite
     grams = items.mapInArrow(split, "item_id long, gram long").distinct()
     shared = grams.withColumn("items", F.count("*").over(Window.partitionBy("gram")))
     place = F.percent_rank().over(Window.partitionBy("item_id").orderBy("items", "gram"))
-    chosen = stored(shared.withColumn("place", place).where((F.col("items") <= most_items) | (F.col("place") <= 0.5)).select("item_id", "gram"), "seeds")
+    rarest = F.min("items").over(Window.partitionBy("item_id"))
+    chosen = stored(shared.withColumns({"place": place, "rarest": rarest})
+                    .where((F.col("items") <= most_items) | (F.col("rarest") > most_items) & (F.col("place") <= 0.5)).select("item_id", "gram"), "seeds")
     found = stored(passages(docs, gram_filter(chosen), int(reach), sizes), "passages")
     pairs = found.select("key", "start", F.explode("grams").alias("gram")).join(chosen, "gram").select("key", "start", "item_id").distinct()
 
@@ -189,7 +192,7 @@ def contaminated(docs: DataFrame, items: DataFrame, least: float = 0.5, most_ite
             results = [align(item[i].values.to_numpy(), passage[i].values.to_numpy(), least) for i in range(batch.num_rows)]
             lengths = item.value_lengths().to_numpy()
             scores = np.array([s for s, _ in results]) / lengths
-            scores[(lengths < min_words) & (scores < 1)] = -1
+            scores[scores < np.select([lengths < 6, lengths < min_words], [1.0, 0.75], least)] = -1
             last = batch.column("start").to_numpy() + np.array([e for _, e in results], np.int64)
             yield pa.RecordBatch.from_arrays([batch.column("key"), batch.column("item_id"), pa.array(scores), pa.array(last)], ["key", "item_id", "score", "last_word"])
 

@@ -246,6 +246,15 @@ def test_long_items_are_found_after_even_edits(spark, beside_copy):
     assert 0.6 < got[1] < 0.8
 
 
+def test_templates_alone_match_nothing(spark):
+    template = " ".join(DRAW.sample(WORDS, 30))
+    items = [(i, " ".join([template, *(f"own{i}x{j}" for j in range(12))])) for i in range(60)] + [(100, "seven plain words make a short item")]
+    texts = [template, items[7][1], f"{sentence(9)} {items[9][1]}", "seven plain words make one short item", "seven plain words make up two others"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "key long, text string")
+    got = {(r.key, r.item_id): r.score for r in decontamination.contaminated(docs, spark.createDataFrame(items, "item_id long, text string")).collect()}
+    assert set(got) == {(1, 7), (2, 9), (3, 100)} and got[1, 7] == got[2, 9] == 1 and got[3, 100] == pytest.approx(5.5 / 7)
+
+
 def test_short_items_and_unspaced_scripts(spark):
     chinese = "小猫在窗台上看着外面的雨慢慢落下"
     docs = spark.createDataFrame([(1, "So: blue lamps hum softly, always."), (2, "blue lamps never hum softly"), (3, f"昨天，{chinese}。然后"), (4, "a zebra"), (5, "zebras hum"),
