@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -18,128 +20,146 @@ from riftlens.sources.tables import read_table
 
 WORDS = re.compile(r"[^\W\d_]{3,}")
 RESULT = "doc_id long, score double, evidence array<struct<doc_id: long, similarity: double, toxic: double>>"
-#: Lengths of the word beginnings that count as terms beside whole words: inflected forms share them.
-STEMS = (4, 5, 6)
+#: Lengths of the word beginnings that count as terms if they tell the label: inflected forms share them.
+BEGINNINGS = (4, 5, 6)
+Vector = tuple[np.ndarray, np.ndarray]
 
 
-def terms(text: str | None) -> Counter:
+def words(text: str | None) -> Counter:
     """How often each word of three letters or more occurs, in lower case."""
     return Counter(WORDS.findall((text or "").lower()))
 
 
-def forms(word: str) -> set[str]:
-    return {word, *(word[:n] for n in STEMS if len(word) > n)}
+def beginnings(word: str) -> list[str]:
+    return [word[:n] + "*" for n in BEGINNINGS if len(word) >= n]
+
+
+def spans(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The integers of all ranges that begin at ``starts``, one range after the other."""
+    return np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
 
 
 class BlockMaxIndex:
     """An inverted index of example vectors that keeps each term's largest weight per block of examples.
 
-    ``vectors`` holds a dict of term number to weight for each distinct
-    example, ``n`` and ``toxic`` how many examples have it and how many of these are
-    toxic. Weights have length 1, so a product of two vectors is their cosine.
+    A vector is an array of term numbers and one of weights, of length 1, so a
+    product of two vectors is their cosine. Examples whose heaviest term is the same lie side by side, which
+    keeps the blocks that hold it few.
     """
 
-    def __init__(self, vectors: list[dict[int, float]], n: np.ndarray, toxic: np.ndarray, ids: np.ndarray, block: int = 32):
-        order = sorted(range(len(vectors)), key=lambda i: sorted(vectors[i]))
-        self.n, self.toxic, self.ids, self.block = n[order], toxic[order], ids[order], block
-        found: dict[int, list[tuple[int, float]]] = {}
-        for place, i in enumerate(order):
-            for term, weight in vectors[i].items():
-                found.setdefault(term, []).append((place, weight))
-        self.lists = {}
-        for term, postings in found.items():
-            places = np.array([p for p, _ in postings])
-            weights = np.array([w for _, w in postings])
-            starts = np.flatnonzero(np.diff(places // block, prepend=-1))
-            self.lists[term] = places, weights, places[starts] // block, np.maximum.reduceat(weights, starts), np.append(starts, len(places))
-        self.blocks = -(-len(order) // block)
-
-    def nearest(self, query: dict[int, float], k: int, without: tuple[int, int] | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Places, similarities and copies of the ``k`` nearest examples, exactly.
-
-        Blocks are opened from the highest bound down, until the k-th
-        similarity found is above the bounds that are left; examples as near as the k-th all count. ``without``: a place
-        and how many of its copies to leave out.
+    def __init__(self, vectors: list[Vector], terms: int, block: int = 64):
+        heaviest = [(int(t[w.argmax()]), -float(w.max())) for t, w in vectors]
+        self.order = sorted(range(len(vectors)), key=heaviest.__getitem__)
+        self.size, self.block = len(vectors), block
+        sizes = [len(vectors[i][0]) for i in self.order]
+        places = np.repeat(np.arange(self.size), sizes)
+        term = np.concatenate([np.empty(0, np.int64), *[vectors[i][0] for i in self.order]])
+        weight = np.concatenate([np.empty(0), *[vectors[i][1] for i in self.order]])
+        by_term = np.lexsort((places, term))
+        self.places, self.weights, term = places[by_term], weight[by_term], term[by_term]
+        cells = term * (self.size // block + 1) + self.places // block
+        starts = np.flatnonzero(np.diff(cells, prepend=-1))
+        self.cells = np.append(starts, len(cells))
+        self.blocks = self.places[starts] // block
+        self.most = np.maximum.reduceat(self.weights, starts) if len(starts) else np.empty(0)
+        self.lists = np.searchsorted(term[starts], np.arange(terms + 1))
+
+    def nearest(self, query: Vector, k: int, copies: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Places and similarities of the ``k`` nearest examples, exactly, nearest first.
+
+        ``copies`` says how many examples each place stands for. The blocks
+        with the highest bounds are opened first; of the others only those
+        whose bound reaches the k-th similarity found. Examples as near as the k-th all count.
         """
-        bound = np.zeros(self.blocks)
-        lists = [(weight, *self.lists[term]) for term, weight in query.items() if term in self.lists]
-        for weight, _, _, blocks, most, _ in lists:
-            bound[blocks] += weight * most
-        copies = self.n.copy() if without else self.n
-        if without:
-            copies[without[0]] -= without[1]
-        places, near, least = np.empty(0, np.int64), np.empty(0), 0.0
-        todo = np.argsort(-bound, kind="stable")
-        todo, step = todo[bound[todo] > 0], 4
-        while len(todo) and bound[todo[0]] >= least - 1e-9:
-            now, todo = np.sort(todo[:step]), todo[step:]
-            step *= 2
-            score = np.zeros((len(now), self.block))
-            for weight, where, weights, blocks, _, ends in lists:
-                at = np.searchsorted(blocks, now)
-                for row, i in enumerate(at):
-                    if i < len(blocks) and blocks[i] == now[row]:
-                        part = slice(ends[i], ends[i + 1])
-                        score[row, where[part] % self.block] += weight * weights[part]
-            row, column = np.nonzero(score)
-            found = now[row] * self.block + column
-            places, near = np.append(places, found), np.append(near, score[row, column])
-            keep = copies[places] > 0
-            order = np.argsort(-near[keep], kind="stable")
-            places, near = places[keep][order], near[keep][order]
-            last = np.searchsorted(np.cumsum(copies[places]), k)
-            if last < len(places):
-                least = near[last]
-                keep = near >= least - 1e-9
-                places, near = places[keep], near[keep]
-        return places, near, copies[places]
+        terms, weights = query
+        sizes = self.lists[terms + 1] - self.lists[terms]
+        cells, weights = spans(self.lists[terms], sizes), np.repeat(weights, sizes)
+        blocks = self.blocks[cells]
+        bound = np.bincount(blocks, weights * self.most[cells], self.size // self.block + 1)
+        score, least = np.zeros(self.size), 0.0
+        first = np.zeros(len(bound), bool)
+        first[np.argsort(-bound, kind="stable")[:8]] = True
+        for chosen in (first, ~first):
+            open_cells = (chosen & (bound >= least - 1e-9))[blocks]
+            start = self.cells[cells[open_cells]]
+            sizes = self.cells[cells[open_cells] + 1] - start
+            at = spans(start, sizes)
+            score += np.bincount(self.places[at], np.repeat(weights[open_cells], sizes) * self.weights[at], self.size)
+            found = np.flatnonzero((score > 0) & (score >= least - 1e-9) & (copies > 0))
+            found = found[np.argsort(-score[found], kind="stable")]
+            last = np.searchsorted(np.cumsum(copies[found]), k)
+            if last < len(found):
+                least = score[found[last]]
+                found = found[score[found] >= least - 1e-9]
+        return found, score[found]
 
 
 class NeighbourVotes:
-    """Scores texts by the labels of the nearest examples, weighted by similarity."""
+    """Scores texts by the labels of the nearest examples, weighted by similarity.
+
+    ``weights`` gives each term's weight; ``unknown`` is that of words which no example holds.
+    """
 
-    def __init__(self, weights: dict[str, tuple[int, float]], examples: list[tuple[int, int, Counter]], k: int):
-        self.weights, self.k, self.cache = weights, k, {}
-        groups: dict[tuple, list] = {}
+    def __init__(self, weights: dict[str, float], unknown: float, examples: list[tuple[int, int, Counter]], k: int):
+        self.numbers = {t: i for i, t in enumerate(weights)}
+        self.weights = np.array([*weights.values(), unknown])  # a term without a number finds the last one
+        self.heads = {t[:BEGINNINGS[0]] for t in weights if t.endswith("*")}
+        self.k = k
+        groups: dict[frozenset, list] = {}
         for doc_id, label, counts in examples:
-            group = groups.setdefault(tuple(sorted(counts.items())), [0, 0, doc_id])
+            group = groups.setdefault(frozenset(counts.items()), [0, 0, doc_id])
             group[0] += 1
             group[1] += label
             group[2] = min(group[2], doc_id)
-        nothing = groups.pop((), [0, 0, None])
+        nothing = groups.pop(frozenset(), [0, 0, None])
         everything = [nothing, *groups.values()]
         self.prior = (sum(g[1] for g in everything) + 0.5) / (sum(g[0] for g in everything) + 1)
         self.blank = (nothing[1] + self.prior) / (nothing[0] + 1)
         vectors = [self.vector(dict(key)) for key in groups]
-        n, toxic, ids = (np.array([g[i] for g in groups.values()], np.int64) for i in range(3))
-        self.index = BlockMaxIndex(vectors, n, toxic, ids)
-        self.steps = self.calibrate(vectors)
-
-    def vector(self, counts: dict[str, int]) -> dict[int, float]:
-        found = {self.weights[t][0]: (1 + np.log(n)) * self.weights[t][1] for t, n in counts.items()}
-        length = sum(w * w for w in found.values()) ** 0.5
-        return {t: w / length for t, w in found.items()}
-
-    def vote(self, query: dict[int, float], without: tuple[int, int, int] | None = None) -> tuple[float, list]:
-        """The weighted share of toxic examples, drawn slightly to the prior, and the three nearest examples."""
-        places, near, copies = self.index.nearest(query, self.k, without and without[:2])
-        toxic = self.index.toxic[places].astype(float)
+        self.index = BlockMaxIndex(vectors, len(weights))
+        ordered = [list(groups.values())[i] for i in self.index.order] if groups else []
+        self.n, self.toxic, self.ids = (np.array([g[i] for g in ordered], np.int64) for i in range(3))
+        self.steps = self.calibrate([vectors[i] for i in self.index.order])
+
+    def vector(self, counts: dict[str, int]) -> Vector:
+        """Terms and their weights; words that no example holds add to the length only."""
+        terms = np.fromiter(map(self.numbers.get, counts, repeat(-1)), np.int64, len(counts))
+        weights = (1 + np.log(np.fromiter(counts.values(), float, len(counts)))) * self.weights[terms]
+        length = weights @ weights
+        known = terms >= 0
+        terms, weights = terms[known], weights[known]
+        telling = {b for w in counts if w[:BEGINNINGS[0]] in self.heads for b in beginnings(w)} & self.numbers.keys()
+        if telling:
+            more = np.array(sorted(self.numbers[b] for b in telling))
+            terms, weights = np.append(terms, more), np.append(weights, self.weights[more])
+            length += self.weights[more] @ self.weights[more]
+        return terms, weights / math.sqrt(length)
+
+    def vote(self, query: Vector, without: tuple[int, int] | None = None) -> tuple[float, list]:
+        """The weighted share of toxic examples, drawn slightly to the prior, and the three nearest examples.
+
+        ``without``: the place and label of one example to leave out.
+        """
+        copies, toxic = self.n, self.toxic
         if without:
-            toxic[places == without[0]] -= without[2]
-        share = (np.sum(near * toxic) + 0.5 * self.prior) / (np.sum(near * copies) + 0.5)
-        return share, [{"doc_id": int(self.index.ids[p]), "similarity": min(1.0, float(s)), "toxic": float(t / c)}
+            copies, toxic = copies.copy(), toxic.copy()
+            copies[without[0]] -= 1
+            toxic[without[0]] -= without[1]
+        places, near = self.index.nearest(query, self.k, copies)
+        copies, toxic = copies[places], toxic[places]
+        pull = 0.05 * near.max(initial=1e-9)
+        share = (near @ toxic + pull * self.prior) / (near @ copies + pull)
+        return share, [{"doc_id": int(self.ids[p]), "similarity": min(1.0, float(s)), "toxic": float(t / c)}
                        for p, s, t, c in zip(places[:3], near, toxic, copies)]
 
-    def calibrate(self, vectors: list[dict[int, float]]) -> tuple[np.ndarray, np.ndarray]:
+    def calibrate(self, vectors: list[Vector]) -> tuple[np.ndarray, np.ndarray]:
         """Shares and the toxic rates found there when each example is scored without itself, by isotonic regression."""
-        by_place = {tuple(sorted(v.items())): v for v in vectors}
-        ordered = sorted(by_place.values(), key=sorted)
         points = []
-        for place, vector in enumerate(ordered):
-            n, toxic = int(self.index.n[place]), int(self.index.toxic[place])
-            for label, size in ((1, toxic), (0, n - toxic)):
+        for place, vector in enumerate(vectors):
+            toxic = int(self.toxic[place])
+            for label, size in ((1, toxic), (0, int(self.n[place]) - toxic)):
                 if size:
-                    points.append((self.vote(vector, (place, 1, label))[0], label, size))
+                    points.append((self.vote(vector, (place, label))[0], label, size))
         pools: list[list[float]] = []  # sum of shares, toxic, size
         for share, label, size in sorted(points):
             pools.append([share * size, label * size, size])
@@ -149,88 +169,71 @@ class NeighbourVotes:
         return (np.array([s / n for s, _, n in pools] or [0.0, 1.0]),
                 np.array([(t + self.prior) / (n + 1) for _, t, n in pools] or [0.0, 1.0]))
 
-    def counts(self, words: Counter) -> Counter:
-        found = Counter()
-        for word, n in words.items():
-            if word[:STEMS[0]] in self.heads:
-                for form in forms(word):
-                    if form in self.weights:
-                        found[form] += n
-        return found
-
-    @property
-    def heads(self) -> set[str]:
-        if "heads" not in self.cache:
-            self.cache["heads"] = {t[:STEMS[0]] for t in self.weights}
-        return self.cache["heads"]
-
     def score(self, text: str | None) -> tuple[float, list]:
-        counts = self.counts(terms(text))
+        counts = words(text)
         if not counts:
             return self.blank, []
-        key = tuple(sorted(counts.items()))
-        if key not in self.cache:
-            if len(self.cache) > 50_000:
-                self.cache.clear()
-            share, evidence = self.vote(self.vector(counts))
-            self.cache[key] = float(np.interp(share, *self.steps)), evidence
-        return self.cache[key]
+        share, evidence = self.vote(self.vector(counts))
+        return float(np.interp(share, *self.steps)), evidence
 
 
-def learn(docs: DataFrame, labels: DataFrame, most_examples: int = 20_000, most_terms: int = 2_000, k: int = 15) -> NeighbourVotes:
+def learn(docs: DataFrame, labels: DataFrame, most_examples: int = 20_000, most_indexed: int = 4_000, k: int = 15) -> NeighbourVotes:
     """Fit to ``docs`` (``doc_id``, ``text``) and their ``labels`` (``doc_id``, ``toxic``: 0 or 1; null doesn't count).
 
-    About ``most_examples`` labelled rows, picked by a hash, are read whole; this bounds
-    the model. Terms are words and their beginnings that mark toxic examples: at
-    least four fifths of those that hold one are toxic, with a chi-square of 60 or more; the ``most_terms`` best are kept. A longer term is left out if its beginning tells
-    as much, so forms that no example holds are recognised too.
+    About ``most_examples`` labelled rows, picked by a hash, are read whole to weigh the
+    words, and about ``most_indexed`` of them, toxic or not, are the examples that texts are compared with; this bounds the model.
+
+    Every word of an example is a term. It weighs its inverse document
+    frequency, times more the surer it marks toxic texts: with z, the standard
+    deviations by which toxic texts hold it more often than all texts do, 1 + (z / 4)^4 times. So one insult outweighs a page
+    of common words, and texts without one are compared by all they say. Word
+    beginnings with a z of 6 or more are terms as well, to recognise forms that no example holds.
     """
     known = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where("toxic is not null")
-    part = min(1.0, most_examples / max(1, known.count()))
-    known = known.where(uniform("doc_id", seed=3) < part * float(1 << 62))
-    sample = stored(docs.select("doc_id", "text").join(F.broadcast(known), "doc_id"), "toxicity-examples")
+    many, whole = max(1, known.count()), float(1 << 62)
+    known = (known.where(uniform("doc_id", seed=3) < min(1.0, most_examples / many) * whole)
+             .withColumn("indexed", uniform("doc_id", seed=3) < min(1.0, most_indexed / many) * whole))
+    sample = stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(F.broadcast(known), "doc_id"), "toxicity-examples")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in slices(batch, "text"):
-                found = (Counter(), Counter())
-                for text, label in zip(piece.column("text").to_pylist(), piece.column("toxic").to_pylist()):
-                    found[label].update({f for w in terms(text) for f in forms(w)})
-                for label, counts in enumerate(found):
-                    yield pa.RecordBatch.from_arrays([pa.array(list(counts), pa.string()), pa.array([label] * len(counts), pa.int32()), pa.array(list(counts.values()), pa.int64())], ["term", "toxic", "n"])
-
-    sums = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
-    good, bad = float(sums.get(0, 0)), float(sums.get(1, 0))
-    a, b = F.sum(F.col("n") * F.col("toxic")), F.sum(F.col("n") * (1 - F.col("toxic")))
-    found = sample.select("toxic", "text").mapInArrow(count, "term string, toxic int, n long").groupBy("term").agg(a.alias("a"), b.alias("b")).where("a + b >= 5")
-    cross = F.col("a") * (F.lit(good) - F.col("b")) - F.col("b") * (F.lit(bad) - F.col("a"))
-    chi = cross * cross * (good + bad) / F.greatest(F.lit(1.0), (F.col("a") + F.col("b")) * (good + bad - F.col("a") - F.col("b")) * bad * good)
-    best = found.withColumn("chi", chi).where("chi >= 60 and a >= 4 * b").orderBy(F.desc("chi"), "term").limit(most_terms).collect()
-    lean, weights = {}, {}
-    for r in sorted(best, key=lambda r: (len(r["term"]), r["term"])):
-        tells = r["a"] / (r["a"] + r["b"])
-        shorter = [lean[r["term"][:n]] for n in range(STEMS[0], len(r["term"])) if r["term"][:n] in lean]
-        if not any(x >= 0.97 * tells for x in shorter):
-            lean[r["term"]] = tells
-            weights[r["term"]] = len(weights), float(np.log((1 + good + bad) / (1 + r["a"] + r["b"])) + 1)
-    blank = NeighbourVotes(weights, [], k)
+                all_texts, toxic, indexed = Counter(), Counter(), set()
+                for text, label, kept in zip(*(piece.column(c).to_pylist() for c in ("text", "toxic", "indexed"))):
+                    found = set(words(text))
+                    indexed.update(found if kept else ())
+                    found.update([b for w in found for b in beginnings(w)])
+                    all_texts.update(found)
+                    toxic.update(found if label else ())
+                yield pa.RecordBatch.from_arrays([pa.array(list(all_texts), pa.string()), pa.array(list(all_texts.values()), pa.int64()),
+                                                  pa.array([toxic[t] for t in all_texts], pa.int64()), pa.array([t in indexed for t in all_texts], pa.bool_())],
+                                                 ["term", "n", "toxic", "indexed"])
+
+    total, bad = sample.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
+    rate = (bad + 0.5) / (total + 1)
+    z = (F.col("toxic") - F.col("n") * rate) / F.sqrt(F.col("n") * rate * (1 - rate))
+    terms = (sample.select("text", "toxic", "indexed").mapInArrow(count, "term string, n long, toxic long, indexed boolean")
+             .groupBy("term").agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic"), F.max("indexed").alias("indexed"))
+             .withColumn("z", F.greatest(z, F.lit(0.0))).where("indexed or (z >= 6 and endswith(term, '*'))").select("term", "n", "z").toPandas().sort_values("term"))
+    weight = (np.log((1 + total) / (1 + terms["n"].to_numpy(float))) + 0.1) * (1 + (terms["z"].to_numpy(float) / 4) ** 4)
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in slices(batch, "text"):
-                counts = [blank.counts(terms(t)) for t in piece.column("text").to_pylist()]
+                counts = [words(t) for t in piece.column("text").to_pylist()]
                 yield pa.RecordBatch.from_arrays([piece.column("doc_id"), piece.column("toxic"), pa.array([list(c) for c in counts], pa.list_(pa.string())),
-                                                  pa.array([list(c.values()) for c in counts], pa.list_(pa.int32()))], ["doc_id", "toxic", "terms", "n"])
+                                                  pa.array([list(c.values()) for c in counts], pa.list_(pa.int32()))], ["doc_id", "toxic", "words", "n"])
 
-    rows = sample.select(F.col("doc_id").cast("long"), "toxic", "text").mapInArrow(gather, "doc_id long, toxic int, terms array<string>, n array<int>").collect()
-    return NeighbourVotes(weights, [(r["doc_id"], r["toxic"], Counter(dict(zip(r["terms"], r["n"])))) for r in sorted(rows)], k)
+    rows = sample.where("indexed").select("doc_id", "toxic", "text").mapInArrow(gather, "doc_id long, toxic int, words array<string>, n array<int>").toArrow().sort_by("doc_id")
+    examples = [(r["doc_id"], r["toxic"], Counter(dict(zip(r["words"], r["n"])))) for r in rows.to_pylist()]
+    return NeighbourVotes(dict(zip(terms["term"], weight.tolist())), math.log(1 + total) + 0.1, examples, k)
 
 
 def scored(docs: DataFrame, model: NeighbourVotes) -> DataFrame:
     """``doc_id``, ``score`` (0 to 1) and ``evidence`` for the whole ``text`` of every row.
 
     ``evidence`` lists up to three of the nearest examples, each with its
-    similarity and how toxic the examples with its terms are. A text without any term, such as an
+    similarity and how toxic the examples with its words are. A text without any word, such as an
     empty or null one, gets the rate of the examples that have none either.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
