@@ -81,13 +81,13 @@ def pairing_state(match_docs: DataFrame, timeline_docs: DataFrame) -> DataFrame:
     has_m = F.coalesce(F.col("has_match"), F.lit(False))
     has_t = F.coalesce(F.col("has_timeline"), F.lit(False))
     ok = F.coalesce(F.col("interval_ok"), F.lit(False))
-    reasons = F.when(has_m & has_t, _rejection_reasons(F.col("participants"), F.col("frames"), ok))
+    reasons = F.when(has_m & has_t, rejection_reasons(F.col("participants"), F.col("frames"), ok))
     return keys.join(m, KEY, "left").join(t, KEY, "left").select(
         *KEY, has_m.alias("has_match"), has_t.alias("has_timeline"), ok.alias("interval_ok"),
         (has_m & has_t & ok).alias("paired"), reasons.alias("reasons"))
 
 
-def _rejection_reasons(parts: Column, frames: Column, interval_ok: Column) -> Column:
+def rejection_reasons(parts: Column, frames: Column, interval_ok: Column) -> Column:
     team_ids = F.array_distinct(F.transform(parts, lambda p: p["teamId"]))
     team_size = F.exists(team_ids, lambda t: F.size(F.filter(parts, lambda p: p["teamId"].eqNullSafe(t))) > 5)
     unknown_team = F.exists(parts, lambda p: ~F.coalesce(p["teamId"].isin(100, 200), F.lit(False)))
@@ -112,7 +112,7 @@ def match_state(match_docs: DataFrame, timeline_docs: DataFrame) -> DataFrame:
     t = documents.parsed_timelines(timeline_docs, COUNTED_EVENTS).drop("fetched_at")
     joined = m.join(t, KEY, "inner")
     return joined.withColumn(
-        "reasons", _rejection_reasons(F.col("participants"), F.col("frames"), F.col("interval_ok")))
+        "reasons", rejection_reasons(F.col("participants"), F.col("frames"), F.col("interval_ok")))
 
 
 def listed_state(listed: DataFrame, match_docs: DataFrame, timeline_docs: DataFrame) -> DataFrame:
@@ -125,7 +125,7 @@ def listed_state(listed: DataFrame, match_docs: DataFrame, timeline_docs: DataFr
     both = F.col("has_match") & F.col("has_timeline")
     rows = listed.join(m, KEY, "left").join(t, KEY, "left").withColumns(
         {c: F.coalesce(F.col(c), F.lit(False)) for c in ("has_match", "has_timeline")})
-    return rows.withColumn("reasons", F.when(both, _rejection_reasons(F.col("participants"), F.col("frames"), F.col("interval_ok"))))
+    return rows.withColumn("reasons", F.when(both, rejection_reasons(F.col("participants"), F.col("frames"), F.col("interval_ok"))))
 
 
 def rejected_matches(state: DataFrame) -> DataFrame:

@@ -8,10 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riftlens.operators import crawl, matches
+from riftlens.operators import crawl, matches, reconcile
 from riftlens.plans import inputs
 from riftlens.sources import documents
-from riftlens.sources.tables import read_table
+from riftlens.sources.tables import read_table, work_dir
 
 
 def parse_match_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -34,6 +34,24 @@ def rejected_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return matches.rejected_matches(inputs.state(spark, tables_dir))
 
 
+def run_reconcile_documents(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
+    """Compare what both documents of each match say about its players; return the counts per cohort and field.
+
+    Writes two Parquet tables below ``out_dir``: ``checks`` (one row per match and field) and
+    ``differences`` (each player whose values differ, with both of them).
+    """
+    checks = reconcile.player_checks(inputs.match_docs(spark, tables_dir), inputs.timeline_docs(spark, tables_dir))
+    checks.write.parquet(f"{out_dir}/checks")
+    checks = spark.read.schema(checks.schema).parquet(f"{out_dir}/checks")
+    reconcile.differing_players(checks).write.parquet(f"{out_dir}/differences")
+    return reconcile.disagreement(checks)
+
+
+def reconcile_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per cohort, how many players' kills, deaths, assists, gold and ids disagree between match documents and timelines."""
+    return run_reconcile_documents(spark, tables_dir, work_dir(spark, "reconciled"))
+
+
 def match_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Winner and team 100's win label of each current match document."""
     return matches.match_outcomes(inputs.match_docs(spark, tables_dir))

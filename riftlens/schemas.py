@@ -43,6 +43,14 @@ TIMELINE_DOC_SCHEMA = (
     f"info: struct<frameInterval: variant, frames: array<{FRAME}>>, {CORRUPT}: string>"
 )
 
+# What a timeline says about single players.
+TIMELINE_PLAYERS_SCHEMA = (
+    "struct<info: struct<participants: array<struct<participantId: int, puuid: string>>, "
+    "frames: array<struct<participantFrames: map<string, struct<totalGold: bigint>>, "
+    "events: array<struct<type: string, killerId: int, victimId: int, assistingParticipantIds: array<int>>>>>>, "
+    f"{CORRUPT}: string>"
+)
+
 LADDER_ENTRY = "struct<puuid: string, leaguePoints: int>"
 LADDER_LIST_SCHEMA = f"array<{LADDER_ENTRY}>"
 LADDER_OBJECT_SCHEMA = f"struct<entries: array<{LADDER_ENTRY}>>"
