@@ -33,7 +33,7 @@ def later_copies(docs: DataFrame, min_words: int = 50) -> DataFrame:
     that just reach ``min_words``, from each line onward and from each line
     back; such a window has at most ``min_words`` lines. Windows of equal length lie in one interval of
     common prefixes if the ranks of their first and last 2^k lines agree. The
-    first window of each interval stays.
+    first window of each interval stays, whole: of a later one that overlaps it, only the lines beyond it go.
     """
     words = F.greatest(F.regexp_count("text", F.lit(WORD)), F.lit(1))
     lines = (docs.select("doc", "doc_id", F.posexplode(F.split("text", "\n")).alias("line", "text"))
@@ -80,7 +80,8 @@ def later_copies(docs: DataFrame, min_words: int = 50) -> DataFrame:
     windows = stored(windows, "run-windows")
     intervals = windows.groupBy("n", "a", "b").agg(F.min("at").alias("earliest"), F.count("*").alias("copies")).where("copies > 1")
     later = windows.join(intervals, ["n", "a", "b"]).where(F.col("at") != F.col("earliest"))
-    return later.select("doc", F.explode(F.sequence(F.col("first"), F.col("first") + F.col("n") - 1)).alias("line")).distinct()
+    beyond = F.when(F.col("earliest.doc") == F.col("doc"), F.greatest("first", F.col("earliest.first") + F.col("n"))).otherwise(F.col("first"))
+    return later.select("doc", F.explode(F.sequence(beyond, F.col("first") + F.col("n") - 1)).alias("line")).distinct()
 
 
 def without_repeats(docs: DataFrame, min_words: int = 50) -> DataFrame:

@@ -181,7 +181,8 @@ def brute_lines(docs, least):
                         break
     for d, i, j, key in found:
         if first[key] != (d, i):
-            gone.setdefault(d, set()).update(range(i, j + 1))
+            where, start = first[key]
+            gone.setdefault(d, set()).update(range(max(i, start + len(key)) if where == d else i, j + 1))
     return {d: "\n".join(x for i, x in enumerate(t.split("\n")) if i not in gone.get(d, ())) for d, t in docs}
 
 
@@ -193,6 +194,8 @@ def test_repeated_lines_match_brute_force(spark, odd):
     assert {r.doc_id: r.text for r in lines.without_repeats(rows, 12).collect()} == brute_lines(docs, 12)
     got = {r.doc_id: r for r in lines.without_repeats(odd).collect()}
     assert got[1].removed_lines == 0 and got[2].removed_lines == 6 and got[3].text is None and got[11].removed_lines > 0
+    same = spark.createDataFrame([(1, "\n".join(["one two three four five six"] * 30))], "doc_id long, text string")
+    assert [(r.removed_lines, len(r.text.split("\n"))) for r in lines.without_repeats(same).collect()] == [(21, 9)]  # 54 words stay
 
 
 def test_neighbours_match_brute_force(spark):
