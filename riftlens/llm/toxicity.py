@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import repeat
 
 import numpy as np
@@ -100,22 +100,23 @@ class NeighbourVotes:
     ``weights`` gives each term's weight; ``unknown`` is that of words which no example holds.
     """
 
-    def __init__(self, weights: dict[str, float], unknown: float, examples: list[tuple[int, int, Counter]], k: int):
+    def __init__(self, weights: dict[str, float], unknown: float, examples: Iterable[tuple[int, int, Counter]], k: int):
         self.numbers = {t: i for i, t in enumerate(weights)}
         self.weights = np.array([*weights.values(), unknown])  # a term without a number finds the last one
         self.heads = {t[:BEGINNINGS[0]] for t in weights if t.endswith("*")}
         self.k = k
-        groups: dict[frozenset, list] = {}
+        groups: dict[bytes, list] = {}
         for doc_id, label, counts in examples:
-            group = groups.setdefault(frozenset(counts.items()), [0, 0, doc_id])
+            vector = self.vector(counts) if counts else (np.empty(0, np.int64), np.empty(0))
+            group = groups.setdefault(b"".join(x.tobytes() for x in vector), [0, 0, doc_id, vector])
             group[0] += 1
             group[1] += label
             group[2] = min(group[2], doc_id)
-        nothing = groups.pop(frozenset(), [0, 0, None])
+        nothing = groups.pop(b"", [0, 0])
         everything = [nothing, *groups.values()]
         self.prior = (sum(g[1] for g in everything) + 0.5) / (sum(g[0] for g in everything) + 1)
         self.blank = (nothing[1] + self.prior) / (nothing[0] + 1)
-        vectors = [self.vector(dict(key)) for key in groups]
+        vectors = [g[3] for g in groups.values()]
         self.index = BlockMaxIndex(vectors, len(weights))
         ordered = [list(groups.values())[i] for i in self.index.order] if groups else []
         self.n, self.toxic, self.ids = (np.array([g[i] for g in ordered], np.int64) for i in range(3))
@@ -225,7 +226,7 @@ def learn(docs: DataFrame, labels: DataFrame, most_examples: int = 20_000, most_
                                                   pa.array([list(c.values()) for c in counts], pa.list_(pa.int32()))], ["doc_id", "toxic", "words", "n"])
 
     rows = sample.where("indexed").select("doc_id", "toxic", "text").mapInArrow(gather, "doc_id long, toxic int, words array<string>, n array<int>").toArrow().sort_by("doc_id")
-    examples = [(r["doc_id"], r["toxic"], Counter(dict(zip(r["words"], r["n"])))) for r in rows.to_pylist()]
+    examples = ((r["doc_id"], r["toxic"], Counter(dict(zip(r["words"], r["n"])))) for batch in rows.to_batches(256) for r in batch.to_pylist())
     return NeighbourVotes(dict(zip(terms["term"], weight.tolist())), math.log(1 + total) + 0.1, examples, k)
 
 
