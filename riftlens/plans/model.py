@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riftlens.operators import deciles, model, tier_models
+from riftlens.operators import deciles, model, tier_models, turning
 from riftlens.plans import inputs
 from riftlens.plans.reports import ORIENTED_MINUTES_SQL
 from riftlens.sources import files
@@ -71,6 +71,12 @@ def predict_win(spark: SparkSession, tables_dir: str) -> DataFrame:
     return model.predict_win(feats, *_fit(spark, feats))
 
 
+def turning_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The minute that turned each match: the largest change in forecast win rate, with the gold and objectives behind it."""
+    scaling, params = _fit(spark, timebin_features(spark, tables_dir))
+    return turning.turning_points(inputs.labelled_minutes(spark, tables_dir), scaling, params)
+
+
 def cross_tier_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether the same leads decide games in every tier: each tier's model judged on all tiers."""
     feats = timebin_features(spark, tables_dir)
