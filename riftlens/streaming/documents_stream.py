@@ -23,7 +23,6 @@ import time
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -36,19 +35,24 @@ from riftlens.sources.versions import Manifest
 
 DOC_KEY = ["kind", "cohort", "match_id"]
 DOC_COLUMNS = ["kind", "cohort", "match_id", "fetched_at", "body"]
+DOC_SCHEMA = "match_id string, fetched_at timestamp, body string, kind string, cohort string"
 #: Name in the log of the folders that compaction writes.
 MERGED = "merged"
 DOC_TABLES = {"match": "match_docs", "timeline": "timeline_docs"}
 
 
-def document_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Both document tables of ``tables_dir`` as one stream tagged with ``kind``."""
+def document_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Both document tables of ``tables_dir`` as one stream tagged with ``kind``.
+
+    A batch takes all files that have arrived, so a backlog costs as much as its documents, however many files hold
+    them. ``max_files_per_trigger`` makes smaller batches, of so many files of each table.
+    """
+    limit = {} if max_files_per_trigger is None else {"maxFilesPerTrigger": max_files_per_trigger}
     streams = []
     for kind, name in DOC_TABLES.items():
         schema = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet").schema
         # As a pattern, the path may be one file or a folder of part files.
-        s = (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
-             .parquet(f"{tables_dir.rstrip('/')}/{name}.parque[t]"))
+        s = spark.readStream.schema(schema).options(**limit).parquet(f"{tables_dir.rstrip('/')}/{name}.parque[t]")
         streams.append(s.select(F.lit(kind).alias("kind"), "cohort", "match_id", "fetched_at", "body"))
     return reduce(DataFrame.unionByName, streams)
 
@@ -69,7 +73,7 @@ class DocumentStore:
 
     def _live(self) -> DataFrame:
         """The rows of the log that no merged folder stands for, and the current merged ones."""
-        schema = T._parse_datatype_string("match_id string, fetched_at timestamp, body string, stream string, batch bigint, kind string, cohort string")
+        schema = T._parse_datatype_string(f"{DOC_SCHEMA}, stream string, batch bigint")
         if not exists(self.spark, self.log):
             return self.spark.createDataFrame([], schema)
         merged, stream, batch = F.col("stream") == MERGED, F.col("stream"), F.col("batch")
@@ -104,20 +108,20 @@ class DocumentStore:
 
     def upsert(self, batch: DataFrame, batch_id: int, stream: str = "documents") -> list[tuple]:
         """Add one batch; returns the (kind, cohort) partitions it touched. Streams that share a store need different names."""
-        batch = batch.select(*DOC_COLUMNS).withColumn("_ok", documents.parses(F.col("body")))
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            (batch.where(~F.col("_ok")).drop("_ok").withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-             .write.mode("append").parquet(self.quarantine))
-            usable = batch.where("_ok").drop("_ok")
-            # At most two kinds times the number of cohorts.
-            touched = [(r["kind"], r["cohort"]) for r in usable.select("kind", "cohort").distinct().collect()]
-            if touched:
-                (usable.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("kind", "cohort")
-                 .parquet(f"{self.log}/stream={stream}/batch={batch_id}"))
-            return touched
-        finally:
-            batch.unpersist()
+        # The batch is read and checked twice: that costs less than keeping all its bodies in between.
+        batch, usable = batch.select(*DOC_COLUMNS), documents.parses(F.col("body"))
+        (batch.where(~usable).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+         .write.mode("append").parquet(self.quarantine))
+        if batch.where(usable).isEmpty():
+            return []
+        (batch.where(usable).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("kind", "cohort")
+         .parquet(f"{self.log}/stream={stream}/batch={batch_id}"))
+        # At most two kinds times the number of cohorts.
+        return [(r["kind"], r["cohort"]) for r in self.batch(batch_id, stream).select("kind", "cohort").distinct().collect()]
+
+    def batch(self, batch_id: int, stream: str = "documents") -> DataFrame:
+        """The usable rows that one batch added."""
+        return self.spark.read.schema(DOC_SCHEMA).parquet(f"{self.log}/stream={stream}/batch={batch_id}").select(*DOC_COLUMNS)
 
     def compact(self, partitions: list[tuple] | None = None) -> None:
         """Merge the log of all partitions, or of the given (kind, cohort) pairs, into files of current copies.
@@ -189,10 +193,10 @@ def run_match_rows(spark: SparkSession, stream: DataFrame, store_dir: str, name:
     columns = T._parse_datatype_string(schema)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        cohorts = sorted({cohort for _, cohort in store.upsert(batch, batch_id, name)})
+        cohorts = sorted({cohort for _, cohort in store.upsert(batch, batch_id, name) if cohort is not None})
         if not cohorts:
             return
-        keys = batch.where(documents.parses(F.col("body"))).select("cohort", "match_id").distinct()
+        keys = store.batch(batch_id, name).select("cohort", "match_id").distinct()
         docs = store.read(keys, cohorts)
         state = matches.match_state(*[docs.where(F.col("kind") == kind).drop("kind") for kind in DOC_TABLES])
         rows = build(state).select(*[F.col(c.name).cast(c.dataType) for c in columns])

@@ -2,6 +2,7 @@ import os
 import re
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from riftlens.functions.columns import FEATURES
@@ -142,3 +143,20 @@ def test_latest_rows_take_the_latest_batch_per_match(spark):
     got = sorted(map(tuple, documents_stream.latest_rows(log).collect()))
     # M1 was refetched in batch 3 with one checkpoint left; M2's batch 2 left it none.
     assert got == [("GOLD_I", "M1", 15, 0)]
+
+
+@pytest.fixture(scope="module")
+def many_files(spark, sf_small):
+    """The document tables in three files each, so divided that a match and its timeline often lie in different ones."""
+    folder = tempfile.mkdtemp(prefix="parts-")
+    for name, by in (("match_docs", "match_id"), ("timeline_docs", "body")):
+        read_table(spark, sf_small, name).repartition(3, by).write.parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+def test_a_backlog_of_many_files_is_one_batch(spark, many_files):
+    store = tempfile.mkdtemp(prefix="store-")
+    got = documents_stream.run_ingest(spark, documents_stream.document_stream(spark, many_files), store)
+    assert [f for f in os.listdir(f"{store}/log/stream=ingest") if f.startswith("batch=")] == ["batch=0"]
+    stored = sum(documents.current_copies(read_table(spark, many_files, name)).count() for name in documents_stream.DOC_TABLES.values())
+    assert got.count() == stored > 0
