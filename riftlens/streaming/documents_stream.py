@@ -123,6 +123,23 @@ class DocumentStore:
         """The usable rows that one batch added."""
         return self.spark.read.schema(DOC_SCHEMA).parquet(f"{self.log}/stream={stream}/batch={batch_id}").select(*DOC_COLUMNS)
 
+    def touched(self, batch_id: int, stream: str, cohorts: list[str]) -> DataFrame:
+        """Every stored copy, of both kinds, of the matches in ``cohorts`` that a batch added a document of.
+
+        Which earlier batches hold such copies is found from the keys alone; the bodies of other batches aren't read.
+        """
+        own = self.batch(batch_id, stream)
+        keys = own.select(*documents.KEY).distinct()
+        earlier = self._live().where(F.col("cohort").isin(cohorts) & ((F.col("stream") != stream) | (F.col("batch") != batch_id)))
+        holding = earlier.select(*documents.KEY, "stream", "batch").join(keys, documents.KEY, "left_semi").select("stream", "batch").distinct().collect()
+        if not holding:
+            return own
+        by_stream: dict[str, list[int]] = {}
+        for r in holding:
+            by_stream.setdefault(r["stream"], []).append(r["batch"])
+        chosen = reduce(lambda a, b: a | b, [(F.col("stream") == s) & F.col("batch").isin(ids) for s, ids in by_stream.items()])
+        return own.unionByName(earlier.where(chosen).join(keys, documents.KEY, "left_semi").select(*DOC_COLUMNS))
+
     def compact(self, partitions: list[tuple] | None = None) -> None:
         """Merge the log of all partitions, or of the given (kind, cohort) pairs, into files of current copies.
 
@@ -197,7 +214,7 @@ def run_match_rows(spark: SparkSession, stream: DataFrame, store_dir: str, name:
         if not cohorts:
             return
         keys = store.batch(batch_id, name).select("cohort", "match_id").distinct()
-        docs = store.read(keys, cohorts)
+        docs = store.touched(batch_id, name, cohorts)
         state = matches.match_state(*[docs.where(F.col("kind") == kind).drop("kind") for kind in DOC_TABLES])
         rows = build(state).select(*[F.col(c.name).cast(c.dataType) for c in columns])
         rows.unionByName(keys, allowMissingColumns=True).write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")

@@ -160,3 +160,24 @@ def test_a_backlog_of_many_files_is_one_batch(spark, many_files):
     assert [f for f in os.listdir(f"{store}/log/stream=ingest") if f.startswith("batch=")] == ["batch=0"]
     stored = sum(documents.current_copies(read_table(spark, many_files, name)).count() for name in documents_stream.DOC_TABLES.values())
     assert got.count() == stored > 0
+
+
+def test_minute_winrates_of_several_batches_equal_one_pass(spark, many_files):
+    store = tempfile.mkdtemp(prefix="store-")
+    got = documents_stream.run_minute_winrates(spark, documents_stream.document_stream(spark, many_files, max_files_per_trigger=1), store)
+    assert len([f for f in os.listdir(f"{store}/minute_winrates") if f.startswith("batch_id=")]) == 3
+    want = winrates.winrate_by_minute(winrates.checkpoint_rows(inputs.labelled_minutes(spark, many_files)))
+    assert sorted(got.collect()) == sorted(want.collect()) != []
+
+
+def test_a_batch_reads_only_earlier_batches_that_hold_its_matches(spark):
+    from docs import docs_df, match_doc
+
+    store = documents_stream.DocumentStore(spark, tempfile.mkdtemp(prefix="store-"))
+    # Matches made up for the test: the last batch brings M1 again.
+    for number, (name, seconds) in enumerate([("M1", 600), ("M2", 700), ("M3", 800), ("M1", 900)]):
+        rows = docs_df(spark, [("GOLD_I", name, match_doc(name, seconds), number)])
+        store.upsert(rows.select(F.lit("match").alias("kind"), "cohort", "match_id", "fetched_at", "body"), number)
+    found = store.touched(3, "documents", ["GOLD_I"])
+    assert [r.match_id for r in found.collect()] == ["M1", "M1"]
+    assert {re.search(r"batch=(\d+)", f)[1] for f in found.inputFiles()} == {"0", "3"}
