@@ -6,6 +6,8 @@ generation; none needs a Python UDF.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -61,6 +63,14 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def evaluated_once(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, where ``value`` is evaluated once per row, however many elements the lambdas in ``body`` visit.
+
+    The optimizer may move a column's whole expression into a lambda that reads it, where it is evaluated anew for every element.
+    """
+    return F.transform(F.array(value), body)[0]
+
+
 def major_tier(cohort) -> Column:
     """Tier part of a cohort name: text before the first underscore."""
     return F.substring_index(_col(cohort), "_", 1)

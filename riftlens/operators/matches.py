@@ -92,9 +92,8 @@ def rejection_reasons(parts: Column, frames: Column, interval_ok: Column) -> Col
     team_size = F.exists(team_ids, lambda t: F.size(F.filter(parts, lambda p: p["teamId"].eqNullSafe(t))) > 5)
     unknown_team = F.exists(parts, lambda p: ~F.coalesce(p["teamId"].isin(100, 200), F.lit(False)))
     pid_text = F.transform(parts, lambda p: p["participantId"].cast("string"))
-    unknown_frame = F.exists(frames, lambda f: F.exists(
-        F.coalesce(F.map_keys(f["participantFrames"]), F.array().cast("array<string>")),
-        lambda k: ~F.coalesce(F.array_contains(pid_text, k), F.lit(False))))
+    in_frames = F.flatten(F.transform(frames, lambda f: F.coalesce(F.map_keys(f["participantFrames"]), F.array().cast("array<string>"))))
+    unknown_frame = F.size(F.array_except(in_frames, pid_text)) > 0
     flags = [team_size, unknown_team, unknown_frame, F.size(frames) == 0, ~interval_ok]
     return F.filter(F.array(*[F.when(flag, F.lit(name)) for flag, name in zip(flags, REASONS)]),
                     lambda r: r.isNotNull())

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riftlens.functions.columns import OBJECTIVES, classify_objective, objective_team
+from riftlens.functions.columns import OBJECTIVES, classify_objective, evaluated_once, objective_team
 from riftlens.operators import matches
 from riftlens.sources import documents
 
@@ -81,11 +81,9 @@ def attributed_kills(state: DataFrame) -> DataFrame:
 
 def _frame_totals(parts: Column, frames: Column) -> Column:
     """Per frame: gold summed per team and champion kills listed in that frame."""
-    keys100 = F.transform(_team_ids(parts, 100), lambda i: i.cast("string"))
-    ids100, ids200 = _team_ids(parts, 100), _team_ids(parts, 200)
     zero = F.lit(0).cast("bigint")
 
-    def gold(f, on_100: bool):
+    def gold(f, keys100, on_100: bool):
         def add(acc, k, v):
             mine = F.coalesce(F.array_contains(keys100, k), F.lit(False))
             return acc + F.when(mine if on_100 else ~mine, F.coalesce(v["totalGold"], zero)).otherwise(zero)
@@ -97,9 +95,12 @@ def _frame_totals(parts: Column, frames: Column) -> Column:
         return F.size(F.filter(_events(f["events"]), lambda e: (e["type"] == "CHAMPION_KILL") & F.coalesce(
             F.array_contains(ids, e["killerId"]), F.lit(False)))).cast("bigint")
 
-    return F.transform(frames, lambda f, i: F.struct(
-        i.alias("frame"), gold(f, True).alias("gold100"), gold(f, False).alias("gold200"),
-        kills(f, ids100).alias("kill100"), kills(f, ids200).alias("kill200")))
+    ids100 = _team_ids(parts, 100)
+    teams = F.struct(F.transform(ids100, lambda i: i.cast("string")).alias("keys100"), ids100.alias("ids100"),
+                     _team_ids(parts, 200).alias("ids200"))
+    return evaluated_once(teams, lambda t: F.transform(frames, lambda f, i: F.struct(
+        i.alias("frame"), gold(f, t["keys100"], True).alias("gold100"), gold(f, t["keys100"], False).alias("gold200"),
+        kills(f, t["ids100"]).alias("kill100"), kills(f, t["ids200"]).alias("kill200"))))
 
 
 def _objective_minutes(frames: Column) -> Column:
@@ -167,20 +168,20 @@ def labelled_minutes(state: DataFrame) -> DataFrame:
     Running kill totals and differences are added by ``minute_timeline``.
     """
     s = minute_states(state)
+    counters = [f"{o}{t}" for o in OBJECTIVES for t in (100, 200)]
+    counted = F.struct("frame_totals", *[F.col(f"_{c}").alias(c) for c in counters])
 
-    def minute_struct(m):
+    def minute_struct(m, match):
         frame = frame_of(m)
-        totals = F.try_element_at(F.col("frame_totals"), frame + 1)
+        totals = F.try_element_at(match["frame_totals"], frame + 1)
         fields = [m.alias("minute"), frame.alias("frame"),
                   totals["gold100"].alias("gold100"), totals["gold200"].alias("gold200"),
                   totals["kill100"].alias("kill100"), totals["kill200"].alias("kill200")]
-        for o in OBJECTIVES:
-            for t in (100, 200):
-                fields.append(F.size(F.filter(f"_{o}{t}", lambda b: b <= m)).cast("bigint").alias(f"{o}{t}"))
+        fields += [F.size(F.filter(match[c], lambda b: b <= m)).cast("bigint").alias(c) for c in counters]
         return F.struct(*fields)
 
     return s.select(*KEY, "game_duration", "max_minute", "frame_interval", "win", "winner",
-                    F.inline(F.transform(_minutes(F.col("max_minute")), minute_struct)))
+                    F.inline(evaluated_once(counted, lambda match: F.transform(_minutes(F.col("max_minute")), lambda m: minute_struct(m, match)))))
 
 
 def total_kills(minutes: DataFrame) -> DataFrame:

@@ -1,8 +1,9 @@
 """Turning points against a plain loop over each match's minutes."""
 
 import pytest
+from pyspark.sql import functions as F
 
-from riftlens.functions.columns import OBJECTIVES
+from riftlens.functions.columns import OBJECTIVES, evaluated_once
 from riftlens.operators import turning
 from riftlens.operators.model import with_forecast
 from riftlens.operators.winrates import oriented_features
@@ -29,3 +30,9 @@ def test_turning_points_equal_a_plain_loop(spark, request, tables):
     got = model.turning_points(spark, folder)
     assert got.columns == ["cohort", "match_id", "minute", "winrate_before", "winrate_after", "gold_swing", "objectives", "win"]
     assert turning.turning_points(minutes.limit(0), scaling, params).count() == 0
+
+
+def test_a_value_is_evaluated_once_for_all_elements(spark):
+    steps = F.sequence(F.lit(1), F.lit(20))
+    row = spark.range(1).select(evaluated_once(F.rand(), lambda value: F.transform(steps, lambda _: value)).alias("values")).first()
+    assert len(row["values"]) == 20 and len(set(row["values"])) == 1
