@@ -12,24 +12,23 @@ from riftlens.operators import deciles, model, tier_models, turning
 from riftlens.plans import inputs
 from riftlens.plans.reports import ORIENTED_MINUTES_SQL
 from riftlens.sources import files
-from riftlens.sources.tables import keyed_dir, source_digest, work_dir
+from riftlens.sources.tables import keyed_dir, source_digest, stored, work_dir
 
 
-def _build_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return model.timebin_features(inputs.labelled_minutes(spark, tables_dir))
+def _build_features(spark: SparkSession, tables_dir: str, minutes: DataFrame | None = None) -> DataFrame:
+    return model.timebin_features(inputs.labelled_minutes(spark, tables_dir) if minutes is None else minutes)
 
 
-def timebin_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+def timebin_features(spark: SparkSession, tables_dir: str, minutes: DataFrame | None = None) -> DataFrame:
     """Mean oriented features per match, 5-minute bin and tier over minutes 10..35.
 
     The table is stored under the shared work folder, keyed by its source and
     build parameters, and read from there when it is already present.  Every
     model query reads it from there, so the documents are parsed at most once
-    however often a query reads its features.
+    however often a query reads its features. A caller that has stored the labelled minute table passes it as ``minutes``.
     """
     path = keyed_dir(spark, "features", tables_dir, lo=10, hi=35, width=5, pad=False)
-    return files.cached_table(spark, path, lambda: _build_features(spark, tables_dir))
-
+    return files.cached_table(spark, path, lambda: _build_features(spark, tables_dir, minutes))
 
 
 def stratified_split(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -73,8 +72,10 @@ def predict_win(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def turning_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The minute that turned each match: the largest change in forecast win rate, with the gold and objectives behind it."""
-    scaling, params = _fit(spark, timebin_features(spark, tables_dir))
-    return turning.turning_points(inputs.labelled_minutes(spark, tables_dir), scaling, params)
+    # Both the model's features and the forecasts come from the minutes, so the documents are parsed once for both.
+    minutes = stored(inputs.labelled_minutes(spark, tables_dir), "turning-minutes")
+    scaling, params = _fit(spark, timebin_features(spark, tables_dir, minutes))
+    return turning.turning_points(minutes, scaling, params)
 
 
 def cross_tier_model(spark: SparkSession, tables_dir: str) -> DataFrame:

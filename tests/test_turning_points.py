@@ -32,6 +32,11 @@ def test_turning_points_equal_a_plain_loop(spark, request, tables):
     assert turning.turning_points(minutes.limit(0), scaling, params).count() == 0
 
 
+def test_documents_are_parsed_once_for_model_and_forecast(spark, sf_small):
+    files = model.turning_points(spark, sf_small).inputFiles()
+    assert files and all("/turning-minutes-" in f for f in files)
+
+
 def test_a_value_is_evaluated_once_for_all_elements(spark):
     steps = F.sequence(F.lit(1), F.lit(20))
     row = spark.range(1).select(evaluated_once(F.rand(), lambda value: F.transform(steps, lambda _: value)).alias("values")).first()
