@@ -8,21 +8,23 @@ import zlib
 from collections.abc import Iterator
 from functools import cache
 from itertools import islice
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from riftlens.llm.common import slices
+from riftlens.llm.common import slices, utf8
 from riftlens.sources.tables import read_table, work_dir
 
 #: Positions between two stored ranks.
 BLOCK = 512
 #: Distinct words whose ids an executor's Python worker remembers.
 REMEMBERED = 800_000
+#: Characters of the longest piece that it remembers.
+LONGEST = 64
 PLANES = "array<struct<zeros: long, bits: binary, ranks: binary>>"
 SHARD = f"doc_ids array<long>, ends array<long>, size long, planes {PLANES}, part int, number int"
 
@@ -109,10 +111,8 @@ class WaveletMatrix:
         for shift, (zeros, bits, _) in enumerate(reversed(self.planes)):
             one = np.unpackbits(bits, count=self.size).astype(bool)
             above = np.empty_like(ids)
-            if zeros:
-                np.place(above, ~one, ids[:zeros])
-            if zeros < self.size:
-                np.place(above, one, ids[zeros:] | kind(1 << shift))
+            above[np.flatnonzero(~one)] = ids[:zeros]
+            above[np.flatnonzero(one)] = ids[zeros:] | kind(1 << shift)
             ids = above
         return ids
 
@@ -120,77 +120,79 @@ class WaveletMatrix:
 class WordEncoder:
     """Encodes whole texts with a byte-level tokenizer, each distinct word once.
 
-    Such a tokenizer never joins a character with a space or line break that follows it, so a text may be
-    cut there, and each piece with its leading space encoded on its own. Nor does it join a letter
-    with a mark that follows, so a word's last marks are encoded apart from it. Added tokens, such as <|endoftext|>,
-    may break these rules: a text that holds one is encoded as it is.
+    Such a tokenizer never joins a character with a space or line break that follows it, nor a letter
+    with a mark that follows, so a text may be cut there, and each piece with its leading space encoded on
+    its own. Added tokens, such as <|endoftext|>, may break these rules: a text that holds one is encoded as it is.
     """
 
-    marks = ".,;:!?%#$&*)\"-"
-
-    irregular = re.compile(r"\s\s")
-    cut = re.compile(r"(?<=\S) ")
-    broken = re.compile(r"(?<=\S)\n(?=\S)")
-    spaced = re.compile(r"\s")
+    white, letters, marks = (np.isin(np.arange(256), [ord(c) for c in map(chr, range(128)) if test(c)])
+                             for test in (str.isspace, str.isalpha, ".,;:!?%#$&*)\"-".__contains__))
+    #: White space beyond ASCII: its two or three bytes as one number.
+    wide = [int.from_bytes(chr(i).encode()) for i in range(128, 1 << 14) if chr(i).isspace()]
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        # Added tokens may swallow the white space around them.
+        self.led = re.compile(rf"(?!(?s:.*)(?:{'|'.join(map(re.escape, self.added)) or '(?!)'}))[ \n]\S+")
         size = self.tokenizer.get_vocab_size()
         self.kind = np.dtype("<u2" if size <= 1 << 16 else "<u4")
         # Vocabularies write a space as \u0120 and a line break as \u010a.
-        tokens = [self.tokenizer.id_to_token(i) or "" for i in range(size)]
-        self.leads = {lead: np.array([t.startswith(sign) for t in tokens]) for lead, sign in ((" ", "\u0120"), ("\n", "\u010a"))}
-        self.known: dict[str, dict[str, bytes]] = {" ": {}, "\n": {}}
-        self.tails: dict[str, bytes] = {}
+        self.leads = np.array([(self.tokenizer.id_to_token(i) or "").startswith(("\u0120", "\u010a")) for i in range(size)])
+        self.known: dict[str, bytes] = {}
+
+    def pieces(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The texts cut into pieces, and how many pieces lie before each text and before the end. Each text has one at least."""
+        raw, ends = utf8(texts)
+        cuts = np.zeros(len(raw), bool)
+        cuts[1:] = ((raw[1:] == ord(" ")) | (raw[1:] == ord("\n"))) & ~self.white[raw[:-1]] | self.marks[raw[1:]] & self.letters[raw[:-1]]
+        cuts[ends[:-1][ends[:-1] < len(raw)]] = False
+        for token in self.added:
+            for i in np.flatnonzero(pc.fill_null(pc.match_substring(texts, token), False)):
+                cuts[ends[i]: ends[i + 1]] = False
+        at = np.flatnonzero(cuts)
+        far = np.flatnonzero(raw[at - 1] >= 128)
+        before = sum(raw[at[far] - i].astype(np.int32) << 8 * (i - 1) for i in (1, 2, 3))
+        at = np.delete(at, far[np.isin(before, self.wide) | np.isin(before & 0xFFFF, self.wide)])
+        firsts = np.searchsorted(at, ends)
+        starts = np.insert(at, firsts, ends)
+        return pa.Array.from_buffers(pa.large_string(), len(starts) - 1, [None, pa.py_buffer(starts), pa.py_buffer(raw)]), firsts + np.arange(len(ends))
 
     def ids(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, self.kind).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def word_ids(self, words: list[str], lead: str) -> list[bytes]:
-        """The ids of each word after ``lead``. The words hold no white space, so many are encoded as one text and told apart by their leads."""
-        texts = ["".join([lead + w for w in words[i: i + 64]]) for i in range(0, len(words), 64)]
-        joined = b"".join(self.ids(texts))
-        starts = np.flatnonzero(self.leads[lead][np.frombuffer(joined, self.kind)]) * self.kind.itemsize
+    def word_ids(self, words: list[str]) -> list[bytes]:
+        """The ids of words that hold white space only as their first character, so many are encoded as one text and told apart by it."""
+        joined = b"".join(self.ids(["".join(words[i: i + 64]) for i in range(0, len(words), 64)]))
+        starts = np.flatnonzero(self.leads[np.frombuffer(joined, self.kind)]) * self.kind.itemsize
         if len(starts) != len(words):
             raise ValueError("the tokenizer doesn't keep words apart: a byte-level vocabulary is needed")
         return [joined[a:b] for a, b in zip(starts.tolist(), [*starts[1:].tolist(), len(joined)])]
 
-    def learn(self, words: set[str], lead: str) -> None:
-        """Remember the ids that ``words`` have after ``lead``."""
-        known = self.known[lead]
-        new = words - known.keys()
-        bodies = {w: body for w in new if (body := w.rstrip(self.marks)) != w and body and body[-1].isalpha()}
-        whole = (new - bodies.keys() | set(bodies.values())) - known.keys()
-        odd = [w for w in whole if not w or self.spaced.search(w)]
-        known.update(zip(odd, self.ids([lead + w for w in odd])))
-        plain = list(whole.difference(odd))
-        known.update(zip(plain, self.word_ids(plain, lead)))
-        tails = list({w[len(body):] for w, body in bodies.items()} - self.tails.keys())
-        self.tails.update(zip(tails, self.ids(tails)))
-        known.update((w, known[body] + self.tails[w[len(body):]]) for w, body in bodies.items())
-
-    def forget(self) -> None:
-        """Keep the half of the words that was met first, which holds the common ones."""
-        for lead, known in self.known.items():
-            if len(known) > REMEMBERED:
-                self.known[lead] = dict(islice(known.items(), REMEMBERED // 2))
-        if len(self.tails) > REMEMBERED:
-            self.tails.clear()
-
-    def encode(self, texts: list[str], end: int) -> list[bytes]:
+    def learn(self, pieces: list[str]) -> list[bytes]:
+        """The ids of distinct pieces. Those of words are remembered, the common ones for longest."""
+        if len(self.known) > REMEMBERED:  # the half that was met first holds the common ones
+            self.known = dict(islice(self.known.items(), REMEMBERED // 2))
+        new = [p for p in pieces if p not in self.known]
+        words = [p for p in new if self.led.fullmatch(p)]
+        self.known.update(zip(words, self.word_ids(words)))
+        others = [p for p in new if p not in self.known]
+        self.known.update(zip(others, self.ids(others)))
+        found = [self.known[p] for p in pieces]
+        for p in new:
+            if len(p) > LONGEST:
+                del self.known[p]
+        return found
+
+    def encode(self, texts: pa.Array, end: int) -> list[bytes]:
         """The ids of each text and the id ``end``, as bytes."""
-        pieces = [[t] if any(a in t for a in self.added) else self.cut.split(t) if self.irregular.search(t) else t.split(" ") for t in texts]
-        self.forget()
-        words, lines = self.known[" "], self.known["\n"]
-        new = set().union(*(ps for ps in pieces if len(ps) > 1)) - words.keys()
-        broken = {p: parts for p in new if "\n" in p and len(parts := self.broken.split(p)) > 1}
-        self.learn(new - broken.keys() | {parts[0] for parts in broken.values()}, " ")
-        self.learn({part for parts in broken.values() for part in parts[1:]}, "\n")
-        words.update((p, words[parts[0]] + b"".join([lines[x] for x in parts[1:]])) for p, parts in broken.items())
-        first, last = self.ids([p[0] for p in pieces]), np.array([end], self.kind).tobytes()
-        return [a + b"".join(itemgetter(*ps)(words)[1:] if len(ps) > 1 else ()) + last for a, ps in zip(first, pieces)]
+        pieces, firsts = self.pieces(texts)
+        distinct = pieces.dictionary_encode()
+        found = pa.array(self.learn(distinct.dictionary.to_pylist()), pa.large_binary()).take(distinct.indices)
+        _, starts, ids = found.buffers()
+        bounds, last = np.frombuffer(starts, np.int64)[firsts].tolist(), np.array([end], self.kind).tobytes()
+        return [ids[a: b].to_pybytes() + last for a, b in zip(bounds, bounds[1:])]
 
 
 @cache
@@ -223,9 +225,8 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end: int = 0, shard
 
         size = 0
         for batch in batches:
-            for piece in slices(batch, "text"):
-                texts = [t or "" for t in piece.column("text").to_pylist()]
-                for doc_id, ids in zip(piece.column("doc_id").to_pylist(), encoder.encode(texts, end)):
+            for piece in slices(batch, "text", 1 << 24):
+                for doc_id, ids in zip(piece.column("doc_id").to_pylist(), encoder.encode(piece.column("text"), end)):
                     held.append((doc_id, ids))
                     size += len(ids) // encoder.kind.itemsize
                     if size >= shard_ids:

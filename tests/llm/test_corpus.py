@@ -8,10 +8,11 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 import corpus_pipeline
 from riftlens.llm import decontamination, language, lines, mixing, neighbours, pages, sharding, simhash, tokens, toxicity
@@ -283,6 +284,26 @@ def test_tokens_round_trip(spark, odd, tmp_path):
     assert matrix.count(3, 700) == (ids[:700] == 3).sum() and matrix.find(3, 20) == np.flatnonzero(ids == 3)[20] and matrix.find(3, 1500) == -1
 
 
+def test_tokens_encode_each_piece_once(monkeypatch):
+    encoder = tokens.WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    texts = ["Blue lamps, blue.Lamps\nhum", None, "", "Caf\u00e9 \u201chum\u201d  so", "hum\u00a0 so \u3000 on\u2003 \n off", "\u732b on. \n\n\tOff ", "lamps <|endoftext|> , hum", "z" * 100]
+    want = [np.array([*encoder.tokenizer.encode(t or "", add_special_tokens=False).ids, 0], encoder.kind).tobytes() for t in texts]
+    assert encoder.encode(pa.array(texts), 0) == want
+    asked, ids = [], encoder.ids
+    monkeypatch.setattr(encoder, "ids", lambda new: asked.extend(new) or ids(new))
+    assert encoder.encode(pa.array(texts[::-1]).slice(1), 0) == want[-2::-1] and not asked
+    assert encoder.encode(pa.array(["Blue, lamps. Lamps", "z" * 100]), 0)[1] == want[-1] and asked == [" Lamps", "z" * 100]
+
+
+def test_tokens_that_swallow_white_space(tmp_path):
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    tokenizer.add_special_tokens([AddedToken("<mask>", lstrip=True, rstrip=True)])
+    tokenizer.save(f"{tmp_path}/masks.json")
+    texts = [" <mask>", " hum", "\nlamps<mask>", " blue", "so <mask> on"]
+    encoder = tokens.WordEncoder(f"{tmp_path}/masks.json")
+    assert encoder.encode(pa.array(texts), 0) == [np.array([*tokenizer.encode(t, add_special_tokens=False).ids, 0], encoder.kind).tobytes() for t in texts]
+
+
 def test_page_text(spark):
     page = ('<html><head><title>T</title></head><body><nav><a>Menu</a></nav><div class="x">Same on all</div><article><h1>Head &amp; more</h1><p>One\n two<br>three'
             '<p>Four <b>five</p><div class="comments"><p>Nice!</p></div><script>"<p>no</p>"</script></article><footer>End</footer></body></html>')
