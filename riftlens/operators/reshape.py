wide_to_long: unfold wide rows by minute, not by cell

Symptom: Turning wide match files back into minute rows took more CPU than reading and parsing the documents.
Evidence: Each wide row was written as JSON text, read back as a map and split into about 1,200 cells a match, and each cell went through 44 aggregates; this stage used 76 CPU seconds for 14,270 matches.
Fix: The columns of a minute form one struct, so a match gives one row a minute to the aggregate, without text or maps in between. Measures stored as text, as CSV files are read, now count too; before, such rows were lost.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2112 -> 1512 s, shuffle 3.26 -> 3.26 GB, spill 0.00 -> 0.00 GB, read 3.37 -> 3.37 GB, longest task 49 -> 30 s, peak JVM execution memory of a task 308 -> 308 MB; at 6 GB of input CPU 11335 -> 5417 s, shuffle 19.57 -> 19.57 GB, spill 1.29 -> 1.49 GB, read 20.20 -> 20.19 GB, longest task 108 -> 77 s, peak JVM execution memory of a task 638 -> 604 MB; with hot keys, at 1 GB of input CPU 2875 -> 1513 s, shuffle 3.26 -> 3.26 GB, spill 0.00 -> 0.00 GB, read 3.37 -> 3.37 GB, longest task 64 -> 30 s, peak JVM execution memory of a task 308 -> 308 MB.

@@ -72,34 +72,37 @@ def wide_to_long(wide: DataFrame) -> DataFrame:
     """Minute rows from a wide table, possibly with repeated matches and double columns.
 
     Names split at the last underscore; those without a numeric suffix are not
-    measures.  Each row's measures are serialized once into a JSON object and
-    read back as a name -> value map, so the plan stays small however wide the
-    file is.  Each measure takes the first non-null value among a match's
+    measures.  A minute's columns become one struct and each wide row is
+    unfolded by minute, not by cell, so a match gives as many rows as it has
+    minutes.  Each measure takes the first non-null value among a match's
     repeated rows in input order; minutes with no value are left out.
     """
-    measures = []
+    minutes: dict[int, dict[str, list[str]]] = {}
     for c in wide.columns:
         hit = _MEASURE.match(c)
         if hit and hit.group(1) in MINUTE_MEASURES:
-            measures.append(c)
+            minutes.setdefault(int(hit.group(2)), {}).setdefault(hit.group(1), []).append(c)
+
+    def block(minute: int, columns: dict[str, list[str]]):
+        # gold100_1 and gold100_01 name the same cell: the last one with a value counts.
+        cells = {m: ", ".join(f"try_cast(`{c}` AS DOUBLE)" for c in reversed(columns.get(m, []))) or "CAST(NULL AS DOUBLE)"
+                 for m in MINUTE_MEASURES}
+        return F.expr(f"named_struct('minute', {minute}, " + ", ".join(f"'{m}', coalesce({v})" for m, v in cells.items()) + ")")
+
     fixed = {"gameDuration": "game_duration", "maxMinute": "max_minute"}
     ordered = wide.withColumn("_order", F.monotonically_increasing_id())
-    values = F.from_json(F.to_json(F.struct(*[F.col(f"`{c}`") for c in measures])), "map<string, double>")
-    cells = ordered.select("cohort", "matchId", "_order",
-                           *[F.col(c).cast("double").alias(c) for c in fixed if c in wide.columns],
-                           F.explode(values).alias("_name", "_value"))
-    cells = cells.where(F.col("_value").isNotNull()).select(
-        "*", F.regexp_extract("_name", _MEASURE.pattern, 1).alias("_measure"),
-        F.regexp_extract("_name", _MEASURE.pattern, 2).cast("int").alias("minute"))
-
-    def first_value(value, measure: str | None = None):
-        order = F.col("_order") if measure is None else F.when(F.col("_measure") == measure, F.col("_order"))
-        return F.min_by(value, F.when(value.isNotNull(), order))
-
-    aggs = [first_value(F.col(c)).cast("bigint" if c == "gameDuration" else "int").alias(name)
+    # Without any measure there is one block of NULLs, which the next step leaves out.
+    blocks = F.array(*[block(t, columns) for t, columns in (minutes or {0: {}}).items()])
+    rows = ordered.select("cohort", "matchId", "_order",
+                          *[F.col(c).cast("double").alias(c) for c in fixed if c in wide.columns], F.inline(blocks))
+    rows = rows.where(F.coalesce(*MINUTE_MEASURES).isNotNull())
+
+    def first_value(name: str):
+        return F.min_by(name, F.when(F.col(name).isNotNull(), F.col("_order")))
+
+    aggs = [first_value(c).cast("bigint" if c == "gameDuration" else "int").alias(name)
             if c in wide.columns else F.lit(None).cast("bigint" if c == "gameDuration" else "int").alias(name)
             for c, name in fixed.items()]
-    aggs += [first_value(F.col("_value"), m).cast("bigint").alias(m) for m in MINUTE_MEASURES]
-    out = cells.groupBy("cohort", "matchId", "minute").agg(*aggs)
-    return out.select("cohort", F.col("matchId").alias("match_id"), "game_duration", "max_minute",
-                      F.col("minute").cast("int"), *MINUTE_MEASURES)
+    aggs += [first_value(m).cast("bigint").alias(m) for m in MINUTE_MEASURES]
+    out = rows.groupBy("cohort", "matchId", "minute").agg(*aggs)
+    return out.select("cohort", F.col("matchId").alias("match_id"), "game_duration", "max_minute", "minute", *MINUTE_MEASURES)

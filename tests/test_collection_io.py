@@ -1,5 +1,6 @@
 import json
 import os
+import re
 import tempfile
 
 from pyspark.sql import functions as F
@@ -118,6 +119,22 @@ def test_wide_roundtrip_is_identity_with_duplicates_and_doubles(spark, sf_small)
     assert sorted(back.select(*cols).collect()) == sorted(minutes.select(*cols).collect())
 
 
+def test_wide_to_long_unfolds_minutes_and_keeps_odd_rows(spark):
+    wide = spark.createDataFrame(
+        [("IRON", "m", None, 1, 5.0, None, None, "x"), ("IRON", "m", 90, 1, 6.0, None, 7.0, "x"), (None, "m", 60, 1, None, 8.0, 9.0, "x"),
+         ("GOLD", None, 60, 1, None, 8.0, None, "x"), ("GOLD", "no values", 60, 1, None, None, None, "x")],
+        "cohort string, matchId string, gameDuration bigint, maxMinute int, gold100_0 double, gold100_1 double, gold100_01 double, note_1 string")
+    long = reshape.wide_to_long(wide)
+    found = [(r.cohort, r.match_id, r.game_duration, r.minute, r.gold100, r.kill100) for r in long.collect()]
+    assert sorted(found, key=str) == sorted([("IRON", "m", 90, 0, 5, None), ("IRON", "m", 90, 1, 7, None), (None, "m", 60, 1, 9, None),
+                                             ("GOLD", None, 60, 1, 8, None)], key=str)
+    # Rows are unfolded by minute: no text or map of single cells in between.
+    assert not re.search("json|map<", long._jdf.queryExecution().optimizedPlan().toString())
+    assert reshape.wide_to_long(wide.select("cohort", "matchId", "gameDuration", "maxMinute")).count() == 0
+    text = wide.select("cohort", "matchId", F.col("gold100_0").cast("string"))
+    assert sorted(r.gold100 for r in reshape.wide_to_long(text).collect()) == [5]
+
+
 def test_crawl_reports(spark, sf_small):
     md = read_table(spark, sf_small, "match_docs")
     overlap = crawl.cohort_overlap(md).collect()
