@@ -43,8 +43,8 @@ def wide_columns(max_minute: int) -> list[str]:
 def wide_timeline(minutes: DataFrame, max_minute: int | None = None) -> DataFrame:
     """One row per (cohort, match) with a 42-column block per minute 0..max_minute.
 
-    ``max_minute`` defaults to the largest ``max_minute`` present (one small
-    aggregate).  Each match's (bounded) minute rows are gathered into one
+    ``max_minute`` defaults to the largest ``max_minute`` present, which takes a
+    pass of its own over ``minutes``: give it where it is known.  Each match's (bounded) minute rows are gathered into one
     ``{measure}_{minute} -> value`` map, which a single JSON round trip turns
     into the wide struct; minutes after a match's end are absent keys and
     come out NULL.  This keeps the plan small however many columns it has.

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from riftlens.functions.columns import expand_cohorts
 from riftlens.operators import matches, players, timeline
@@ -12,7 +13,8 @@ from riftlens.sources.tables import work_dir
 from riftlens.sources.versions import CohortTables
 
 
-def run_extract_match_tables(spark: SparkSession, tables_dir: str, out_dir: str, selector: str = "") -> DataFrame:
+def run_extract_match_tables(spark: SparkSession, tables_dir: str, out_dir: str, selector: str = "",
+                             longest: Observation | None = None) -> DataFrame:
     """Extract the selected cohorts and store their tables under ``out_dir``; return the player rows.
 
     Writes three tables (see ``CohortTables``; ``read_stored`` reads them):
@@ -25,12 +27,14 @@ def run_extract_match_tables(spark: SparkSession, tables_dir: str, out_dir: str,
     rows of a clean run, so one without usable matches is empty; other cohorts stay as they are. A run that
     stops early changes nothing. Timelines with a null or zero frame interval give no minute rows but keep
     their player rows. The paired documents are parsed once and persisted for the three writes.
+    ``longest`` gets ``max_minute``, the last minute of the longest match written (NULL without minute rows).
     """
     state = inputs.state(spark, tables_dir, selector).persist(StorageLevel.MEMORY_AND_DISK)
     tables = CohortTables(spark, out_dir)
+    observed = {} if longest is None else {"minutes": (longest, F.max("max_minute").alias("max_minute"))}
     try:
         tables.replace({"rejected": matches.rejected_matches(state), "players": players.player_rows(state, with_stats=True),
-                        "minutes": timeline.minute_timeline(state, keep_label=True)}, expand_cohorts(selector) if selector else None)
+                        "minutes": timeline.minute_timeline(state, keep_label=True)}, expand_cohorts(selector) if selector else None, observed)
     finally:
         state.unpersist()
     return tables.read("players", selector).select("cohort", "match_id", "participant_id", "player_puuid", "team_id", "win", "lane",

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from riftlens.operators import players, reshape, timeline
 from riftlens.plans import documents as documents_plans
@@ -54,17 +54,17 @@ def cumulative_objectives(spark: SparkSession, tables_dir: str) -> DataFrame:
     return timeline.cumulative_objectives(inputs.state(spark, tables_dir))
 
 
-def minute_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+def minute_timeline(spark: SparkSession, tables_dir: str, longest: Observation | None = None) -> DataFrame:
     """Full team state per match and minute, as stored by the extraction job.
 
     Runs the extraction job into a fresh folder of the shared work area (player,
     minute and reject tables partitioned by cohort) and returns the stored
-    minute rows.
+    minute rows.  ``longest`` gets the last minute of the longest match on the way.
     """
     from riftlens.plans.extraction import run_extract_match_tables
 
     store = work_dir(spark, "match-tables")
-    run_extract_match_tables(spark, tables_dir, store)
+    run_extract_match_tables(spark, tables_dir, store, longest=longest)
     return read_stored(spark, f"{store}/minutes").select(*timeline.MINUTE_COLUMNS)
 
 
@@ -77,7 +77,9 @@ def total_kills(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def wide_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The minute table in the wide one-row-per-match interchange layout."""
-    return reshape.wide_timeline(minute_timeline(spark, tables_dir))
+    longest = Observation()
+    minutes = minute_timeline(spark, tables_dir, longest)
+    return reshape.wide_timeline(minutes, longest.get["max_minute"])
 
 
 def wide_to_long(spark: SparkSession, tables_dir: str) -> DataFrame:

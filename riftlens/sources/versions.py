@@ -15,7 +15,7 @@ from collections.abc import Callable
 from functools import reduce
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -74,16 +74,21 @@ class CohortTables:
         self.root = root.rstrip("/")
         self.manifest = Manifest(spark, f"{self.root}/_manifests")
 
-    def replace(self, tables: dict[str, DataFrame], cohorts: list[str] | None = None) -> None:
+    def replace(self, tables: dict[str, DataFrame], cohorts: list[str] | None = None,
+                observed: dict[str, tuple[Observation, Column]] | None = None) -> None:
         """Store ``tables`` in place of the rows that ``cohorts`` (default: all) had in them.
 
         A cohort without new rows is empty afterwards. Rows are brought together by cohort before
         writing, in files of even size. Runs for different cohorts may overlap.
+        ``observed`` has, by table, an observation and the aggregate that it gets from the rows as they are written.
         """
         version, written = f"v{uuid.uuid4().hex}", {}
         for name, df in tables.items():
             path = f"{self.root}/{name}/version={version}"
-            df.hint("rebalance", F.col("cohort")).write.partitionBy("cohort").parquet(path)
+            rows = df.hint("rebalance", F.col("cohort"))
+            if observed and name in observed:  # behind the exchange: adaptive execution drops what stands before one without rows
+                rows = rows.observe(*observed[name])
+            rows.write.partitionBy("cohort").parquet(path)
             written[name] = [f.split("=", 1)[1] for f in list_files(self.spark, path) if f.startswith("cohort=")]
 
         def switched(current: dict) -> dict:

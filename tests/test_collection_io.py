@@ -5,9 +5,10 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from docs import T0
+from docs import T0, docs_df, frame, match_doc, timeline_doc
 from riftlens.operators import crawl, reshape, sampling, timeline
 from riftlens.plans import inputs
+from riftlens.plans import timeline as timeline_plans
 from riftlens.sources import files, ladder
 from riftlens.sources.tables import read_table
 
@@ -135,6 +136,22 @@ def test_wide_to_long_unfolds_minutes_and_keeps_odd_rows(spark):
     assert sorted(r.gold100 for r in reshape.wide_to_long(text).collect()) == [5]
 
 
+def test_wide_query_reads_the_stored_minutes_once(spark, monkeypatch):
+    # Made-up documents: matches of 2 and 4 minutes, and one of 9 minutes whose timeline can't be used.
+    rows = [("IRON", "short", 130, "60000"), ("GOLD", "long", 250, "60000"), ("GOLD", "rejected", 550, None)]
+    given, build = [], reshape.wide_timeline
+    monkeypatch.setattr(reshape, "wide_timeline", lambda minutes, max_minute=None: given.append(max_minute) or build(minutes, max_minute))
+    for kept in (rows, rows[2:]):
+        tables = tempfile.mkdtemp(prefix="wide-")
+        docs_df(spark, [(c, m, match_doc(m, s)) for c, m, s, _ in kept]).write.parquet(f"{tables}/match_docs.parquet")
+        docs_df(spark, [(c, m, timeline_doc(m, [frame(0)], i)) for c, m, _, i in kept]).write.parquet(f"{tables}/timeline_docs.parquet")
+        wide = timeline_plans.wide_timeline(spark, tables)
+        last = given[-1]
+        assert wide.columns == reshape.wide_columns(-1 if last is None else last)
+        assert sorted((r.matchId, r.maxMinute) for r in wide.collect()) == ([("long", 4), ("short", 2)] if kept is rows else [])
+    assert given == [4, None]  # the last minute is known from writing the minutes; without any there is nothing to read
+
+
 def test_crawl_reports(spark, sf_small):
     md = read_table(spark, sf_small, "match_docs")
     overlap = crawl.cohort_overlap(md).collect()
